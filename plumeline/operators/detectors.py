@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.operators.averages import with_baseline, with_peer_baseline
-from plumeline.operators.sequence import previous_row, row_ahead
+from plumeline.operators.sequence import ahead_within, previous_within
 from plumeline.params import DEFAULT, Params
 
 STATION = ["group_id", "station_id"]
@@ -47,17 +47,17 @@ def leak_warnings(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     reading at or below the threshold breaks a run.
     """
     high = F.lit(params.leak_threshold)
-    paired = previous_row(readings, STATION, ["concentration"], params.chunk_seconds)
-    hits = paired.where((F.col("concentration") > high) & (F.col("prev_concentration") > high)
-                        & _under("ts", "prev_ts", params.warning_within))
+    paired = previous_within(readings, STATION, ["concentration"], params.warning_within,
+                             params.chunk_seconds)
+    hits = paired.where((F.col("concentration") > high) & (F.col("prev_concentration") > high))
     return hits.select(*readings.columns)
 
 
 def leak_alerts(warnings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Warnings whose preceding warning at the site is from another station, within 20 s."""
-    paired = previous_row(warnings, ["group_id"], ["station_id"], params.chunk_seconds)
-    hits = paired.where((F.col("prev_station_id") != F.col("station_id"))
-                        & _under("ts", "prev_ts", params.alert_within))
+    paired = previous_within(warnings, ["group_id"], ["station_id"], params.alert_within,
+                             params.chunk_seconds)
+    hits = paired.where(F.col("prev_station_id") != F.col("station_id"))
     return hits.select(*warnings.columns)
 
 
@@ -107,6 +107,7 @@ def faulty_sensors(anomalies: DataFrame, params: Params = DEFAULT) -> DataFrame:
     Normal readings between anomalies are skipped; every anomaly may start a run, so
     runs overlap. The row is the first anomaly, with ``detected_ts`` the last one's ts.
     """
-    ahead = row_ahead(anomalies, STATION, params.fault_count - 1, ["ts"], params.chunk_seconds)
-    hits = ahead.where(F.col("ahead_ts").isNotNull() & _under("ahead_ts", "ts", params.fault_within))
+    ahead = ahead_within(anomalies, STATION, params.fault_count - 1, [], params.fault_within,
+                         params.chunk_seconds)
+    hits = ahead.where(F.col("ahead_ts").isNotNull())
     return hits.select(*anomalies.columns, F.col("ahead_ts").alias("detected_ts"))

@@ -42,8 +42,11 @@ def previous_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str], chunk_
     with_lag = sliced.select(
         "*", *[F.lag(c).over(w).alias(prefix + c) for c in carried],
         F.row_number().over(w).alias("_rn"))
+    # The slice summary is the window output's last-numbered row. It names every input
+    # column so that its shuffle is the same as the window's and Spark reuses it
+    # instead of computing and shuffling the input a second time.
     last_in_slice = with_lag.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(*[F.col(c) for c in carried])).alias("_last"))
+        F.max(F.struct(F.col("_rn"), *[F.col(c) for c in df.columns])).alias("_last"))
     before = last_in_slice.select(
         *keys, SLICE,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_before"))
@@ -67,7 +70,9 @@ def with_position(df: DataFrame, keys: Sequence[str], chunk_seconds: int, name:
     sliced = df.withColumn(SLICE, slice_of(F.col(ts), chunk_seconds))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts, seq)
     numbered = sliced.withColumn("_rn", F.row_number().over(w))
-    counts = numbered.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    # Every input column is named so that this branch shares the window's shuffle.
+    counts = numbered.groupBy(*keys, SLICE).agg(
+        F.max(F.struct(F.col("_rn"), *[F.col(c) for c in df.columns]))["_rn"].alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, SLICE,
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -112,13 +117,87 @@ def last_value_before(events: DataFrame, probes: DataFrame, keys: Sequence[str],
         .withColumn(SLICE, slice_of(F.col(ts), chunk_seconds))
     running = Window.partitionBy(*keys, SLICE).orderBy(ts, "_kind", seq) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    both = both.withColumn("_in_slice", F.last(F.col(value), ignorenulls=True).over(running))
+    numbered = Window.partitionBy(*keys, SLICE).orderBy(ts, "_kind", seq)
+    both = both.select("*", F.last(F.col(value), ignorenulls=True).over(running).alias("_in_slice"),
+                       F.row_number().over(numbered).alias("_rn"))
+    # The running value on the slice's last row is the slice's latest event; taking it
+    # from the window output reuses the window's shuffle.
     summary = both.groupBy(*keys, SLICE).agg(
-        F.max(F.when(F.col("_kind") == 0, F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"),
-                                                   F.col(value).alias("v")))).alias("_last"))
+        F.max(F.struct(F.col("_rn"), F.col("_in_slice").alias("v"),
+                       *[F.col(c) for c in both.columns if c not in ("_in_slice", "_rn")]))
+        .alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, SLICE,
                            F.last(F.col("_last")["v"], ignorenulls=True).over(earlier).alias("_carry"))
     probed = both.where(F.col("_kind") == 1).join(carry, on=keys + [SLICE], how="left")
     return probed.select(*[F.col(c) for c in probe_cols],
                          F.coalesce(F.col("_in_slice"), F.col("_carry")).alias(value))
+
+
+def _halo_slices(ts: Column, chunk_seconds: int, reach: int, forward: bool) -> Column:
+    """Slices a row belongs to: its own first, then the neighbours within ``reach`` seconds.
+
+    With ``forward`` the row also goes to later slices whose start is less than
+    ``reach`` seconds after it (it may be the predecessor of their first rows);
+    otherwise to earlier slices whose end is at most ``reach`` seconds before it (it
+    may follow their last rows).
+    """
+    own = slice_of(ts, chunk_seconds)
+    us = F.unix_micros(ts)
+    size = chunk_seconds * 1_000_000
+    hops = -(-reach // chunk_seconds)
+    extra = []
+    for j in range(1, hops + 1):
+        if forward:
+            start = (own + j) * size
+            extra.append(F.when(start - us < reach * 1_000_000, own + j))
+        else:
+            end = (own - j + 1) * size
+            extra.append(F.when(us - end < reach * 1_000_000, own - j))
+    return F.filter(F.array(own, *extra), lambda x: x.isNotNull())
+
+
+def previous_within(df: DataFrame, keys: Sequence[str], cols: Sequence[str], within: int,
+                    chunk_seconds: int, prefix: str = "prev_", ts: str = "ts",
+                    seq: str = "seq") -> DataFrame:
+    """Add the immediately preceding row's ``ts``, ``seq`` and ``cols`` when it is close.
+
+    Rows are ordered by ``(ts, seq)`` within each key. The predecessor's columns are
+    filled when it lies less than ``within`` seconds before the row and are null
+    otherwise (also for a key's first row), so ``prev_ts`` is null exactly when there
+    is no predecessor within the bound. Every row goes to its own time slice and, when
+    it lies in the last ``within`` seconds of it, also to the next, so that each
+    slice's window sees the rows just before its start. One shuffle, no join.
+    """
+    keys = list(keys)
+    carried = [ts, seq] + [c for c in cols if c not in (ts, seq)]
+    spread = df.select("*", F.posexplode(_halo_slices(F.col(ts), chunk_seconds, within, True))
+                       .alias("_copy", SLICE))
+    w = Window.partitionBy(*keys, SLICE).orderBy(ts, seq)
+    lagged = spread.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carried])
+    near = (F.unix_micros(F.col(ts)) - F.unix_micros(F.col(prefix + ts))) < within * 1_000_000
+    return lagged.where(F.col("_copy") == 0).select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(near, F.col(prefix + c)).alias(prefix + c) for c in carried])
+
+
+def ahead_within(df: DataFrame, keys: Sequence[str], steps: int, cols: Sequence[str],
+                 within: int, chunk_seconds: int, prefix: str = "ahead_", ts: str = "ts",
+                 seq: str = "seq") -> DataFrame:
+    """Add the columns of the row ``steps`` places later when it is less than ``within`` s away.
+
+    Like ``lead(c, steps)`` over ``(ts, seq)`` per key, but the columns are null when
+    that row is ``within`` seconds or more later. Every row goes to its own slice and to
+    the earlier slices ending less than ``within`` seconds before it, so each slice's
+    window sees the rows that can follow its own within the bound.
+    """
+    keys = list(keys)
+    spread = df.select("*", F.posexplode(_halo_slices(F.col(ts), chunk_seconds, within, False))
+                       .alias("_copy", SLICE))
+    w = Window.partitionBy(*keys, SLICE).orderBy(ts, seq)
+    led = spread.select("*", *[F.lead(c, steps).over(w).alias(prefix + c) for c in [ts] + list(cols)])
+    near = (F.unix_micros(F.col(prefix + ts)) - F.unix_micros(F.col(ts))) < within * 1_000_000
+    out_cols = [ts] + [c for c in cols if c != ts]
+    return led.where(F.col("_copy") == 0).select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(near, F.col(prefix + c)).alias(prefix + c) for c in out_cols])

@@ -22,8 +22,18 @@ FEED_COLUMNS = ["record_id", "topic_partition", "topic_offset", "arrival_ts", "l
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table."""
-    return spark.read.parquet(path)
+    """Read a Parquet table.
+
+    Text decoding is the heaviest per-row work, so when a table arrives in fewer input
+    splits than the cluster has cores (one small file, or one row group) its records
+    are spread round-robin first. Large tables already come in many splits and are
+    read as they are.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def _reason(line: Column, n_fields: Column, needed: int, station: Column, group: Column,
@@ -44,36 +54,38 @@ def decode_sensor_lines(df: DataFrame, kind: str, line_col: str = "line") -> Dat
     """
     needed = 6 if kind == "methane" else 5
     line = F.col(line_col)
-    parts = P.split_fields(line, "\t")
-    staged = df.withColumn("_parts", parts)
+    staged = df.withColumn("_parts", P.split_fields(line, "\t"))
     p = F.col("_parts")
-    station = P.parse_integer(P.field(p, 0))
-    group = P.parse_integer(P.field(p, 1))
-    secs = P.parse_epoch_seconds(P.field(p, 2))
-    value = P.parse_number(P.field(p, 3))
     loc = P.field(p, 4)
-    decoded = staged.select(
-        "*",
+    value_name = "concentration" if kind == "methane" else "temperature"
+    parsed = F.struct(
         F.size(p).alias("_n_fields"),
-        station.alias("_station"), group.alias("_group"), secs.alias("_secs"),
-        value.alias("_value"), P.parse_latitude(loc).alias("_lat"),
-        P.parse_longitude(loc).alias("_lon"),
-        (P.field(p, 5) if kind == "methane" else F.lit(None).cast("string")).alias("_nb"),
+        P.parse_integer(P.field(p, 0)).alias("station_id"),
+        P.parse_integer(P.field(p, 1)).alias("group_id"),
+        P.parse_epoch_seconds(P.field(p, 2)).alias("_secs"),
+        P.parse_number(P.field(p, 3)).alias(value_name),
+        P.parse_latitude(loc).alias("latitude"),
+        P.parse_longitude(loc).alias("longitude"),
+        (P.field(p, 5) if kind == "methane" else F.lit(None).cast("string")).alias("neighbors"),
     )
-    reason = _reason(line, F.col("_n_fields"), needed, F.col("_station"), F.col("_group"),
-                     F.col("_secs"), F.col("_value"), F.col("_lat"), F.col("_lon"))
-    value_name = "concentration" if kind == "methane" else "temperature"
+    decoded = _decode_once(staged.drop("_parts").columns, staged, parsed)
+    reason = _reason(line, F.col("_n_fields"), needed, F.col("station_id"), F.col("group_id"),
+                     F.col("_secs"), F.col(value_name), F.col("latitude"), F.col("longitude"))
     return decoded.select(
-        *[F.col(c) for c in df.columns],
-        F.col("_station").alias("station_id"),
-        F.col("_group").alias("group_id"),
-        F.timestamp_seconds(F.col("_secs")).alias("ts"),
-        F.col("_value").alias(value_name),
-        F.col("_lat").alias("latitude"),
-        F.col("_lon").alias("longitude"),
-        F.col("_nb").alias("neighbors"),
-        reason.alias("reason"),
-    )
+        *[F.col(c) for c in df.columns], "station_id", "group_id",
+        F.timestamp_seconds(F.col("_secs")).alias("ts"), value_name, "latitude", "longitude",
+        "neighbors", reason.alias("reason"))
+
+
+def _decode_once(keep: list[str], staged: DataFrame, parsed: Column) -> DataFrame:
+    """Expand the struct of decoded fields into columns, evaluating it once per row.
+
+    The fields come out of a one-element ``inline``, which a filter on them cannot be
+    pushed below. Without it, a filter on the decoded fields would be pushed into the
+    scan with every field's expression (and the line split) inlined and evaluated
+    again for each reference.
+    """
+    return staged.select(*[F.col(c) for c in keep], F.inline(F.array(parsed)))
 
 
 def decode_methane_feed(feed: DataFrame) -> DataFrame:
@@ -161,8 +173,7 @@ def status_feed_records(feed: DataFrame) -> DataFrame:
     staged = feed.select("record_id", "arrival_ts", _comma_fields(F.col("line")).alias("_f"))
     f = F.col("_f")
     millis = P.parse_epoch_millis(F.get(f, 3))
-    typed = staged.select(
-        F.col("record_id").alias("seq"), "arrival_ts",
+    parsed = F.struct(
         F.size(f).alias("_n"),
         P.parse_integer(F.get(f, 0)).alias("station_id"),
         P.parse_integer(F.get(f, 1)).alias("group_id"),
@@ -174,6 +185,8 @@ def status_feed_records(feed: DataFrame) -> DataFrame:
         P.parse_flag(F.get(f, 7)).alias("alert_status"),
         P.parse_flag(F.get(f, 8)).alias("device_status"),
     )
+    typed = _decode_once(["record_id", "arrival_ts"], staged, parsed) \
+        .withColumnRenamed("record_id", "seq")
     ok = F.col("_n") == 9
     for c in STATUS_FEED_COLUMNS[2:]:
         ok = ok & F.col(c).isNotNull()
@@ -192,8 +205,7 @@ def average_feed_records(feed: DataFrame) -> DataFrame:
     """
     staged = feed.select("record_id", "arrival_ts", _comma_fields(F.col("line")).alias("_f"))
     f = F.col("_f")
-    typed = staged.select(
-        F.col("record_id").alias("seq"), F.col("arrival_ts").alias("received_ts"),
+    parsed = F.struct(
         F.size(f).alias("_n"),
         P.parse_integer(F.get(f, 0)).alias("station_id"),
         P.parse_integer(F.get(f, 1)).alias("group_id"),
@@ -201,6 +213,8 @@ def average_feed_records(feed: DataFrame) -> DataFrame:
         P.parse_number(F.get(f, 3)).alias("latitude"),
         P.parse_number(F.get(f, 4)).alias("longitude"),
     )
+    typed = _decode_once(["record_id", "arrival_ts"], staged, parsed) \
+        .withColumnRenamed("record_id", "seq").withColumnRenamed("arrival_ts", "received_ts")
     ok = F.col("_n") == 5
     for c in AVERAGE_FEED_COLUMNS[2:]:
         ok = ok & F.col(c).isNotNull()
