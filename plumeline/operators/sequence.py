@@ -201,3 +201,31 @@ def ahead_within(df: DataFrame, keys: Sequence[str], steps: int, cols: Sequence[
     return led.where(F.col("_copy") == 0).select(
         *[F.col(c) for c in df.columns],
         *[F.when(near, F.col(prefix + c)).alias(prefix + c) for c in out_cols])
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str],
+                       slice_by: str, chunk_seconds: int, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the key's earlier rows in ``order``.
+
+    Null for a key's first row. Rows are sliced by the timestamp ``slice_by`` (which
+    must be the first ``order`` column); within a slice a running window gives the
+    maximum so far, and the maximum of all earlier slices comes from a per-slice
+    summary whose window is one row per slice.
+    """
+    keys = list(keys)
+    sliced = df.withColumn(SLICE, slice_of(F.col(slice_by), chunk_seconds))
+    w = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    staged = sliced.select(
+        "*",
+        F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_before"),
+        F.max(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_in_upto"),
+        F.row_number().over(w).alias("_rn"))
+    summary = staged.groupBy(*keys, SLICE).agg(
+        F.max(F.struct(F.col("_rn"), F.col("_in_upto"),
+                       *[F.col(c) for c in sliced.columns])).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, SLICE, F.max(F.col("_last")["_in_upto"]).over(earlier)
+                           .alias("_carry"))
+    joined = staged.join(carry, on=keys + [SLICE], how="left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.greatest(F.col("_in_before"), F.col("_carry")).alias(name))

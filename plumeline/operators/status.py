@@ -9,7 +9,7 @@ the map side, so a station with very many events still costs one small row per t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ["station_id", "group_id", "concentration", "ts", "latitude", "longitude",
@@ -65,13 +65,22 @@ def merge_status(prior: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def status_history(events: DataFrame) -> DataFrame:
+def status_history(events: DataFrame, params=None) -> DataFrame:
     """Every status event with its validity interval ``[valid_from, valid_to)``.
 
     Per station, events are ordered by ``(detected_ts, device_status, seq)``; an event
-    is valid until the next one is detected, and the last one stays valid.
+    is valid until the next one is detected, and the last one stays valid. The next
+    event is found by position, so a station with very many events is not gathered
+    into one task.
     """
-    w = Window.partitionBy("station_id").orderBy("detected_ts", "device_status", "seq")
-    return events.select("station_id", "group_id", "seq", "alert_status", "device_status",
-                         "concentration", F.col("detected_ts").alias("valid_from"),
-                         F.lead("detected_ts").over(w).alias("valid_to"))
+    from plumeline.operators.sequence import row_ahead
+    from plumeline.params import DEFAULT
+    params = params or DEFAULT
+    staged = events.select("station_id", "group_id", "seq", "alert_status", "device_status",
+                           "concentration", "detected_ts",
+                           F.struct("device_status", "seq").alias("_tb"))
+    nxt = row_ahead(staged, ["station_id"], 1, ["detected_ts"], params.chunk_seconds,
+                    ts="detected_ts", seq="_tb")
+    return nxt.select("station_id", "group_id", "seq", "alert_status", "device_status",
+                      "concentration", F.col("detected_ts").alias("valid_from"),
+                      F.col("ahead_detected_ts").alias("valid_to"))

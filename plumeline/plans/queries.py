@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.operators import averages, calibration, detectors
+from plumeline.functions import parsing as P
+from plumeline.functions import records
+from plumeline.operators import approx, averages, calibration, detectors, episodes, eventtime, graph
+from plumeline.operators import quality, serving
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
+from plumeline.session import checkpoint_dir, materialize
 from plumeline.sources import feeds
 
 READING_COLUMNS = calibration.CALIBRATED_COLUMNS
@@ -141,3 +145,233 @@ def station_status_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The prior status table with the new status rows upserted."""
     c = Chain(spark, folder)
     return status_ops.merge_status(c.table("station_state"), status_ops.station_status(c.events))
+
+
+# ---------------------------------------------------------------- records and serving
+
+def alert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leak alert rendered as a status line (flags 0,1,0)."""
+    return Chain(spark, folder).alerts.select("seq", records.status_line(0, 1, 0).alias("line"))
+
+
+def fault_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fault rendered as a status line (flags 0,0,1) with the first anomaly's values."""
+    return Chain(spark, folder).faults("own").select("seq", records.status_line(0, 0, 1).alias("line"))
+
+
+def average_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rolling mean rendered as a five-field average line, with its window end."""
+    return averages_table(spark, folder).select("station_id", "group_id", "window_end",
+                                                records.average_line().alias("line"))
+
+
+def averages_table(spark: SparkSession, folder: str) -> DataFrame:
+    c = Chain(spark, folder)
+    return averages.rolling_average(c.calibrated, c.params)
+
+
+def status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station of the status table with its group, value, position and flags."""
+    return serving.status_snapshot(Chain(spark, folder).table("station_state"))
+
+
+def recent_status(spark: SparkSession, folder: str, as_of=None, fresh_within: int = 10) -> DataFrame:
+    """Stations whose status row was written within ``fresh_within`` s before ``as_of``.
+
+    ``as_of`` defaults to the latest write time in the table, i.e. the moment of the
+    last status write.
+    """
+    status = Chain(spark, folder).table("station_state")
+    if as_of is None:
+        as_of = status.agg(F.max("update_timestamp")).first()[0]
+    return serving.recent_status(status, F.lit(as_of).cast("timestamp"), fresh_within)
+
+
+def station_timeseries(spark: SparkSession, folder: str, station: int | None = None) -> DataFrame:
+    """One station's stored history of means in arrival order.
+
+    ``station`` defaults to the station with the longest stored history.
+    """
+    history = ingest_average_feed(spark, folder)
+    if station is None:
+        top = history.groupBy("station_id").count() \
+            .orderBy(F.col("count").desc(), F.col("station_id")).first()
+        station = top["station_id"] if top else -1
+    return serving.station_timeseries(history, station, Chain(spark, folder).params.chunk_seconds)
+
+
+def status_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations of the status table marked as a leak or a faulty device."""
+    return serving.status_markers(Chain(spark, folder).table("station_state"))
+
+
+def status_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The status table as JSON objects for the map, without station ids."""
+    return serving.status_json(Chain(spark, folder).table("station_state"))
+
+
+# ---------------------------------------------------------------- event time
+
+def _readings_with_feed(c: Chain) -> DataFrame:
+    m = feeds.methane_readings(c.methane_feed, with_arrival=True).select(
+        F.lit("methane").alias("feed"), "seq", "station_id", "group_id", "ts", "arrival_ts")
+    t = feeds.temperature_readings(c.temperature_feed, with_arrival=True).select(
+        F.lit("temperature").alias("feed"), "seq", "station_id", "group_id", "ts", "arrival_ts")
+    return m.unionByName(t)
+
+
+def _event_time(c: Chain) -> DataFrame:
+    return eventtime.with_event_time(_readings_with_feed(c), c.params)
+
+
+def with_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted reading with its feed's watermark on arrival and its late flag."""
+    return _event_time(Chain(spark, folder)).select(*eventtime.EVENT_TIME_COLUMNS)
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings a streaming job drops as late, with how far behind they were."""
+    return eventtime.late_readings(_event_time(Chain(spark, folder)))
+
+
+def ordered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's on-time methane readings numbered in event-time order."""
+    c = Chain(spark, folder)
+    late = eventtime.late_readings(_event_time(c)).where(F.col("feed") == "methane").select("seq")
+    kept = c.methane.join(late, on="seq", how="left_anti")
+    return eventtime.ordered_readings(kept, c.params)
+
+
+def ingest_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay and lateness per feed and event minute."""
+    return eventtime.delay_profile(_event_time(Chain(spark, folder)))
+
+
+# ---------------------------------------------------------------- data quality
+
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct methane reading once, at its earliest arrival, with its copy count."""
+    c = Chain(spark, folder)
+    return quality.dedupe_readings(feeds.methane_readings(c.methane_feed, with_arrival=True))
+
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Methane readings sent again, with the earliest arrival's seq and the lag."""
+    c = Chain(spark, folder)
+    return quality.duplicate_readings(feeds.methane_readings(c.methane_feed, with_arrival=True))
+
+
+def station_group_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose readings claim more than one site."""
+    c = Chain(spark, folder)
+    cols = ["station_id", "group_id", "ts"]
+    return quality.station_group_conflicts(
+        c.methane.select(*cols).unionByName(c.temperature.select(*cols)))
+
+
+def station_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry of stations derived from their readings."""
+    c = Chain(spark, folder)
+    return quality.station_registry(c.methane, c.temperature)
+
+
+def temperature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each station's readings had a temperature, and its greatest age."""
+    c = Chain(spark, folder)
+    cal = calibration.calibrate(c.methane, c.temperature, c.params, keep=("temperature_ts",))
+    return quality.temperature_coverage(cal)
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of over a minute between a station's methane readings."""
+    c = Chain(spark, folder)
+    return quality.reporting_gaps(c.methane, c.params)
+
+
+def station_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and station: records, rejected, late and repeated."""
+    c = Chain(spark, folder)
+    first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
+    m = feeds.decode_methane_feed(c.methane_feed).select(
+        F.lit("methane").alias("feed"), "seq", "reason", first.alias("first_station"))
+    t = feeds.decode_temperature_feed(c.temperature_feed).select(
+        F.lit("temperature").alias("feed"), "seq", "reason", first.alias("first_station"))
+    late = eventtime.late_readings(_event_time(c)).select("feed", "seq")
+    repeats = quality.duplicate_readings(
+        feeds.methane_readings(c.methane_feed, with_arrival=True)).select(
+        F.lit("methane").alias("feed"), "seq")
+    return quality.station_data_quality(m.unionByName(t), late, repeats)
+
+
+# ---------------------------------------------------------------- detection reports
+
+def leak_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's alerts grouped into episodes separated by quiet gaps."""
+    c = Chain(spark, folder)
+    return episodes.leak_episodes(materialize(c.alerts), c.params)
+
+
+def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's overlapping fault detections merged into periods."""
+    c = Chain(spark, folder)
+    return episodes.fault_episodes(materialize(c.faults("own")), c.params)
+
+
+def site_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings, alerts and unconfirmed warnings per site."""
+    c = Chain(spark, folder)
+    w = materialize(c.warnings)
+    return episodes.site_alert_summary(w, detectors.leak_alerts(w, c.params),
+                                       detectors.uncorroborated_warnings(w, c.params))
+
+
+def top_alert_sites(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The sites with the most leak alerts."""
+    return episodes.top_alert_sites(Chain(spark, folder).alerts, k)
+
+
+def site_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and minute, the spread of calibrated concentration across its stations."""
+    return averages.site_minute_stats(Chain(spark, folder).calibrated)
+
+
+def station_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status event with the interval during which it was the station's status."""
+    c = Chain(spark, folder)
+    return status_ops.status_history(materialize(c.events), c.params)
+
+
+# ---------------------------------------------------------------- approximate and graph
+
+def approx_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting stations per minute."""
+    return approx.approx_reporting_stations(Chain(spark, folder).methane)
+
+
+def approx_site_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 95th percentile of calibrated concentration per site."""
+    return approx.approx_site_quantiles(Chain(spark, folder).calibrated)
+
+
+def approx_station_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations sending the largest shares of methane readings."""
+    return approx.approx_station_activity(Chain(spark, folder).methane)
+
+
+def neighbor_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations grouped into connected clusters through their neighbour lists."""
+    checkpoint_dir(spark)
+    vertices, edges = graph.neighbour_edges(Chain(spark, folder).methane)
+    return graph.connected_components(vertices, edges)
+
+
+def processing_time_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding means per station over windows of arrival time rather than event time.
+
+    This is how a processing-time window would have averaged the stream: each reading
+    counts in the windows of the moment it arrived.
+    """
+    c = Chain(spark, folder)
+    methane = feeds.methane_readings(c.methane_feed, with_arrival=True)
+    cal = calibration.calibrate(methane, c.temperature, c.params, keep=("arrival_ts",))
+    return averages.rolling_average(cal, c.params, ts="arrival_ts").select(*averages.AVERAGE_COLUMNS)

@@ -246,3 +246,169 @@ SELECT station_id, group_id, make_timestamp(k * 5 * 1000000) AS window_start,
        max(struct_pack(a := ts, b := seq, lat := latitude, lon := longitude)).lat AS latitude,
        max(struct_pack(a := ts, b := seq, lat := latitude, lon := longitude)).lon AS longitude
 FROM x GROUP BY group_id, station_id, k"""
+
+STATUS_SNAPSHOT_SQL = """
+SELECT station_id, group_id, concentration, latitude, longitude, warning_status, alert_status,
+       device_status FROM station_state"""
+
+RECENT_STATUS_SQL = """
+SELECT station_id, group_id, concentration, latitude, longitude, warning_status, alert_status,
+       device_status, update_timestamp FROM station_state
+WHERE update_timestamp > (SELECT max(update_timestamp) FROM station_state) - INTERVAL 10 SECOND"""
+
+STATUS_MARKERS_SQL = """
+SELECT station_id, group_id, latitude, longitude, concentration,
+       CASE WHEN device_status = 1 THEN 'faulty' ELSE 'leak' END AS marker
+FROM station_state WHERE device_status = 1 OR alert_status = 1"""
+
+STATION_TIMESERIES_SQL = f"""
+WITH h AS ({INGEST_AVERAGE_FEED_SQL}),
+top AS (SELECT station_id FROM h GROUP BY station_id ORDER BY count(*) DESC, station_id LIMIT 1)
+SELECT row_number() OVER (ORDER BY received_ts, seq) AS pos, seq, received_ts, group_id,
+       concentration, latitude, longitude
+FROM h WHERE station_id = (SELECT station_id FROM top)"""
+
+_FEED_READINGS = f"""
+SELECT 'methane' AS feed, seq, station_id, group_id, ts, arrival_ts FROM ({METHANE_DECODED_SQL}) WHERE reason IS NULL
+UNION ALL
+SELECT 'temperature' AS feed, seq, station_id, group_id, ts, arrival_ts FROM ({TEMPERATURE_DECODED_SQL}) WHERE reason IS NULL"""
+
+# Per-row watermark: greatest event time of the feed's earlier arrivals minus 10 s.
+_EVENT_TIME = f"""
+SELECT *, coalesce(ts <= watermark, false) AS late FROM (
+  SELECT *, max(ts) OVER (PARTITION BY feed ORDER BY arrival_ts, seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark
+  FROM ({_FEED_READINGS}))"""
+
+WITH_EVENT_TIME_SQL = f"SELECT feed, seq, ts, arrival_ts, watermark, late FROM ({_EVENT_TIME})"
+
+LATE_READINGS_SQL = f"""
+SELECT feed, seq, station_id, group_id, ts, arrival_ts, watermark,
+       (epoch_us(watermark) - epoch_us(ts)) / 1e6 AS behind_seconds
+FROM ({_EVENT_TIME}) WHERE late"""
+
+ORDERED_READINGS_SQL = f"""
+SELECT station_id, group_id, ts, seq, concentration,
+       row_number() OVER (PARTITION BY group_id, station_id ORDER BY ts, seq) AS pos
+FROM ({INGEST_METHANE_SQL})
+WHERE seq NOT IN (SELECT seq FROM ({_EVENT_TIME}) WHERE late AND feed = 'methane')"""
+
+INGEST_DELAY_PROFILE_SQL = f"""
+WITH d AS (
+  SELECT feed, date_trunc('minute', ts) AS minute, (epoch_us(arrival_ts) - epoch_us(ts)) / 1e6 AS delay, late
+  FROM ({_EVENT_TIME})),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed, minute ORDER BY delay) AS rk,
+             count(*) OVER (PARTITION BY feed, minute) AS cnt FROM d)
+SELECT feed, minute, count(*) AS n, count(*) FILTER (WHERE late) AS n_late,
+       max(CASE WHEN rk = ceil(cnt / 2) THEN delay END) AS p50_delay, max(delay) AS max_delay
+FROM r GROUP BY feed, minute"""
+
+_METHANE_ARRIVALS = f"""
+SELECT station_id, group_id, ts, value AS concentration, latitude, longitude, neighbors, seq, arrival_ts
+FROM ({METHANE_DECODED_SQL}) WHERE reason IS NULL"""
+
+DEDUPE_READINGS_SQL = f"""
+SELECT station_id, group_id, ts, concentration, latitude, longitude, neighbors, seq,
+       count(*) OVER (PARTITION BY station_id, group_id, ts, concentration, latitude, longitude, neighbors) AS copies
+FROM ({_METHANE_ARRIVALS})
+QUALIFY row_number() OVER (PARTITION BY station_id, group_id, ts, concentration, latitude, longitude, neighbors
+                           ORDER BY arrival_ts, seq) = 1"""
+
+DUPLICATE_READINGS_SQL = f"""
+SELECT seq, first_seq, station_id, group_id, ts, concentration,
+       (epoch_us(arrival_ts) - epoch_us(first_arrival)) / 1e6 AS lag_seconds
+FROM (
+  SELECT *, first_value(seq) OVER w AS first_seq, first_value(arrival_ts) OVER w AS first_arrival,
+         row_number() OVER w AS rk
+  FROM ({_METHANE_ARRIVALS})
+  WINDOW w AS (PARTITION BY station_id, group_id, ts, concentration, latitude, longitude, neighbors
+               ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+) WHERE rk > 1"""
+
+STATION_GROUP_CONFLICTS_SQL = f"""
+WITH r AS (SELECT station_id, group_id, ts FROM ({INGEST_METHANE_SQL})
+           UNION ALL SELECT station_id, group_id, ts FROM ({INGEST_TEMPERATURE_SQL})),
+p AS (SELECT station_id, group_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts FROM r GROUP BY ALL)
+SELECT * FROM p WHERE station_id IN (SELECT station_id FROM p GROUP BY station_id HAVING count(*) >= 2)"""
+
+STATION_REGISTRY_SQL = f"""
+WITH r AS (SELECT station_id, group_id, ts, seq, latitude, longitude, 1 AS m FROM ({INGEST_METHANE_SQL})
+           UNION ALL SELECT station_id, group_id, ts, seq, latitude, longitude, 0 FROM ({INGEST_TEMPERATURE_SQL}))
+SELECT station_id,
+       arg_max(group_id, (ts, seq, m)) AS group_id, arg_max(latitude, (ts, seq, m)) AS latitude,
+       arg_max(longitude, (ts, seq, m)) AS longitude, min(ts) AS first_ts, max(ts) AS last_ts,
+       sum(m) AS n_methane, sum(1 - m) AS n_temperature, sum(1 - m) > 0 AS has_temperature
+FROM r GROUP BY station_id"""
+
+TEMPERATURE_COVERAGE_SQL = f"""
+WITH c AS (SELECT l.*, m.concentration FROM ({LATEST_TEMPERATURE_SQL}) l JOIN ({INGEST_METHANE_SQL}) m USING (seq))
+SELECT station_id, group_id, count(*) AS n, count(*) FILTER (WHERE temperature IS NULL) AS n_uncalibrated,
+       count(*) FILTER (WHERE temperature IS NULL) / count(*) AS share_uncalibrated,
+       max(CASE WHEN temperature IS NOT NULL THEN (epoch_us(ts) - epoch_us(temperature_ts)) / 1e6 END) AS max_age_seconds
+FROM c GROUP BY station_id, group_id"""
+
+REPORTING_GAPS_SQL = f"""
+SELECT station_id, group_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM (SELECT *, lag(ts) OVER (PARTITION BY group_id, station_id ORDER BY ts) AS prev
+      FROM (SELECT DISTINCT group_id, station_id, ts FROM ({INGEST_METHANE_SQL})))
+WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 60000000"""
+
+STATION_DATA_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT 'methane' AS feed, seq, reason, station_id AS _s, p FROM (
+    SELECT *, {_int(_fld(1))} AS station_id FROM (SELECT record_id AS seq, line,
+      string_split(regexp_replace(line, '[\\r\\n]+$', ''), chr(9)) AS p FROM methane_feed))
+    JOIN (SELECT seq, reason FROM ({METHANE_DECODED_SQL})) USING (seq)
+  UNION ALL
+  SELECT 'temperature' AS feed, seq, reason, station_id, p FROM (
+    SELECT *, {_int(_fld(1))} AS station_id FROM (SELECT record_id AS seq, line,
+      string_split(regexp_replace(line, '[\\r\\n]+$', ''), chr(9)) AS p FROM temperature_feed))
+    JOIN (SELECT seq, reason FROM ({TEMPERATURE_DECODED_SQL})) USING (seq)),
+late AS (SELECT feed, seq FROM ({_EVENT_TIME}) WHERE late),
+rep AS (SELECT 'methane' AS feed, seq FROM ({DUPLICATE_READINGS_SQL}))
+SELECT feed, _s AS station_id, count(*) AS n_records, count(reason) AS n_rejected,
+       count(*) FILTER (WHERE (feed, seq) IN (SELECT (feed, seq) FROM late)) AS n_late,
+       count(*) FILTER (WHERE (feed, seq) IN (SELECT (feed, seq) FROM rep)) AS n_repeats
+FROM d GROUP BY feed, _s"""
+
+LEAK_EPISODES_SQL = f"""
+WITH a AS (SELECT *, lag(ts) OVER (PARTITION BY group_id ORDER BY ts, seq) AS prev FROM ({LEAK_ALERTS_SQL})),
+e AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) >= 60000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY group_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS ep FROM a)
+SELECT group_id, min(ts) AS episode_start, max(ts) AS episode_end, count(*) AS n_alerts,
+       count(DISTINCT station_id) AS n_stations, max(concentration) AS max_concentration
+FROM e GROUP BY group_id, ep"""
+
+FAULT_EPISODES_SQL = f"""
+WITH f AS (SELECT *, max(detected_ts) OVER (PARTITION BY group_id, station_id ORDER BY ts, seq
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+           FROM ({FAULTY_SENSORS_SQL})),
+p AS (SELECT *, sum(CASE WHEN reach IS NULL OR ts > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY group_id, station_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS period FROM f)
+SELECT station_id, group_id, min(ts) AS start_ts, max(detected_ts) AS end_ts, count(*) AS n_faults
+FROM p GROUP BY station_id, group_id, period"""
+
+SITE_ALERT_SUMMARY_SQL = f"""
+WITH w AS ({LEAK_WARNINGS_SQL}), a AS ({LEAK_ALERTS_SQL}), u AS ({UNCORROBORATED_WARNINGS_SQL})
+SELECT g.group_id, g.n_warnings, coalesce(x.n_alerts, 0) AS n_alerts,
+       coalesce(y.n_unc, 0) AS n_uncorroborated, x.first_alert_ts, x.last_alert_ts, x.max_alert_concentration
+FROM (SELECT group_id, count(*) AS n_warnings FROM w GROUP BY group_id) g
+LEFT JOIN (SELECT group_id, count(*) AS n_alerts, min(ts) AS first_alert_ts, max(ts) AS last_alert_ts,
+                  max(concentration) AS max_alert_concentration FROM a GROUP BY group_id) x USING (group_id)
+LEFT JOIN (SELECT group_id, count(*) AS n_unc FROM u GROUP BY group_id) y USING (group_id)"""
+
+TOP_ALERT_SITES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_alerts DESC, group_id) AS INTEGER) AS rank, group_id, n_alerts, first_alert_ts
+FROM (SELECT group_id, count(*) AS n_alerts, min(ts) AS first_alert_ts FROM ({LEAK_ALERTS_SQL}) GROUP BY group_id)
+ORDER BY n_alerts DESC, group_id LIMIT 10"""
+
+SITE_MINUTE_STATS_SQL = f"""
+SELECT group_id, date_trunc('minute', ts) AS minute, count(*) AS n, count(DISTINCT station_id) AS n_stations,
+       avg(concentration) AS mean_concentration, min(concentration) AS min_concentration,
+       max(concentration) AS max_concentration
+FROM ({CALIBRATE_SQL}) GROUP BY group_id, date_trunc('minute', ts)"""
+
+STATION_STATUS_HISTORY_SQL = f"""
+SELECT station_id, group_id, seq, alert_status, device_status, concentration, detected_ts AS valid_from,
+       lead(detected_ts) OVER (PARTITION BY station_id ORDER BY detected_ts, device_status, seq) AS valid_to
+FROM ({STATUS_EVENTS_SQL})"""

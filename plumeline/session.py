@@ -66,3 +66,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="plumeline-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small derived tables (alerts, faults, status events) that a report reads
+    several times, so that the detection plan beneath them runs once. The copy is a
+    reliable checkpoint, so it survives the loss of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from plumeline.functions import parsing as P
 
@@ -29,13 +30,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     are spread round-robin first. Large tables already come in many splits and are
     read as they are.
     """
-    df = spark.read.parquet(path)
+    df = _utc_timestamps(spark.read.parquet(path))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
 
+def _utc_timestamps(df: DataFrame) -> DataFrame:
+    """Read zone-less timestamps as UTC instants (the session computes in UTC)."""
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c)
+                       for c in df.columns])
+
+
 def _reason(line: Column, n_fields: Column, needed: int, station: Column, group: Column,
             secs: Column, value: Column, lat: Column, lon: Column) -> Column:
     return (F.when(line.isNull() | (n_fields < needed), F.lit("field_count"))

@@ -45,7 +45,13 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, float) else f"{v:.6e}") for v in row)
+    def one(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, f"{float(v):+.6e}")
+        return (2, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b) -> bool:
