@@ -123,12 +123,12 @@ def last_value_before(events: DataFrame, probes: DataFrame, keys: Sequence[str],
     # The running value on the slice's last row is the slice's latest event; taking it
     # from the window output reuses the window's shuffle.
     summary = both.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(F.col("_rn"), F.col("_in_slice").alias("v"),
+        F.max(F.struct(F.col("_rn"), F.col("_in_slice").alias("_v"),
                        *[F.col(c) for c in both.columns if c not in ("_in_slice", "_rn")]))
         .alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, SLICE,
-                           F.last(F.col("_last")["v"], ignorenulls=True).over(earlier).alias("_carry"))
+                           F.last(F.col("_last")["_v"], ignorenulls=True).over(earlier).alias("_carry"))
     probed = both.where(F.col("_kind") == 1).join(carry, on=keys + [SLICE], how="left")
     return probed.select(*[F.col(c) for c in probe_cols],
                          F.coalesce(F.col("_in_slice"), F.col("_carry")).alias(value))
