@@ -14,7 +14,7 @@ from plumeline.functions import records
 from plumeline.operators import approx, averages, calibration, detectors, episodes, eventtime, graph
 from plumeline.operators import quality, serving
 from plumeline.operators import status as status_ops
-from plumeline.plans.chain import Chain
+from plumeline.plans.chain import Chain, ReadingsChain
 from plumeline.session import checkpoint_dir, materialize
 from plumeline.sources import feeds
 
@@ -375,3 +375,14 @@ def processing_time_average(spark: SparkSession, folder: str) -> DataFrame:
     methane = feeds.methane_readings(c.methane_feed, with_arrival=True)
     cal = calibration.calibrate(methane, c.temperature, c.params, keep=("arrival_ts",))
     return averages.rolling_average(cal, c.params, ts="arrival_ts").select(*averages.AVERAGE_COLUMNS)
+
+
+def kept_chain(spark: SparkSession, folder: str) -> ReadingsChain:
+    """The detection chain over the readings a streaming job keeps (late rows dropped)."""
+    c = Chain(spark, folder)
+    late = eventtime.late_readings(_event_time(c)).select("feed", "seq")
+    meth = c.methane.join(late.where(F.col("feed") == "methane").select("seq"), "seq", "left_anti")
+    temp = c.temperature.join(late.where(F.col("feed") == "temperature").select("seq"), "seq",
+                              "left_anti")
+    return ReadingsChain(spark, meth.select(*feeds.METHANE_COLUMNS),
+                         temp.select(*feeds.TEMPERATURE_COLUMNS), c.params)

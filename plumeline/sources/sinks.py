@@ -81,9 +81,9 @@ class SnapshotTable:
         return nxt
 
 
-def write_json_document(df: DataFrame, path: str) -> None:
-    """Write rows as JSON objects, one per line, replacing any earlier document."""
-    df.write.mode("overwrite").json(path)
+def write_json_document(objects: DataFrame, path: str) -> None:
+    """Write a ``json`` column of objects as a JSON Lines document, replacing the last one."""
+    objects.select("json").write.mode("overwrite").text(path)
 
 
 def publish(df: DataFrame, topic: str, fmt: str = "parquet", path: str | None = None,
@@ -100,3 +100,22 @@ def publish(df: DataFrame, topic: str, fmt: str = "parquet", path: str | None =
             .options(**(options or {})).save()
         return
     records.write.mode("append").format(fmt).partitionBy("topic").save(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def list_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed ``batch_id=N`` folders under ``path``, in order."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and name[9:].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[9:]))
+    return sorted(out)
