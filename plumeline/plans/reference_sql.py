@@ -412,3 +412,64 @@ STATION_STATUS_HISTORY_SQL = f"""
 SELECT station_id, group_id, seq, alert_status, device_status, concentration, detected_ts AS valid_from,
        lead(detected_ts) OVER (PARTITION BY station_id ORDER BY detected_ts, device_status, seq) AS valid_to
 FROM ({STATUS_EVENTS_SQL})"""
+
+# ---------------------------------------------------------------- streams and jobs
+# A stream's final result is the batch result over the rows it keeps: every accepted
+# reading except the late ones.
+
+_LATE_SEQS = f"SELECT feed, seq FROM ({_EVENT_TIME}) WHERE late"
+KEPT_METHANE_SQL = f"""
+SELECT * FROM ({INGEST_METHANE_SQL})
+WHERE seq NOT IN (SELECT seq FROM ({_LATE_SEQS}) WHERE feed = 'methane')"""
+KEPT_TEMPERATURE_SQL = f"""
+SELECT * FROM ({INGEST_TEMPERATURE_SQL})
+WHERE seq NOT IN (SELECT seq FROM ({_LATE_SEQS}) WHERE feed = 'temperature')"""
+
+
+def _on_kept(sql: str) -> str:
+    """The same statement over the kept readings instead of all accepted readings."""
+    return sql.replace(INGEST_METHANE_SQL, KEPT_METHANE_SQL).replace(
+        INGEST_TEMPERATURE_SQL, KEPT_TEMPERATURE_SQL)
+
+
+METHANE_SOURCE_SQL = INGEST_METHANE_SQL
+TEMPERATURE_SOURCE_SQL = INGEST_TEMPERATURE_SQL
+CALIBRATE_STREAM_SQL = _on_kept(CALIBRATE_SQL)
+ROLLING_AVERAGE_STREAM_SQL = _on_kept(ROLLING_AVERAGE_SQL)
+LEAK_WARNINGS_STREAM_SQL = _on_kept(LEAK_WARNINGS_SQL)
+LEAK_ALERTS_STREAM_SQL = _on_kept(LEAK_ALERTS_SQL)
+UNCORROBORATED_WARNINGS_STREAM_SQL = _on_kept(UNCORROBORATED_WARNINGS_SQL)
+FAULTY_SENSORS_STREAM_SQL = _on_kept(FAULTY_SENSORS_SQL)
+STREAM_PROCESSOR_JOB_SQL = _on_kept(STATUS_EVENTS_SQL)
+STATION_STATUS_STREAM_SQL = _on_kept(STATION_STATUS_MERGE_SQL)
+STATION_AVERAGE_STREAM_SQL = ROLLING_AVERAGE_STREAM_SQL
+STATION_AVERAGE_SQL = ROLLING_AVERAGE_SQL
+
+STATUS_LOADER_JOB_SQL = f"""
+WITH w AS (SELECT * FROM ({INGEST_STATUS_FEED_SQL})
+           QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY arrival_ts DESC, seq DESC) = 1)
+SELECT station_id, group_id, latitude, longitude, concentration, warning_status, alert_status,
+       device_status, CAST(NULL AS TIMESTAMP) AS update_timestamp FROM w
+UNION ALL
+SELECT station_id, group_id, latitude, longitude, concentration, warning_status, alert_status,
+       device_status, update_timestamp FROM station_state
+WHERE station_id NOT IN (SELECT station_id FROM w)"""
+STATUS_LOADER_STREAM_SQL = STATUS_LOADER_JOB_SQL
+
+AVERAGE_LOADER_JOB_SQL = f"""
+SELECT seq, station_id, group_id, latitude, longitude, concentration, received_ts
+FROM ({INGEST_AVERAGE_FEED_SQL})"""
+AVERAGE_LOADER_STREAM_SQL = AVERAGE_LOADER_JOB_SQL
+
+FEED_INGEST_JOB_SQL = f"""
+SELECT 'methane' AS feed, seq, station_id, group_id, ts, value, latitude, longitude, neighbors, arrival_ts
+FROM ({METHANE_DECODED_SQL}) WHERE reason IS NULL
+UNION ALL
+SELECT 'temperature', seq, station_id, group_id, ts, value, latitude, longitude, CAST(NULL AS VARCHAR), arrival_ts
+FROM ({TEMPERATURE_DECODED_SQL}) WHERE reason IS NULL"""
+
+DASHBOARD_JOB_SQL = """
+SELECT station_id, group_id, latitude, longitude, concentration, warning_status, alert_status,
+       device_status,
+       CASE WHEN device_status = 1 THEN 'faulty' WHEN alert_status = 1 THEN 'leak' END AS marker
+FROM station_state"""

@@ -47,10 +47,10 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 def _key(row):
     def one(v):
         if v is None:
-            return (0, "")
+            return (0, 0, "")
         if isinstance(v, (int, float)) and not isinstance(v, bool):
-            return (1, f"{float(v):+.6e}")
-        return (2, str(v))
+            return (1, round(v, 6) if isinstance(v, float) else v, "")
+        return (2, 0, str(v))
     return tuple(one(v) for v in row)
 
 

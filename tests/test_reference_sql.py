@@ -9,11 +9,21 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from plumeline.plans import queries as q
+from plumeline.plans import jobs, queries, streams
 from plumeline.plans import reference_sql as r
 
+MODULES = (queries, jobs, streams)
+
+
+def query(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    return None
+
+
 NAMES = sorted(n[:-4].lower() for n in dir(r) if n.endswith("_SQL") and not n.startswith("_")
-               and hasattr(q, n[:-4].lower()))
+               and query(n[:-4].lower()) is not None)
 FOLDERS = ["odd", "sf0.001"]
 
 
@@ -26,9 +36,9 @@ def connections(data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, data_root, connections, name, folder):
     sql = getattr(r, name.upper() + "_SQL")
-    df = getattr(q, name)(spark, os.path.join(data_root, folder))
+    df = query(name)(spark, os.path.join(data_root, folder))
     assert_same(df, connections[folder], sql)
 
 
 def test_every_reference_statement_has_a_query():
-    assert len(NAMES) >= 40
+    assert len(NAMES) >= 60
