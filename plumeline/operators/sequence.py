@@ -42,11 +42,9 @@ def previous_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str], chunk_
     with_lag = sliced.select(
         "*", *[F.lag(c).over(w).alias(prefix + c) for c in carried],
         F.row_number().over(w).alias("_rn"))
-    # The slice summary is the window output's last-numbered row. It names every input
-    # column so that its shuffle is the same as the window's and Spark reuses it
-    # instead of computing and shuffling the input a second time.
-    last_in_slice = with_lag.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(F.col("_rn"), *[F.col(c) for c in df.columns])).alias("_last"))
+    # The slice summary (its last row) is an aggregate over the carried columns only.
+    last_in_slice = sliced.groupBy(*keys, SLICE).agg(
+        F.max(F.struct(*[F.col(c) for c in carried])).alias("_last"))
     before = last_in_slice.select(
         *keys, SLICE,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_before"))
@@ -70,9 +68,7 @@ def with_position(df: DataFrame, keys: Sequence[str], chunk_seconds: int, name:
     sliced = df.withColumn(SLICE, slice_of(F.col(ts), chunk_seconds))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts, seq)
     numbered = sliced.withColumn("_rn", F.row_number().over(w))
-    # Every input column is named so that this branch shares the window's shuffle.
-    counts = numbered.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(F.col("_rn"), *[F.col(c) for c in df.columns]))["_rn"].alias("_n"))
+    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, SLICE,
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -117,18 +113,20 @@ def last_value_before(events: DataFrame, probes: DataFrame, keys: Sequence[str],
         .withColumn(SLICE, slice_of(F.col(ts), chunk_seconds))
     running = Window.partitionBy(*keys, SLICE).orderBy(ts, "_kind", seq) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    numbered = Window.partitionBy(*keys, SLICE).orderBy(ts, "_kind", seq)
-    both = both.select("*", F.last(F.col(value), ignorenulls=True).over(running).alias("_in_slice"),
-                       F.row_number().over(numbered).alias("_rn"))
-    # The running value on the slice's last row is the slice's latest event; taking it
-    # from the window output reuses the window's shuffle.
-    summary = both.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(F.col("_rn"), F.col("_in_slice").alias("_v"),
-                       *[F.col(c) for c in both.columns if c not in ("_in_slice", "_rn")]))
-        .alias("_last"))
+    both = both.withColumn("_in_slice", F.last(F.col(value), ignorenulls=True).over(running))
+    # Each slice's latest event, and a row for every slice that has probes, so that the
+    # carry reaches slices without events.
+    event_slices = events.select(*keys, slice_of(F.col(ts), chunk_seconds).alias(SLICE),
+                                 F.struct(F.col(ts).alias("t"), F.col(seq).alias("s")).alias("_o"),
+                                 F.col(value).alias("_v"))
+    probe_slices = probes.select(*keys, slice_of(F.col(ts), chunk_seconds).alias(SLICE),
+                                 F.lit(None).cast(event_slices.schema["_o"].dataType).alias("_o"),
+                                 F.lit(None).cast(value_type).alias("_v"))
+    summary = event_slices.unionByName(probe_slices).groupBy(*keys, SLICE).agg(
+        F.max_by("_v", "_o").alias("_last_v"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, SLICE,
-                           F.last(F.col("_last")["_v"], ignorenulls=True).over(earlier).alias("_carry"))
+                           F.last(F.col("_last_v"), ignorenulls=True).over(earlier).alias("_carry"))
     probed = both.where(F.col("_kind") == 1).join(carry, on=keys + [SLICE], how="left")
     return probed.select(*[F.col(c) for c in probe_cols],
                          F.coalesce(F.col("_in_slice"), F.col("_carry")).alias(value))
@@ -218,14 +216,10 @@ def running_max_before(df: DataFrame, keys: Sequence[str], value: str, order: Se
     staged = sliced.select(
         "*",
         F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_before"),
-        F.max(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_in_upto"),
-        F.row_number().over(w).alias("_rn"))
-    summary = staged.groupBy(*keys, SLICE).agg(
-        F.max(F.struct(F.col("_rn"), F.col("_in_upto"),
-                       *[F.col(c) for c in sliced.columns])).alias("_last"))
+    )
+    summary = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias("_slice_max"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, SLICE, F.max(F.col("_last")["_in_upto"]).over(earlier)
-                           .alias("_carry"))
+    carry = summary.select(*keys, SLICE, F.max("_slice_max").over(earlier).alias("_carry"))
     joined = staged.join(carry, on=keys + [SLICE], how="left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest(F.col("_in_before"), F.col("_carry")).alias(name))

@@ -2,9 +2,10 @@
 
 ``Chain`` reads the feeds of one folder and exposes every intermediate result of the
 detection job (typed readings, calibrated readings, warnings, alerts, anomalies,
-faults, status events) as DataFrames built on demand. Each step is a lazy plan; Spark
-plans the whole query at once, pushes filters and column pruning into the scans and
-reuses repeated shuffles.
+faults, status events) as DataFrames built on demand. The decoded readings and the
+calibrated readings are staged once as Parquet in the shared checkpoint folder, since
+every detector reads them (and their per-slice summaries read them again); the
+detectors above them are lazy plans that Spark optimises as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import calibration, detectors, status
 from plumeline.params import DEFAULT, Params
-from plumeline.session import apply_defaults
+from plumeline.session import apply_defaults, stage
 from plumeline.sources import feeds
 
 
@@ -47,10 +48,19 @@ class Chain:
     def temperature(self) -> DataFrame:
         return feeds.temperature_readings(self.temperature_feed)
 
+    @cached_property
+    def staged_methane(self) -> DataFrame:
+        return stage(self.methane, "methane")
+
+    @cached_property
+    def staged_temperature(self) -> DataFrame:
+        return stage(self.temperature, "temperature")
+
     # detection steps
-    @property
+    @cached_property
     def calibrated(self) -> DataFrame:
-        return calibration.calibrate(self.methane, self.temperature, self.params)
+        return stage(calibration.calibrate(self.staged_methane, self.staged_temperature,
+                                           self.params), "calibrated")
 
     @property
     def warnings(self) -> DataFrame:
@@ -94,3 +104,11 @@ class ReadingsChain(Chain):
     @cached_property
     def temperature(self) -> DataFrame:
         return self._temperature
+
+    @cached_property
+    def staged_methane(self) -> DataFrame:
+        return self._methane
+
+    @cached_property
+    def staged_temperature(self) -> DataFrame:
+        return self._temperature

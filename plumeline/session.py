@@ -77,3 +77,19 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df, label: str):
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Detection plans read their decoded readings several times (a per-slice summary
+    beside each ordered window, several detectors over one calibration). Staging the
+    decoded rows once turns each of those reads into a column-pruned Parquet scan
+    instead of decoding the text again. This is the same table a landing job would
+    keep; the staged copy also survives the loss of an executor.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
