@@ -386,3 +386,8 @@ def kept_chain(spark: SparkSession, folder: str) -> ReadingsChain:
                               "left_anti")
     return ReadingsChain(spark, meth.select(*feeds.METHANE_COLUMNS),
                          temp.select(*feeds.TEMPERATURE_COLUMNS), c.params)
+
+
+def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines that fail decoding, with their file, line number and reason."""
+    return feeds.archive_rejects(Chain(spark, folder).table("sensor_files"))

@@ -473,3 +473,30 @@ SELECT station_id, group_id, latitude, longitude, concentration, warning_status,
        device_status,
        CASE WHEN device_status = 1 THEN 'faulty' WHEN alert_status = 1 THEN 'leak' END AS marker
 FROM station_state"""
+
+ARCHIVE_REJECTS_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN starts_with(path, 'landing/methane/') THEN 'methane'
+                 WHEN starts_with(path, 'landing/temperature/') THEN 'temperature' END AS kind
+  FROM sensor_files
+  WHERE line_no <> 0 AND regexp_replace(line, '[\\r\\n]+$', '') <> ''
+), m AS ({_sensor("(SELECT * FROM f WHERE kind = 'methane')", "methane", "kind, path, line_no, line")}),
+t AS ({_sensor("(SELECT * FROM f WHERE kind = 'temperature')", "temperature", "kind, path, line_no, line")})
+SELECT kind, path, line_no, line, reason
+FROM (SELECT * FROM m UNION ALL SELECT * FROM t) WHERE reason IS NOT NULL"""
+
+# The archive replay: archive readings numbered in (path, line_no) order stand in for
+# the feed records, so that the number orders and breaks ties as (path, line_no) does.
+_ARCHIVE_RANKED = f"SELECT *, row_number() OVER (ORDER BY path, line_no) AS seq FROM ({LOAD_HISTORY_SQL})"
+_ARCHIVE_METHANE = f"""
+SELECT station_id, group_id, ts, value AS concentration, latitude, longitude, neighbors, seq
+FROM ({_ARCHIVE_RANKED}) WHERE kind = 'methane'"""
+_ARCHIVE_TEMPERATURE = f"""
+SELECT station_id, group_id, ts, value AS temperature, latitude, longitude, seq
+FROM ({_ARCHIVE_RANKED}) WHERE kind = 'temperature'"""
+
+HISTORY_REPLAY_JOB_SQL = f"""
+SELECT e.station_id, e.group_id, e.concentration, e.ts, e.latitude, e.longitude, e.warning_status,
+       e.alert_status, e.device_status, e.detected_ts, r.path, r.line_no
+FROM ({STATUS_EVENTS_SQL.replace(INGEST_METHANE_SQL, _ARCHIVE_METHANE).replace(INGEST_TEMPERATURE_SQL, _ARCHIVE_TEMPERATURE)}) e
+JOIN ({_ARCHIVE_RANKED}) r ON e.seq = r.seq"""
