@@ -8,11 +8,11 @@ these rows, so the batch definition here is what every stream is checked against
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.parsing import seconds_between, truncate_to_minute
-from plumeline.operators.sequence import running_max_before, with_position
+from plumeline.operators.sequence import rank_by_value, running_max_before, with_position
 from plumeline.params import DEFAULT, Params
 
 EVENT_TIME_COLUMNS = ["feed", "seq", "ts", "arrival_ts", "watermark", "late"]
@@ -61,16 +61,20 @@ def delay_profile(event_time: DataFrame) -> DataFrame:
     """Per feed and UTC event minute: rows, late rows, median and greatest arrival delay.
 
     The median is the smallest delay ``d`` with at least half of the rows at or below
-    it, i.e. the row at rank ``ceil(n / 2)`` in delay order.
+    it, i.e. the row at rank ``ceil(n / 2)`` in delay order (ties broken by seq).
     """
-    d = event_time.select("feed", truncate_to_minute(F.col("ts")).alias("minute"),
+    d = event_time.select("feed", "seq", truncate_to_minute(F.col("ts")).alias("minute"),
                           seconds_between(F.col("arrival_ts"), F.col("ts")).alias("delay"),
                           "late")
-    w = Window.partitionBy("feed", "minute").orderBy("delay")
-    ranked = d.select("*", F.row_number().over(w).alias("_rank"),
-                      F.count(F.lit(1)).over(Window.partitionBy("feed", "minute")).alias("_n"))
-    return ranked.groupBy("feed", "minute").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("late"), 1)).alias("n_late"),
-        F.max(F.when(F.col("_rank") == F.ceil(F.col("_n") / 2), F.col("delay"))).alias("p50_delay"),
+    keys = ["feed", "minute"]
+    totals = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("late"), 1)).alias("n_late"),
         F.max("delay").alias("max_delay"))
+    # The median is found by rank; ranks come from 1 ms delay slices, so a busy minute
+    # is numbered by many tasks instead of one.
+    ranked = rank_by_value(d, keys, "delay", 0.001, name="_rank")
+    median = ranked.join(totals.select(*keys, "n"), on=keys) \
+        .where(F.col("_rank") == F.ceil(F.col("n") / 2)) \
+        .select(*keys, F.col("delay").alias("p50_delay"))
+    return totals.join(median, on=keys, how="left").select(
+        "feed", "minute", "n", "n_late", "p50_delay", "max_delay")

@@ -223,3 +223,25 @@ def running_max_before(df: DataFrame, keys: Sequence[str], value: str, order: Se
     joined = staged.join(carry, on=keys + [SLICE], how="left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest(F.col("_in_before"), F.col("_carry")).alias(name))
+
+
+def rank_by_value(df: DataFrame, keys: Sequence[str], value: str, width: float,
+                  name: str = "rank", tiebreak: str = "seq") -> DataFrame:
+    """Add the 1-based rank of each row within its key in ``(value, tiebreak)`` order.
+
+    The value range is cut into slices of ``width``; rows are numbered inside their
+    slice and offset by the number of the key's rows in lower slices, which comes from
+    a per-slice count. A key with very many rows spreads over its value slices.
+    """
+    keys = list(keys)
+    vslice = F.floor(F.col(value) / F.lit(width)).cast("bigint")
+    sliced = df.withColumn(SLICE, vslice)
+    w = Window.partitionBy(*keys, SLICE).orderBy(value, tiebreak)
+    numbered = sliced.withColumn("_rn", F.row_number().over(w))
+    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, SLICE, "_n",
+                            F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets.drop("_n"), on=keys + [SLICE], how="inner")
+            .select(*[F.col(c) for c in df.columns],
+                    (F.col("_off") + F.col("_rn")).cast("bigint").alias(name)))
