@@ -31,10 +31,6 @@ def _micros(c: str):
     return F.unix_micros(F.col(c))
 
 
-def _under(later: str, earlier: str, seconds: int):
-    return (_micros(later) - _micros(earlier)) < F.lit(seconds * 1_000_000)
-
-
 def threshold_exceedances(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Readings strictly above the leak threshold."""
     return readings.where(F.col("concentration") > F.lit(params.leak_threshold))

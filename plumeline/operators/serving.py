@@ -25,7 +25,7 @@ def recent_status(status: DataFrame, as_of: Column, fresh_within: int = 10) -> D
                                                                   "update_timestamp")
 
 
-def marker(status_alias: str = "") -> Column:
+def marker() -> Column:
     """'faulty' for a device fault, else 'leak' for an alert, else null (null flags unset)."""
     return (F.when(F.col("device_status") == 1, F.lit("faulty"))
             .when(F.col("alert_status") == 1, F.lit("leak")))

@@ -18,9 +18,6 @@ from plumeline.plans.chain import Chain, ReadingsChain
 from plumeline.session import checkpoint_dir, materialize
 from plumeline.sources import feeds
 
-READING_COLUMNS = calibration.CALIBRATED_COLUMNS
-
-
 def ingest_methane(spark: SparkSession, folder: str) -> DataFrame:
     """Typed methane readings, one per accepted feed record."""
     return Chain(spark, folder).methane
@@ -166,6 +163,7 @@ def average_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def averages_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rolling means of the feeds, with all their columns."""
     c = Chain(spark, folder)
     return averages.rolling_average(c.calibrated, c.params)
 

@@ -41,10 +41,6 @@ from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable, list_batches, path_exists
 from plumeline.streaming.feeds import read_feed_stream
 
-OUTPUTS = ["calibrated", "warnings", "alerts", "uncorroborated", "faults", "averages",
-           "events", "published"]
-
-
 class DetectionStream:
     """Leak alerts, faults and rolling means from the two live feeds."""
 
@@ -112,14 +108,17 @@ class DetectionStream:
         spark = batch.sparkSession
         apply_defaults(spark)
         p = self.params
-        batch = batch.persist()
+        cores = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         state = self._state_before(batch_id)
         if state is not None and state.where("flushed").count() > 0:
             raise RuntimeError("this detection job was finished; start a new output folder")
         feed_max = None if state is None else state.select("feed", "max_ts").where("feed IS NOT NULL")
 
-        meth = feeds.decode_methane_feed(batch.where(F.col("feed") == "methane"))
-        temp = feeds.decode_temperature_feed(batch.where(F.col("feed") == "temperature"))
+        # Decode once; every output of the batch reads the decoded rows.
+        meth = feeds.decode_methane_feed(batch.where(F.col("feed") == "methane")).persist()
+        temp = feeds.decode_temperature_feed(batch.where(F.col("feed") == "temperature")).persist()
         rejected = meth.where(F.col("reason").isNotNull()).select(
             F.lit("methane").alias("feed"), "seq", "line", "reason").unionByName(
             temp.where(F.col("reason").isNotNull()).select(
@@ -160,7 +159,8 @@ class DetectionStream:
         if new_w is not None and new_w != old_w:
             carry_batch = self._detect(batch_id, old_w, new_w, carry, carry_batch)
         self._save_state(batch_id, maxima, new_w, carry_batch, flushed=False)
-        batch.unpersist()
+        meth.unpersist()
+        temp.unpersist()
 
     def _save_state(self, batch_id, maxima, watermark_us, carry_batch, flushed):
         rows = [(f, m, watermark_us, carry_batch, flushed) for f, m in maxima.items()] or \

@@ -50,6 +50,9 @@ class FeedStream:
         apply_defaults(batch.sparkSession)
         decode = feeds.decode_methane_feed if self.kind == "methane" else feeds.decode_temperature_feed
         cols = feeds.METHANE_COLUMNS if self.kind == "methane" else feeds.TEMPERATURE_COLUMNS
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         decoded = decode(batch).persist()
         decoded.where(F.col("reason").isNull()).select(*cols) \
             .write.mode("overwrite").parquet(f"{self.out}/readings/batch_id={batch_id}")

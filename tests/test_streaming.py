@@ -1,6 +1,5 @@
 """Streams equal batch over the rows they keep, under many micro-batches and a restart."""
 
-import datetime as dt
 import glob
 import os
 import shutil
