@@ -7,7 +7,8 @@ handled by ``foreachBatch`` with the same DataFrame operators as the batch jobs:
    its feed's watermark on arrival: the greatest event time that feed has delivered
    before it, minus ``max_delay``. The greatest event time per feed is carried from
    batch to batch in a small state table, and inside a batch the running maximum is
-   taken in arrival order. Kept rows are appended to the ``kept`` tables, rejected
+   taken in arrival order. Kept rows are appended to the ``kept`` tables
+   (partitioned by event hour, so later slices read only recent hours), rejected
    lines to ``quarantine`` and late ones to ``late``.
 2. **Advance event time.** The job's watermark ``W`` is the smaller of the two feeds'
    watermarks. Every kept row at or before ``W`` has arrived: a later one would be
@@ -96,11 +97,22 @@ class DetectionStream:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
-    def _kept(self, name: str, upto: int) -> DataFrame | None:
+    def _kept(self, name: str, upto: int, low_us: int | None) -> DataFrame | None:
+        """Kept rows of batches up to ``upto``; hour partitions before ``low_us`` are skipped."""
         path = f"{self.out}/kept_{name}"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path).where(F.col("batch_id") <= upto).drop("batch_id")
+        df = self.spark.read.parquet(path).where(F.col("batch_id") <= upto)
+        if low_us is not None:
+            df = df.where(F.col("event_hour") >= F.lit(low_us // 3_600_000_000))
+        return df.drop("batch_id", "event_hour")
+
+    def _write_kept(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Append a batch's kept rows, partitioned by event hour, rewritable per batch."""
+        hour = F.floor(F.unix_micros(F.col("ts")) / F.lit(3_600_000_000)).cast("bigint")
+        df.withColumn("event_hour", hour).withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("event_hour", "batch_id").parquet(f"{self.out}/kept_{name}")
 
     # ------------------------------------------------------------------ one batch
 
@@ -138,8 +150,8 @@ class DetectionStream:
         kept_t = temp.where(F.col("reason").isNull()).join(
             on_time.where(F.col("feed") == "temperature").drop("feed"), on="seq", how="left_semi") \
             .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts")
-        kept_m.write.mode("overwrite").parquet(f"{self.out}/kept_methane/batch_id={batch_id}")
-        kept_t.write.mode("overwrite").parquet(f"{self.out}/kept_temperature/batch_id={batch_id}")
+        self._write_kept(kept_m, "methane", batch_id)
+        self._write_kept(kept_t, "temperature", batch_id)
 
         seen = timed.groupBy("feed").agg(F.max("ts").alias("max_ts"))
         if feed_max is not None:
@@ -195,8 +207,8 @@ class DetectionStream:
         p = self.params
         upto = batch_id if upto is None else upto
         lo = None if old_w is None else old_w - self.context_us
-        meth = self._kept("methane", upto)
-        temp = self._kept("temperature", upto)
+        meth = self._kept("methane", upto, lo)
+        temp = self._kept("temperature", upto, lo)
         if meth is None or temp is None:
             return carry_batch
 
