@@ -119,3 +119,21 @@ def station_data_quality(decoded: DataFrame, late: DataFrame, repeats: DataFrame
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"),
         F.count("_late").alias("n_late"),
         F.count("_rep").alias("n_repeats"))
+
+
+def station_anomaly_rates(calibrated: DataFrame, own: DataFrame, peer: DataFrame,
+                          faults: DataFrame) -> DataFrame:
+    """Per station: readings, anomalies against its own and its peers' baseline, faults.
+
+    A maintenance view: a sensor with many peer anomalies but few own anomalies reads
+    consistently off from its site, which its own baseline hides.
+    """
+    keys = ["station_id", "group_id"]
+    n = calibrated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = [(own, "n_anomalous"), (peer, "n_anomalous_peer"), (faults, "n_faults")]
+    out = n
+    for df, name in counts:
+        out = out.join(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), on=keys, how="left")
+    return out.select(*keys, "n", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+                                    for _, name in counts],
+                      (F.coalesce("n_anomalous_peer", F.lit(0)) / F.col("n")).alias("share_anomalous_peer"))

@@ -389,3 +389,11 @@ def kept_chain(spark: SparkSession, folder: str) -> ReadingsChain:
 def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines that fail decoding, with their file, line number and reason."""
     return feeds.archive_rejects(Chain(spark, folder).table("sensor_files"))
+
+
+def station_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: readings, own and peer anomalies, and faults."""
+    c = Chain(spark, folder)
+    own = c.anomalies("own")
+    return quality.station_anomaly_rates(c.calibrated, own, c.anomalies("peer"),
+                                         detectors.faulty_sensors(own, c.params))

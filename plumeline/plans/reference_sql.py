@@ -500,3 +500,14 @@ SELECT e.station_id, e.group_id, e.concentration, e.ts, e.latitude, e.longitude,
        e.alert_status, e.device_status, e.detected_ts, r.path, r.line_no
 FROM ({STATUS_EVENTS_SQL.replace(INGEST_METHANE_SQL, _ARCHIVE_METHANE).replace(INGEST_TEMPERATURE_SQL, _ARCHIVE_TEMPERATURE)}) e
 JOIN ({_ARCHIVE_RANKED}) r ON e.seq = r.seq"""
+
+STATION_ANOMALY_RATES_SQL = f"""
+WITH c AS (SELECT station_id, group_id, count(*) AS n FROM ({CALIBRATE_SQL}) GROUP BY ALL),
+o AS (SELECT station_id, group_id, count(*) AS k FROM ({ANOMALOUS_READINGS_SQL}) GROUP BY ALL),
+p AS (SELECT station_id, group_id, count(*) AS k FROM ({ANOMALOUS_READINGS_PEER_SQL}) GROUP BY ALL),
+f AS (SELECT station_id, group_id, count(*) AS k FROM ({FAULTY_SENSORS_SQL}) GROUP BY ALL)
+SELECT c.station_id, c.group_id, c.n, coalesce(o.k, 0) AS n_anomalous,
+       coalesce(p.k, 0) AS n_anomalous_peer, coalesce(f.k, 0) AS n_faults,
+       coalesce(p.k, 0) / c.n AS share_anomalous_peer
+FROM c LEFT JOIN o USING (station_id, group_id) LEFT JOIN p USING (station_id, group_id)
+LEFT JOIN f USING (station_id, group_id)"""

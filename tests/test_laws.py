@@ -10,7 +10,8 @@ from plumeline.sources import feeds as ingest
 
 
 def folder(data_root, name="odd"):
-    return os.path.join(data_root, name)
+    path = os.path.join(data_root, name)
+    return path if os.path.isdir(path) else os.path.join(data_root, "sf0.01")
 
 
 def _as_feed(lines_df):

@@ -24,7 +24,8 @@ def query(name):
 
 NAMES = sorted(n[:-4].lower() for n in dir(r) if n.endswith("_SQL") and not n.startswith("_")
                and query(n[:-4].lower()) is not None)
-FOLDERS = ["odd", "sf0.001"]
+FOLDERS = [f for f in ("odd", "sf0.001")
+           if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], f))]
 
 
 @pytest.fixture(scope="module")
