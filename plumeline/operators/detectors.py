@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.operators.averages import with_baseline, with_peer_baseline
-from plumeline.operators.sequence import ahead_within, previous_within
+from plumeline.operators.sequence import SLICE, ahead_within, near_slices, previous_within
 from plumeline.params import DEFAULT, Params
 
 STATION = ["group_id", "station_id"]
@@ -60,18 +60,22 @@ def leak_alerts(warnings: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def uncorroborated_warnings(warnings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Warnings with no warning from another station of the site less than 20 s away.
 
-    Warnings are first counted per station and instant; the counts of the site and of
-    the station within the two-sided bound are range-window sums over that small
-    table, and a warning is uncorroborated when the two are equal.
+    Warnings are first counted per station and instant. Each count also goes to the
+    neighbouring time slices within the bound, so the two-sided range sums of the site
+    and of the station are windows per (site, slice); a warning is uncorroborated when
+    the two are equal. A busy site spreads over its slices.
     """
     bound = params.alert_within * 1_000_000 - 1
     counts = (warnings.withColumn("_us", _micros("ts"))
-              .groupBy(*STATION, "_us").agg(F.count(F.lit(1)).alias("_n")))
-    site_w = Window.partitionBy("group_id").orderBy("_us").rangeBetween(-bound, bound)
-    own_w = Window.partitionBy(*STATION).orderBy("_us").rangeBetween(-bound, bound)
-    lonely = (counts.withColumn("_site", F.sum("_n").over(site_w))
+              .groupBy(*STATION, "_us", "ts").agg(F.count(F.lit(1)).alias("_n")))
+    spread = counts.select("*", F.posexplode(near_slices(F.col("ts"), params.chunk_seconds,
+                                                         params.alert_within))
+                           .alias("_copy", SLICE))
+    site_w = Window.partitionBy("group_id", SLICE).orderBy("_us").rangeBetween(-bound, bound)
+    own_w = Window.partitionBy(*STATION, SLICE).orderBy("_us").rangeBetween(-bound, bound)
+    lonely = (spread.withColumn("_site", F.sum("_n").over(site_w))
               .withColumn("_own", F.sum("_n").over(own_w))
-              .where(F.col("_site") == F.col("_own"))
+              .where((F.col("_copy") == 0) & (F.col("_site") == F.col("_own")))
               .select(*STATION, "_us"))
     return (warnings.withColumn("_us", _micros("ts"))
             .join(lonely, on=STATION + ["_us"], how="left_semi")

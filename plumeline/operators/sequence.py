@@ -245,3 +245,10 @@ def rank_by_value(df: DataFrame, keys: Sequence[str], value: str, width: float,
     return (numbered.join(offsets.drop("_n"), on=keys + [SLICE], how="inner")
             .select(*[F.col(c) for c in df.columns],
                     (F.col("_off") + F.col("_rn")).cast("bigint").alias(name)))
+
+
+def near_slices(ts: Column, chunk_seconds: int, reach: int) -> Column:
+    """The row's own slice first, then every slice within ``reach`` seconds either way."""
+    fwd = _halo_slices(ts, chunk_seconds, reach, True)
+    back = _halo_slices(ts, chunk_seconds, reach, False)
+    return F.concat(fwd, F.slice(back, 2, F.greatest(F.size(back) - 1, F.lit(0))))

@@ -91,3 +91,21 @@ def test_last_value_before_and_running_max(spark, seed, chunk):
     got = S.running_max_before(df, ["k"], "v", ["ts", "seq"], "ts", chunk, "m")
     want = df.withColumn("m", F.max("v").over(W.rowsBetween(Window.unboundedPreceding, -1)))
     assert collect(got, ["seq", "m"]) == collect(want, ["seq", "m"])
+
+
+@pytest.mark.parametrize("seed,chunk", [(11, 3), (12, 7), (13, 60)])
+def test_uncorroborated_matches_pairwise_check(spark, seed, chunk):
+    from plumeline.operators.detectors import uncorroborated_warnings
+    from plumeline.params import Params
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(300):
+        group = 0 if rnd.random() < 0.5 else rnd.randint(1, 4)  # group 0 is hot
+        rows.append((group * 10 + rnd.randint(0, 2), group,
+                     BASE + dt.timedelta(seconds=rnd.randint(0, 400)), i))
+    df = spark.createDataFrame(rows, "station_id long, group_id long, ts timestamp, seq long")
+    got = {r.seq for r in uncorroborated_warnings(df, Params(chunk_seconds=chunk)).collect()}
+    want = {s for st, g, t, s in rows
+            if not any(g2 == g and st2 != st and abs((t2 - t).total_seconds()) < 20
+                       for st2, g2, t2, _ in rows)}
+    assert got == want
