@@ -27,7 +27,7 @@ def with_event_time(readings: DataFrame, params: Params = DEFAULT,
     continues where the previous one ended.
     """
     with_max = running_max_before(readings, ["feed"], "ts", ["arrival_ts", "seq"], "arrival_ts",
-                                  params.chunk_seconds, "_seen")
+                                  params.arrival_chunk_seconds, "_seen")
     if carried_max is not None:
         with_max = with_max.join(F.broadcast(carried_max.select("feed", "max_ts")), on="feed",
                                  how="left") \

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def slice_of(ts: Column, chunk_seconds: int) -> Column:
-    """Index of the event-time slice holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
+def slice_of(ts: Column, chunk_seconds: float) -> Column:
+    """Index of the time slice of ``chunk_seconds`` holding ``ts``."""
+    return F.floor(F.unix_micros(ts) / F.lit(int(chunk_seconds * 1_000_000))).cast("bigint")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str], chunk_seconds: int,

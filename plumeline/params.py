@@ -37,6 +37,9 @@ class Params:
     # (or one site's) readings over many tasks. A slice is the unit of work for
     # a hot key, so it should hold well under a task's memory at the peak rate.
     chunk_seconds: int = 60
+    # Slice width for work ordered by arrival across a whole feed (watermarks): one
+    # second of a feed's arrivals is the unit of work there.
+    arrival_chunk_seconds: float = 1.0
 
     @property
     def buckets_per_window(self) -> int:
