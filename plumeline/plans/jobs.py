@@ -164,3 +164,32 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
     return events.select("station_id", "group_id", "concentration", "ts", "latitude", "longitude",
                          "warning_status", "alert_status", "device_status", "detected_ts",
                          F.col("seq.path").alias("path"), F.col("seq.line_no").alias("line_no"))
+
+
+# ---------------------------------------------------------------- output feeds
+
+def publish_feeds(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
+    """Publish alert and fault lines to the status feed and mean lines to the average feed.
+
+    With a file format the records land at ``out`` partitioned by topic; the write
+    replaces the previous run's output and Spark's commit protocol discards failed task
+    attempts, so over any number of attempts each record is written once. With
+    ``fmt="kafka"`` the records go to the broker (which gives at-least-once delivery).
+    """
+    from plumeline.functions import records
+    c = Chain(spark, folder)
+    faults = detectors.faulty_sensors(detectors.anomalous_readings(c.calibrated, c.params), c.params)
+    status_lines = c.alerts.select(records.status_line(0, 1, 0).alias("line")).unionByName(
+        faults.select(records.status_line(0, 0, 1).alias("line")))
+    average_lines = averages.rolling_average(c.calibrated, c.params).select(
+        records.average_line().alias("line"))
+    published = status_lines.select(F.lit("status").alias("topic"), "line").unionByName(
+        average_lines.select(F.lit("average").alias("topic"), "line"))
+    if fmt == "kafka":
+        published.select("topic", F.col("line").alias("value")).write.format("kafka") \
+            .options(**(options or {})).save()
+        return published
+    out = (out or _scratch(spark, "published")).rstrip("/")
+    published.write.mode("overwrite").partitionBy("topic").format(fmt).save(out)
+    return spark.read.format(fmt).load(out).select("topic", "line")

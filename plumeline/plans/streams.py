@@ -102,7 +102,7 @@ def stream_processor_job(spark: SparkSession, folder: str) -> DataFrame:
     return detection(spark, folder).table("events").select(*status_ops.EVENT_COLUMNS)
 
 
-def publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def published_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The records the live job published: status lines and average lines by topic."""
     return detection(spark, folder).table("published").select("topic", "line")
 

@@ -86,22 +86,6 @@ def write_json_document(objects: DataFrame, path: str) -> None:
     objects.select("json").write.mode("overwrite").text(path)
 
 
-def publish(df: DataFrame, topic: str, fmt: str = "parquet", path: str | None = None,
-            options: dict | None = None) -> None:
-    """Write ``line`` records to an output feed without a message key.
-
-    ``fmt="kafka"`` writes to the broker named in ``options``
-    (``kafka.bootstrap.servers``); any file format appends a ``topic, line`` table at
-    ``path`` partitioned by topic.
-    """
-    records = df.select(F.lit(topic).alias("topic"), F.col("line"))
-    if fmt == "kafka":
-        records.select("topic", F.col("line").alias("value")).write.format("kafka") \
-            .options(**(options or {})).save()
-        return
-    records.write.mode("append").format(fmt).partitionBy("topic").save(path)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -111,3 +111,18 @@ def test_neighbor_clusters_match_union_find(spark, data_root):
     want = {v: (min(m), len(m)) for m in members.values() for v in m}
     got = {r.station_id: (r.component, r.component_size) for r in q.neighbor_clusters(spark, f).collect()}
     assert got == want
+
+
+def test_published_feeds_are_the_rendered_records(spark, data_root):
+    import tempfile
+    from plumeline.plans import jobs
+    f = folder(data_root)
+    out = tempfile.mkdtemp(prefix="run-pub-")
+    jobs.publish_feeds(spark, f, out)
+    again = jobs.publish_feeds(spark, f, out)  # a rerun writes each record once
+    status = again.where("topic = 'status'").select("line")
+    want = q.alert_records(spark, f).select("line").unionByName(q.fault_records(spark, f).select("line"))
+    assert status.exceptAll(want).count() == 0 and want.exceptAll(status).count() == 0
+    means = again.where("topic = 'average'").select("line")
+    want = q.average_records(spark, f).select("line")
+    assert means.exceptAll(want).count() == 0 and want.exceptAll(means).count() == 0
