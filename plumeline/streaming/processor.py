@@ -137,21 +137,20 @@ class DetectionStream:
                 F.lit("temperature").alias("feed"), "seq", "line", "reason"))
         self._write(rejected, "quarantine", batch_id)
 
-        keys = ["seq", "station_id", "group_id", "ts", "arrival_ts"]
+        # Lateness is decided on the full decoded rows, so the kept rows come out of
+        # the same plan without joining back.
         accepted = meth.where(F.col("reason").isNull()).select(
-            F.lit("methane").alias("feed"), *keys).unionByName(
-            temp.where(F.col("reason").isNull()).select(F.lit("temperature").alias("feed"), *keys))
+            F.lit("methane").alias("feed"), *feeds.METHANE_COLUMNS, "arrival_ts").unionByName(
+            temp.where(F.col("reason").isNull()).select(
+                F.lit("temperature").alias("feed"), *feeds.TEMPERATURE_COLUMNS, "arrival_ts"),
+            allowMissingColumns=True)
         timed = eventtime.with_event_time(accepted, p, carried_max=feed_max).persist()
         self._write(eventtime.late_readings(timed), "late", batch_id)
-        on_time = timed.where(~F.col("late")).select("feed", "seq")
-        kept_m = meth.where(F.col("reason").isNull()).join(
-            on_time.where(F.col("feed") == "methane").drop("feed"), on="seq", how="left_semi") \
-            .select(*feeds.METHANE_COLUMNS, "arrival_ts")
-        kept_t = temp.where(F.col("reason").isNull()).join(
-            on_time.where(F.col("feed") == "temperature").drop("feed"), on="seq", how="left_semi") \
-            .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts")
-        self._write_kept(kept_m, "methane", batch_id)
-        self._write_kept(kept_t, "temperature", batch_id)
+        kept = timed.where(~F.col("late"))
+        self._write_kept(kept.where(F.col("feed") == "methane")
+                         .select(*feeds.METHANE_COLUMNS, "arrival_ts"), "methane", batch_id)
+        self._write_kept(kept.where(F.col("feed") == "temperature")
+                         .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts"), "temperature", batch_id)
 
         seen = timed.groupBy("feed").agg(F.max("ts").alias("max_ts"))
         if feed_max is not None:
