@@ -50,9 +50,10 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder the cluster names in ``spark.checkpoint.dir``.
-    Only when that is unset (local runs and tests) is a fresh folder under the
-    system temp directory taken and registered.
+    On a cluster this is the folder the cluster names in ``spark.checkpoint.dir``;
+    a cluster without one is an error, since a machine-local folder would not be seen
+    by other executors. Only a local session without the setting (local runs and
+    tests) takes a fresh folder under the system temp directory.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -63,6 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="plumeline-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
