@@ -4,8 +4,9 @@
 detection job (typed readings, calibrated readings, warnings, alerts, anomalies,
 faults, status events) as DataFrames built on demand. The decoded readings and the
 calibrated readings are staged once as Parquet in the shared checkpoint folder, since
-every detector reads them (and their per-slice summaries read them again); the
-detectors above them are lazy plans that Spark optimises as a whole.
+every detector reads them (and their per-slice summaries read them again); a staging
+is reused by later queries of the same session while the input files are unchanged.
+The detectors above them are lazy plans that Spark optimises as a whole.
 """
 
 from __future__ import annotations
@@ -18,6 +19,12 @@ from plumeline.operators import calibration, detectors, status
 from plumeline.params import DEFAULT, Params
 from plumeline.session import apply_defaults, stage
 from plumeline.sources import feeds
+from plumeline.sources.sinks import fingerprint
+
+
+# Staged tables of this process, keyed by session, input files (with their sizes and
+# modification times) and step; a changed input gets a fresh staging.
+_STAGED: dict[tuple, DataFrame] = {}
 
 
 class Chain:
@@ -48,19 +55,30 @@ class Chain:
     def temperature(self) -> DataFrame:
         return feeds.temperature_readings(self.temperature_feed)
 
+    def _staged(self, step: str, tables: tuple[str, ...], build) -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, step, self.params,
+               tuple(fingerprint(self.spark, f"{self.folder}/{t}.parquet") for t in tables))
+        if key not in _STAGED:
+            _STAGED[key] = stage(build(), step)
+        return _STAGED[key]
+
     @cached_property
     def staged_methane(self) -> DataFrame:
-        return stage(self.methane, "methane")
+        return self._staged("methane", ("methane_feed",),
+                            lambda: feeds.methane_readings(self.methane_feed, with_arrival=True))
 
     @cached_property
     def staged_temperature(self) -> DataFrame:
-        return stage(self.temperature, "temperature")
+        return self._staged("temperature", ("temperature_feed",),
+                            lambda: feeds.temperature_readings(self.temperature_feed,
+                                                               with_arrival=True))
 
     # detection steps
     @cached_property
     def calibrated(self) -> DataFrame:
-        return stage(calibration.calibrate(self.staged_methane, self.staged_temperature,
-                                           self.params), "calibrated")
+        return self._staged("calibrated", ("methane_feed", "temperature_feed"),
+                            lambda: calibration.calibrate(self.staged_methane,
+                                                          self.staged_temperature, self.params))
 
     @property
     def warnings(self) -> DataFrame:
@@ -112,3 +130,8 @@ class ReadingsChain(Chain):
     @cached_property
     def staged_temperature(self) -> DataFrame:
         return self._temperature
+
+    @cached_property
+    def calibrated(self) -> DataFrame:
+        return stage(calibration.calibrate(self._methane, self._temperature, self.params),
+                     "calibrated")

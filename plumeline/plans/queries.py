@@ -52,8 +52,8 @@ def ingest_average_feed(spark: SparkSession, folder: str) -> DataFrame:
 def latest_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Each methane reading with the station's latest temperature at or before it."""
     c = Chain(spark, folder)
-    m = c.methane.select("seq", "station_id", "group_id", "ts")
-    return calibration.latest_temperature(m, c.temperature, c.params)
+    m = c.staged_methane.select("seq", "station_id", "group_id", "ts")
+    return calibration.latest_temperature(m, c.staged_temperature, c.params)
 
 
 def calibrate(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +211,9 @@ def status_json(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- event time
 
 def _readings_with_feed(c: Chain) -> DataFrame:
-    m = feeds.methane_readings(c.methane_feed, with_arrival=True).select(
+    m = c.staged_methane.select(
         F.lit("methane").alias("feed"), "seq", "station_id", "group_id", "ts", "arrival_ts")
-    t = feeds.temperature_readings(c.temperature_feed, with_arrival=True).select(
+    t = c.staged_temperature.select(
         F.lit("temperature").alias("feed"), "seq", "station_id", "group_id", "ts", "arrival_ts")
     return m.unionByName(t)
 
@@ -236,7 +236,7 @@ def ordered_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's on-time methane readings numbered in event-time order."""
     c = Chain(spark, folder)
     late = eventtime.late_readings(_event_time(c)).where(F.col("feed") == "methane").select("seq")
-    kept = c.methane.join(late, on="seq", how="left_anti")
+    kept = c.staged_methane.join(late, on="seq", how="left_anti")
     return eventtime.ordered_readings(kept, c.params)
 
 
@@ -250,13 +250,13 @@ def ingest_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct methane reading once, at its earliest arrival, with its copy count."""
     c = Chain(spark, folder)
-    return quality.dedupe_readings(feeds.methane_readings(c.methane_feed, with_arrival=True))
+    return quality.dedupe_readings(c.staged_methane)
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Methane readings sent again, with the earliest arrival's seq and the lag."""
     c = Chain(spark, folder)
-    return quality.duplicate_readings(feeds.methane_readings(c.methane_feed, with_arrival=True))
+    return quality.duplicate_readings(c.staged_methane)
 
 
 def station_group_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,26 +264,26 @@ def station_group_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     c = Chain(spark, folder)
     cols = ["station_id", "group_id", "ts"]
     return quality.station_group_conflicts(
-        c.methane.select(*cols).unionByName(c.temperature.select(*cols)))
+        c.staged_methane.select(*cols).unionByName(c.staged_temperature.select(*cols)))
 
 
 def station_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Registry of stations derived from their readings."""
     c = Chain(spark, folder)
-    return quality.station_registry(c.methane, c.temperature)
+    return quality.station_registry(c.staged_methane, c.staged_temperature)
 
 
 def temperature_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each station's readings had a temperature, and its greatest age."""
     c = Chain(spark, folder)
-    cal = calibration.calibrate(c.methane, c.temperature, c.params, keep=("temperature_ts",))
+    cal = calibration.calibrate(c.staged_methane, c.staged_temperature, c.params, keep=("temperature_ts",))
     return quality.temperature_coverage(cal)
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences of over a minute between a station's methane readings."""
     c = Chain(spark, folder)
-    return quality.reporting_gaps(c.methane, c.params)
+    return quality.reporting_gaps(c.staged_methane, c.params)
 
 
 def station_data_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +296,7 @@ def station_data_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("temperature").alias("feed"), "seq", "reason", first.alias("first_station"))
     late = eventtime.late_readings(_event_time(c)).select("feed", "seq")
     repeats = quality.duplicate_readings(
-        feeds.methane_readings(c.methane_feed, with_arrival=True)).select(
+        c.staged_methane).select(
         F.lit("methane").alias("feed"), "seq")
     return quality.station_data_quality(m.unionByName(t), late, repeats)
 
@@ -343,7 +343,7 @@ def station_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct reporting stations per minute."""
-    return approx.approx_reporting_stations(Chain(spark, folder).methane)
+    return approx.approx_reporting_stations(Chain(spark, folder).staged_methane)
 
 
 def approx_site_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,13 +353,13 @@ def approx_site_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_station_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The stations sending the largest shares of methane readings."""
-    return approx.approx_station_activity(Chain(spark, folder).methane)
+    return approx.approx_station_activity(Chain(spark, folder).staged_methane)
 
 
 def neighbor_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stations grouped into connected clusters through their neighbour lists."""
     checkpoint_dir(spark)
-    vertices, edges = graph.neighbour_edges(Chain(spark, folder).methane)
+    vertices, edges = graph.neighbour_edges(Chain(spark, folder).staged_methane)
     return graph.connected_components(vertices, edges)
 
 
@@ -370,8 +370,8 @@ def processing_time_average(spark: SparkSession, folder: str) -> DataFrame:
     counts in the windows of the moment it arrived.
     """
     c = Chain(spark, folder)
-    methane = feeds.methane_readings(c.methane_feed, with_arrival=True)
-    cal = calibration.calibrate(methane, c.temperature, c.params, keep=("arrival_ts",))
+    methane = c.staged_methane
+    cal = calibration.calibrate(methane, c.staged_temperature, c.params, keep=("arrival_ts",))
     return averages.rolling_average(cal, c.params, ts="arrival_ts").select(*averages.AVERAGE_COLUMNS)
 
 
@@ -379,8 +379,8 @@ def kept_chain(spark: SparkSession, folder: str) -> ReadingsChain:
     """The detection chain over the readings a streaming job keeps (late rows dropped)."""
     c = Chain(spark, folder)
     late = eventtime.late_readings(_event_time(c)).select("feed", "seq")
-    meth = c.methane.join(late.where(F.col("feed") == "methane").select("seq"), "seq", "left_anti")
-    temp = c.temperature.join(late.where(F.col("feed") == "temperature").select("seq"), "seq",
+    meth = c.staged_methane.join(late.where(F.col("feed") == "methane").select("seq"), "seq", "left_anti")
+    temp = c.staged_temperature.join(late.where(F.col("feed") == "temperature").select("seq"), "seq",
                               "left_anti")
     return ReadingsChain(spark, meth.select(*feeds.METHANE_COLUMNS),
                          temp.select(*feeds.TEMPERATURE_COLUMNS), c.params)

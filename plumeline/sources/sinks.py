@@ -103,3 +103,16 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[9:]))
     return sorted(out)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Sizes and modification times of the files under ``path``; changes when they do."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        status = it.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
