@@ -152,3 +152,15 @@ def test_batch_jobs_are_rerun_safe(spark, small):
     a = jobs.status_loader_job(spark, small, f"{out}/status").drop("update_timestamp")
     b = jobs.status_loader_job(spark, small, f"{out}/status").drop("update_timestamp")
     same(a, b)
+
+
+def test_source_can_start_at_the_latest_position(spark, small):
+    # every record of the table arrived before the stream starts, so none counts
+    src = FeedStream(spark, f"{small}/temperature_feed.parquet", "temperature",
+                     tempfile.mkdtemp(prefix="run-src-"), starting="latest")
+    src.run(600)
+    assert src.readings().count() == 0
+    again = FeedStream(spark, f"{small}/temperature_feed.parquet", "temperature",
+                       tempfile.mkdtemp(prefix="run-src-"), starting="earliest")
+    again.run(600)
+    assert again.readings().count() == queries.ingest_temperature(spark, small).count()
