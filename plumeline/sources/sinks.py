@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -116,3 +116,62 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
         status = it.next()
         out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(out))
+
+
+class UpsertTable:
+    """A keyed table upserted by micro-batches on plain Parquet.
+
+    Each batch writes only its changed rows to ``deltas/batch_id=N`` (rewritten if the
+    batch runs again). The current table is the initial table plus all deltas, reduced
+    to the winning row per key: the one with the greatest ``order`` struct, so replaying
+    deltas in any order gives the same table. Every ``compact_every`` batches the current
+    table is written as a new base (``base/version=N``), and later reads start there, so
+    a read costs the base plus a bounded number of small deltas rather than one full
+    rewrite of the table per batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Column,
+                 columns: Sequence[str], initial: DataFrame | None = None,
+                 compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key, self.order, self.columns = key, order, list(columns)
+        self.initial = initial
+        self.compact_every = compact_every
+        self.bases = SnapshotTable(spark, f"{self.path}/base")
+
+    def _rows(self, upto: int | None, base_below: int | None = None) -> DataFrame | None:
+        versions = [v for v in self.bases.versions() if (upto is None or v <= upto)
+                    and (base_below is None or v < base_below)]
+        base = (self.spark.read.parquet(f"{self.bases.path}/version={versions[-1]}")
+                if versions else self.initial)
+        since = versions[-1] if versions else -1
+        deltas = [b for b in list_batches(self.spark, f"{self.path}/deltas")
+                  if b > since and (upto is None or b <= upto)]
+        parts = [] if base is None else [base.select(*self.columns)]
+        if deltas:
+            d = self.spark.read.parquet(f"{self.path}/deltas").where(
+                F.col("batch_id").isin(deltas)).select(*self.columns)
+            parts.append(d)
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows
+
+    def current(self, upto: int | None = None, base_below: int | None = None) -> DataFrame | None:
+        rows = self._rows(upto, base_below)
+        if rows is None:
+            return None
+        others = [c for c in self.columns if c != self.key]
+        best = rows.groupBy(self.key).agg(
+            F.max(F.struct(self.order.alias("_order"), *[F.col(c) for c in others])).alias("_b"))
+        return best.select(self.key, *[F.col("_b")[c].alias(c) for c in others])
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        changes.select(*self.columns).write.mode("overwrite") \
+            .parquet(f"{self.path}/deltas/batch_id={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.current(upto=batch_id, base_below=batch_id).write.mode("overwrite") \
+                .parquet(f"{self.bases.path}/version={batch_id}")

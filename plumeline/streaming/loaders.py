@@ -3,8 +3,8 @@
 * The status loader upserts each micro-batch into the status table: per station the
   record with the greatest ``(arrival_ts, seq)`` wins, within and across batches, and
   replaces every column; stations without records keep their prior row. Each batch
-  writes a new snapshot version numbered after the batch, so a retried batch rewrites
-  the same version.
+  writes only its stations' winning records as a delta (rewritten if the batch runs
+  again); deltas are folded into a new base every few batches.
 * The average loader appends each batch's records to the history, partitioned by the
   date they were received; a retried batch overwrites its own partitions.
 """
@@ -18,7 +18,7 @@ from plumeline.functions.parsing import utc_date
 from plumeline.operators import status as status_ops
 from plumeline.session import apply_defaults
 from plumeline.sources import feeds
-from plumeline.sources.sinks import SnapshotTable, path_exists
+from plumeline.sources.sinks import UpsertTable, path_exists
 from plumeline.streaming.feeds import read_feed_stream
 
 
@@ -51,15 +51,24 @@ class StatusLoaderStream:
         self.spark, self.path, self.prior = spark, path, prior
         self.out = out_dir.rstrip("/")
         self.fmt, self.options, self.max_files = fmt, options, max_files_per_trigger
-        self.snapshots = SnapshotTable(spark, f"{self.out}/status")
+        initial = prior.select(*status_ops.STATUS_COLUMNS,
+                               F.lit(None).cast("timestamp").alias("_arrival_ts"),
+                               F.lit(None).cast("bigint").alias("_seq"))
+        order = F.struct(F.col("_arrival_ts").isNotNull(), F.col("_arrival_ts"), F.col("_seq"))
+        self.status = UpsertTable(spark, f"{self.out}/status", "station_id", order,
+                                  [*status_ops.STATUS_COLUMNS, "_arrival_ts", "_seq"], initial)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         apply_defaults(batch.sparkSession)
-        earlier = [v for v in self.snapshots.versions() if v <= batch_id]
-        prior = (self.spark.read.parquet(f"{self.snapshots.path}/version={earlier[-1]}")
-                 if earlier else self.prior)
-        merged = upsert_status(prior, feeds.status_feed_records(batch))
-        merged.write.mode("overwrite").parquet(f"{self.snapshots.path}/version={batch_id + 1}")
+        records = feeds.status_feed_records(batch)
+        latest = records.groupBy("station_id").agg(F.max(F.struct(
+            "arrival_ts", "seq", "group_id", "latitude", "longitude", "concentration",
+            "warning_status", "alert_status", "device_status")).alias("_r"))
+        changes = latest.select(
+            "station_id", *[F.col("_r")[c].alias(c) for c in status_ops.STATUS_COLUMNS[1:-1]],
+            F.current_timestamp().alias("update_timestamp"),
+            F.col("_r.arrival_ts").alias("_arrival_ts"), F.col("_r.seq").alias("_seq"))
+        self.status.upsert(changes, batch_id)
 
     def run(self, timeout: int | None = None) -> None:
         stream = read_feed_stream(self.spark, self.path, self.fmt, self.options, self.max_files)
@@ -70,10 +79,7 @@ class StatusLoaderStream:
             raise query.exception()
 
     def table(self) -> DataFrame:
-        current = self.snapshots.current()
-        if current is None:
-            return self.prior.select(*status_ops.STATUS_COLUMNS)
-        return current.select(*status_ops.STATUS_COLUMNS)
+        return self.status.current().select(*status_ops.STATUS_COLUMNS)
 
 
 HISTORY_COLUMNS = ["seq", "station_id", "group_id", "latitude", "longitude", "concentration",

@@ -24,7 +24,8 @@ handled by ``foreachBatch`` with the same DataFrame operators as the batch jobs:
 
 Every write of batch ``N`` goes to its own ``batch_id=N`` folder and is overwritten
 if the batch runs again, and the state read by batch ``N`` is the one batch ``N - 1``
-committed. A restart from the checkpoint therefore repeats and loses nothing.
+committed. The status table takes each batch's changed stations as a delta and is
+compacted every few batches, so a batch never rewrites the whole table. A restart from the checkpoint therefore repeats and loses nothing.
 ``finish`` ends a finite replay by moving event time past every bound.
 """
 
@@ -39,7 +40,7 @@ from plumeline.operators import status as status_ops
 from plumeline.params import DEFAULT, Params
 from plumeline.session import apply_defaults
 from plumeline.sources import feeds
-from plumeline.sources.sinks import SnapshotTable, list_batches, path_exists
+from plumeline.sources.sinks import UpsertTable, list_batches, path_exists
 from plumeline.streaming.feeds import read_feed_stream
 
 class DetectionStream:
@@ -268,30 +269,23 @@ class DetectionStream:
     def _read(self, rel: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{rel}")
 
+    def _status_table(self) -> UpsertTable:
+        initial = None
+        if self.prior_status is not None:
+            initial = self.prior_status.select(
+                *status_ops.STATUS_COLUMNS, F.lit(None).cast("timestamp").alias("detected_ts"),
+                F.lit(None).cast("bigint").alias("seq"))
+        # Rows that came from an event compete by (detected_ts, device_status, seq); rows
+        # of the initial table never had one and lose to any event.
+        order = F.struct(F.col("detected_ts").isNotNull(), F.col("detected_ts"),
+                         F.col("device_status"), F.col("seq"))
+        return UpsertTable(self.spark, f"{self.out}/status", "station_id", order,
+                           [*status_ops.STATUS_COLUMNS, "detected_ts", "seq"], initial)
+
     def _merge_status(self, batch_id: int) -> None:
-        table = SnapshotTable(self.spark, f"{self.out}/status")
-        earlier = [v for v in table.versions() if v < batch_id + 1]
-        prior = (self.spark.read.parquet(f"{self.out}/status/version={earlier[-1]}")
-                 if earlier else self.prior_status)
         events = self._read(f"events/batch_id={batch_id}")
         update = status_ops.station_status(events)
-        if prior is None:
-            merged = update.select(*status_ops.STATUS_COLUMNS, "detected_ts", "seq")
-        else:
-            # Rows that came from an event compete by (detected_ts, device_status, seq);
-            # rows of the initial table never had one and lose to any event.
-            prior = prior.select(*status_ops.STATUS_COLUMNS,
-                                 *[F.col(c) if c in prior.columns else F.lit(None).cast(t).alias(c)
-                                   for c, t in (("detected_ts", "timestamp"), ("seq", "bigint"))])
-            both = prior.unionByName(update.select(*status_ops.STATUS_COLUMNS, "detected_ts", "seq"))
-            best = both.groupBy("station_id").agg(F.max(F.struct(
-                F.col("detected_ts").isNotNull().alias("_ev"), "detected_ts", "device_status", "seq",
-                "group_id", "latitude", "longitude", "concentration", "warning_status",
-                "alert_status", "update_timestamp")).alias("_b"))
-            merged = best.select("station_id", "_b.group_id", "_b.latitude", "_b.longitude",
-                                 "_b.concentration", "_b.warning_status", "_b.alert_status",
-                                 "_b.device_status", "_b.update_timestamp", "_b.detected_ts", "_b.seq")
-        merged.write.mode("overwrite").parquet(f"{self.out}/status/version={batch_id + 1}")
+        self._status_table().upsert(update, batch_id)
 
     # ------------------------------------------------------------------ results
 
@@ -301,5 +295,4 @@ class DetectionStream:
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
     def status(self) -> DataFrame:
-        current = SnapshotTable(self.spark, f"{self.out}/status").current()
-        return current.select(*status_ops.STATUS_COLUMNS)
+        return self._status_table().current().select(*status_ops.STATUS_COLUMNS)

@@ -164,3 +164,18 @@ def test_source_can_start_at_the_latest_position(spark, small):
                        tempfile.mkdtemp(prefix="run-src-"), starting="earliest")
     again.run(600)
     assert again.readings().count() == queries.ingest_temperature(spark, small).count()
+
+
+def test_upsert_table_with_compaction(spark):
+    from plumeline.sources.sinks import UpsertTable
+    cols = ["k", "v", "o"]
+    initial = spark.createDataFrame([(1, "a", None), (2, "b", None)], "k long, v string, o long")
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="run-ups-"), "k",
+                        F.struct(F.col("o").isNotNull(), F.col("o")), cols, initial,
+                        compact_every=2)
+    batches = [[(1, "x", 5)], [(3, "y", 1), (1, "z", 2)], [(2, "w", 7)], [(3, "u", 4)], [(1, "q", 9)]]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k long, v string, o long"), i)
+    table.upsert(spark.createDataFrame(batches[3], "k long, v string, o long"), 3)  # a rerun
+    got = sorted((r.k, r.v) for r in table.current().collect())
+    assert got == [(1, "q"), (2, "w"), (3, "u")]
