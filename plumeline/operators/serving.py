@@ -33,8 +33,9 @@ def marker() -> Column:
 
 def status_markers(status: DataFrame) -> DataFrame:
     """Stations with a leak or fault marker; the rest are omitted."""
-    return status.select("station_id", "group_id", "latitude", "longitude", "concentration",
-                         marker().alias("marker")).where(F.col("marker").isNotNull())
+    flagged = (F.col("device_status") == 1) | (F.col("alert_status") == 1)
+    return status.where(flagged).select("station_id", "group_id", "latitude", "longitude",
+                                        "concentration", marker().alias("marker"))
 
 
 def status_json(status: DataFrame) -> DataFrame:
