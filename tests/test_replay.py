@@ -33,7 +33,7 @@ def archive_from_feeds(spark, folder, out):
     files.coalesce(1).write.parquet(f"{out}/sensor_files.parquet")
 
 
-def test_replay_matches_reference_on_busy_archive(spark, data_root):
+def test_replay_matches_sql_statement_on_busy_archive(spark, data_root):
     out = tempfile.mkdtemp(prefix="run-archive-")
     archive_from_feeds(spark, os.path.join(data_root, "sf0.001"), out)
     events = jobs.history_replay_job(spark, out, f"{out}/replay")
