@@ -17,7 +17,7 @@ from plumeline.functions.parsing import utc_date
 from plumeline.operators import averages, calibration, detectors, serving
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
-from plumeline.session import checkpoint_dir, materialize
+from plumeline.session import checkpoint_dir, materialize, stage
 from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable, append_new, table_exists, write_json_document
 from plumeline.streaming.loaders import HISTORY_COLUMNS, upsert_status
@@ -143,10 +143,13 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = (out or _scratch(spark, "history-replay")).rstrip("/")
     c = Chain(spark, folder)
-    files = c.table("sensor_files")
-    archive = materialize(feeds.load_history(files))
+    # Decode the files once; the readings and the quarantine both come from it.
+    decoded = stage(feeds.decode_archive(c.table("sensor_files")), "archive")
+    archive = decoded.where(F.col("reason").isNull()).select(*feeds.ARCHIVE_COLUMNS)
     archive.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/readings")
-    feeds.archive_rejects(files).write.mode("overwrite").parquet(f"{out}/quarantine")
+    decoded.where(F.col("reason").isNotNull()) \
+        .select("kind", "path", "line_no", "line", "reason") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
     seq = F.struct("path", "line_no").alias("seq")
     methane = archive.where(F.col("kind") == "methane").select(
         "station_id", "group_id", "ts", F.col("value").alias("concentration"), "latitude",
