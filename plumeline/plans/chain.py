@@ -14,7 +14,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plumeline.functions import parsing as P
 from plumeline.operators import calibration, detectors, status
 from plumeline.params import DEFAULT, Params
 from plumeline.session import apply_defaults, stage
@@ -62,16 +64,35 @@ class Chain:
             _STAGED[key] = stage(build(), step)
         return _STAGED[key]
 
+    def _decoded(self, kind: str) -> DataFrame:
+        """Every record of a feed decoded once: fields, reason, and the raw line of
+        rejected records only (accepted ones are fully described by their fields)."""
+        def build():
+            decode = feeds.decode_methane_feed if kind == "methane" else feeds.decode_temperature_feed
+            cols = feeds.METHANE_COLUMNS if kind == "methane" else feeds.TEMPERATURE_COLUMNS
+            first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
+            return decode(self.table(f"{kind}_feed")).select(
+                *cols, "arrival_ts", "reason", first.alias("first_station"),
+                F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+        return self._staged(f"decoded_{kind}", (f"{kind}_feed",), build)
+
+    @cached_property
+    def decoded_methane(self) -> DataFrame:
+        return self._decoded("methane")
+
+    @cached_property
+    def decoded_temperature(self) -> DataFrame:
+        return self._decoded("temperature")
+
     @cached_property
     def staged_methane(self) -> DataFrame:
-        return self._staged("methane", ("methane_feed",),
-                            lambda: feeds.methane_readings(self.methane_feed, with_arrival=True))
+        return self.decoded_methane.where(F.col("reason").isNull()) \
+            .select(*feeds.METHANE_COLUMNS, "arrival_ts")
 
     @cached_property
     def staged_temperature(self) -> DataFrame:
-        return self._staged("temperature", ("temperature_feed",),
-                            lambda: feeds.temperature_readings(self.temperature_feed,
-                                                               with_arrival=True))
+        return self.decoded_temperature.where(F.col("reason").isNull()) \
+            .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts")
 
     # detection steps
     @cached_property

@@ -31,7 +31,10 @@ def ingest_temperature(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records that fail decoding, with the first failing check."""
     c = Chain(spark, folder)
-    return feeds.rejected_records(c.methane_feed, c.temperature_feed)
+    def bad(decoded: DataFrame, name: str) -> DataFrame:
+        return decoded.where(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("feed"), "seq", "line", "reason")
+    return bad(c.decoded_methane, "methane").unionByName(bad(c.decoded_temperature, "temperature"))
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,11 +292,9 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def station_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and station: records, rejected, late and repeated."""
     c = Chain(spark, folder)
-    first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
-    m = feeds.decode_methane_feed(c.methane_feed).select(
-        F.lit("methane").alias("feed"), "seq", "reason", first.alias("first_station"))
-    t = feeds.decode_temperature_feed(c.temperature_feed).select(
-        F.lit("temperature").alias("feed"), "seq", "reason", first.alias("first_station"))
+    m = c.decoded_methane.select(F.lit("methane").alias("feed"), "seq", "reason", "first_station")
+    t = c.decoded_temperature.select(F.lit("temperature").alias("feed"), "seq", "reason",
+                                     "first_station")
     late = eventtime.late_readings(_event_time(c)).select("feed", "seq")
     repeats = quality.duplicate_readings(
         c.staged_methane).select(
