@@ -108,6 +108,7 @@ def test_status_takes_latest_detection(spark):
 
 def test_rejected_lines_get_first_failing_reason(spark):
     good = methane_line(1, 0, 1800)
+    # deliberately damaged lines, made up for this test
     lines = [
         "1\t0\t1704067200\t1800\n",                      # 4 fields
         None,                                             # tombstone
@@ -138,6 +139,7 @@ def test_repeated_high_reading_warns(spark):
 
 
 def test_status_feed_needs_nine_valid_fields(spark):
+    # made-up status lines, some damaged on purpose
     lines = [
         "1,0,6000.5,1704067204000,34.0,-119.0,0,1,0",
         "1,0,6000.5,34.0,-119.0,0,1,0",                  # legacy 8 fields
@@ -150,6 +152,7 @@ def test_status_feed_needs_nine_valid_fields(spark):
 
 
 def test_average_feed_needs_five_valid_fields(spark):
+    # made-up average lines, some damaged on purpose
     lines = ["1,0,2300.5,34.0,-119.0", "1,0,NaN,34.0,-119.0", "1,0,2300.5,34.0,-119.0,0,0,0", None]
     rows = ingest.average_feed_records(feed(spark, lines)).collect()
     assert [(r.station_id, r.concentration) for r in rows] == [(1, 2300.5)]
