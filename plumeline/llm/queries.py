@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm import byte_bpe, language_id, packing
+from plumeline.llm import byte_bpe, language_id, packing, quality_rules
 from plumeline.llm import token_counts as counts
+from plumeline.session import stage
 
 FOLDS = 5
 
@@ -71,3 +72,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     decoded = byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return decoded.mapInArrow(_digest_ids, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether certified quality rules keep it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    measured = stage(quality_rules.measure(documents).drop("text"), "text-statistics")
+    cutoffs = quality_rules.certify_cutoffs(measured, _table(spark, folder, "labels"))
+    return quality_rules.judge(measured, cutoffs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
