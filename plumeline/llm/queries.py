@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm import byte_bpe, language_id, packing, quality_rules
+from plumeline.llm import byte_bpe, language_id, packing, quality_model, quality_rules
 from plumeline.llm import token_counts as counts
 from plumeline.session import stage
 
@@ -81,3 +81,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     cutoffs = quality_rules.certify_cutoffs(measured, _table(spark, folder, "labels"))
     return quality_rules.judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def site_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior quality of every document: its text, its source and the source's language section."""
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("section"))
+    return quality_model.classify_quality(documents, _table(spark, folder, "labels"))
