@@ -3,8 +3,8 @@
 Connected components are found with the alternating large-star / small-star
 algorithm of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii ("Connected
 Components in MapReduce and Beyond", SoCC 2014), which needs O(log^2 n) rounds.
-Each round is a grouped minimum and a join, all distributed; only the round's
-"changed?" count reaches the driver. Edges are kept as ``(hi, lo)`` pairs with
+Each round is a grouped minimum and a join, all distributed; only a row count and hash
+sums of the round's edges reach the driver, to tell whether they changed. Edges are kept as ``(hi, lo)`` pairs with
 ``hi > lo``. When the rounds stop changing the graph, every vertex points at the least
 vertex of its component. Each round's edges are checkpointed to cut the lineage.
 """
@@ -59,19 +59,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(self_link).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash sums of distinct edges; equal for equal edge sets."""
+    low = F.xxhash64("hi", "lo").cast("decimal(38,0)")
+    high = F.xxhash64("lo", "hi").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(low), F.sum(high)).first())
+
+
+def least_members(edges: DataFrame) -> DataFrame:
+    """``(v, root)``: for every vertex but the least of its component, that least vertex.
+
+    ``edges`` has ``hi`` > ``lo``. Rounds go on until one changes nothing.
+    """
+    current = edges.distinct().checkpoint(eager=True)
+    seen = _fingerprint(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        found = _fingerprint(current)
+        if found == seen:
+            return current.select(F.col("hi").alias("v"), F.col("lo").alias("root"))
+        seen = found
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(station_id, component, component_size)`` for every vertex."""
-    current = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    parent = current.groupBy("hi").agg(F.min("lo").alias("root"))
-    labelled = vertices.join(parent, vertices["v"] == parent["hi"], "left").select(
+    labelled = vertices.join(least_members(edges), "v", "left").select(
         F.col("v").alias("station_id"), F.coalesce("root", "v").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, on="component").select("station_id", "component", "component_size")
