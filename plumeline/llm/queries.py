@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm import byte_bpe, language_id, packing, quality_model, quality_rules, top_k
+from plumeline.llm import byte_bpe, language_id, near_duplicates, packing, quality_model, quality_rules, top_k
 from plumeline.llm import token_counts as counts
 from plumeline.session import stage
 
@@ -93,3 +93,8 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best inner products for every vector whose id is divisible by 20."""
     return top_k.top_k(_table(spark, folder, "embeddings"), F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)), k=20)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document and its number of near copies."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
