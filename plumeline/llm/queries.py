@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.llm import byte_bpe, language_id, near_duplicates, packing, quality_model, quality_rules, top_k
+from plumeline.llm import personal_data as pii
 from plumeline.llm import token_counts as counts
 from plumeline.session import stage
 
@@ -98,3 +99,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document and its number of near copies."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern spans, and all spans."""
+    documents = _table(spark, folder, "documents")
+    found = pii.find_personal_data(documents, pii.learn_tagger(documents))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", lambda s: s["by"] == "pattern")
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
