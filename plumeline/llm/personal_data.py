@@ -161,6 +161,7 @@ class SpanTagger:
         grads["out"] = np.tensordot(both, wrong, ([0, 1], [0, 1]))
         grads["bias"] = wrong.sum(axis=(0, 1))
         fore, back = np.split(wrong @ w["out"].T, 2, axis=2)
+        characters = np.eye(len(_CLASSES) + 1, dtype=np.float32)
         for way, error, rows in (("fore", fore, codes), ("back", back[::-1], codes[::-1])):
             dh = dc = np.zeros_like(error[0])
             for t in range(len(rows) - 1, -1, -1):
@@ -169,7 +170,7 @@ class SpanTagger:
                 dc = dc + dh * o * (1 - squashed ** 2)
                 gates = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * squashed * o * (1 - o),
                                         dc * i * (1 - g ** 2)], axis=1)
-                np.add.at(grads[f"x_{way}"], rows[t], gates)
+                grads[f"x_{way}"] += characters[rows[t]].T @ gates
                 grads[f"h_{way}"] += h.T @ gates
                 dh, dc = gates @ w[f"h_{way}"].T, dc * f
         return {name: value / codes.shape[1] for name, value in grads.items()}
