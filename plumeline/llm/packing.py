@@ -19,7 +19,9 @@ The ranks come from counts per task, so no length is ever gathered in one place.
 
 from __future__ import annotations
 
+import json
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -30,6 +32,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,35 +44,92 @@ from plumeline.session import stage
 _WORDS = re.compile(f"[^{WHITE_SPACE}]+")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for U+0100 onwards.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
+
+
 class WordEncoder:
-    """Token ids of texts, by a tokenizer that drops white space and joins nothing over it."""
+    """Token ids of texts, by a tokenizer that drops white space and joins nothing over it.
+
+    Most of a tokenizer's time goes into normalizing and cutting each word, so for the usual
+    steps (NFC, lower case, a split pattern, byte letters) that is done here, and the
+    tokenizer's model merges each distinct part once. Other words take the whole tokenizer.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        config = json.loads(tokenizer)
+        steps = [[step["type"] for step in (config[key] or {}).get(inner, ())]
+                 for key, inner in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.split = None
+        if steps == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
+            self.split = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Added tokens are matched before all else; a sigma's lower case depends on its place.
+        apart = [re.escape(token["content"]) for token in config["added_tokens"]]
+        self.special = re.compile("|".join([*apart, "\u03a3"])).search
+        self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
+        self.parts = Memo(self._merge_parts)
         self.memo = Memo(self._encode_words)
 
-    def _encode_words(self, words: list[str]):
-        for found in self.tokenizer.encode_batch(words, add_special_tokens=False):
-            yield np.array(found.ids, np.int32).tobytes()
+    def _merge_parts(self, parts: list[str]):
+        merge = self.tokenizer.model.tokenize
+        for part in parts:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            yield np.array([token.id for token in merge(written)], np.int32).tobytes()
 
-    def encode(self, texts: list[str], end: bytes) -> list[np.ndarray]:
-        split = [_WORDS.findall(text) for text in texts]
-        known = self.memo.learn(chain.from_iterable(split))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, np.int32)
-                for words in split]
+    def _encode_words(self, words: list[str]):
+        plain = {}
+        if self.split:
+            plain = {word: self.split(unicodedata.normalize("NFC", word).lower())
+                     for word in words if word.isprintable() and not self.special(word)}
+        known = self.parts.learn(chain.from_iterable(plain.values()))
+        for word in words:
+            if word in plain:
+                yield b"".join(map(known.__getitem__, plain[word]))
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                yield np.array(ids, np.int32).tobytes()
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of every text, followed by ``end_id``.
+
+        Arrow numbers the distinct words of the texts, and only those reach Python.
+        """
+        if pc.any(pc.match_substring_regex(texts, "[\\x1c-\\x1f]")).as_py():  # to Arrow these are white space
+            split = pa.array(map(_WORDS.findall, texts.to_pylist()), pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        known = self.memo.learn(distinct)
+        encoded = [known[word] for word in distinct]
+        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
+        by_word = pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+            pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        ids = by_word.take(words.indices).flatten().to_numpy()
+        through = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        ends = through[starts]
+        return pa.ListArray.from_arrays(pa.array((ends + np.arange(len(ends))).astype(np.int32)),
+                                        pa.array(np.insert(ids, ends[1:], end_id)))
 
 
 _encoder = lru_cache(maxsize=2)(WordEncoder)
 
 
 def _encode_batches(batches, tokenizer: str, end_id: int):
-    encoder, end = _encoder(tokenizer), np.array([end_id], np.int32).tobytes()
-    for batch in text_slices(batches):
-        rows = encoder.encode(pc.fill_null(batch.column("text"), "").to_pylist(), end)
-        offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
+    encoder = _encoder(tokenizer)
+    for batch in text_slices(batches, most_bytes=8 << 20):
+        ids = encoder.encode(pc.fill_null(batch.column("text"), ""), end_id)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
 

@@ -49,5 +49,5 @@ class Memo:
             self.known, self.used = {}, 0
         new = list(words.difference(self.known))
         self.known.update(zip(new, self.compute(new)))
-        self.used += sum(map(len, new)) + 100 * len(new)
+        self.used += sum(map(len, new)) + 160 * len(new)
         return self.known
