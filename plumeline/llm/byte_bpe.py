@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -91,18 +92,20 @@ class ByteBpe:
         by_id = {rank: token for token, rank in self.ranks.items()}
         self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
         self.split = regex.compile(pattern).findall
-        self.memo = Memo(self._encode_stretches)
+        self.pieces = Memo(lambda pieces: map(self._encode_piece, pieces), room=48_000_000)
+        self.memo = Memo(self._encode_stretches, room=96_000_000)
 
     def _encode_stretches(self, stretches: list[str]):
-        for stretch in stretches:
-            ids: list[int] = []
-            for piece in self.split(stretch):
-                ids += self.encode_piece(piece.encode("utf-8", "surrogatepass"))
-            yield np.array(ids, np.int32).tobytes()
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        slot = self.slots.find(piece)
-        return [self.slot_ids[slot]] if slot >= 0 else self._merge(piece)
+        split = [self.split(stretch) for stretch in stretches]
+        known = self.pieces.learn(chain.from_iterable(split))
+        for pieces in split:
+            yield known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids, as 32-bit numbers, of one pre-token: found whole, or merged."""
+        text = piece.encode("utf-8", "surrogatepass")
+        slot = self.slots.find(text)
+        return array("i", [self.slot_ids[slot]] if slot >= 0 else self._merge(text)).tobytes()
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge the lowest-ranked pair, leftmost first, until none is left."""
