@@ -77,7 +77,10 @@ class WordEncoder:
         self.special = re.compile("|".join([*apart, "\u03a3"])).search
         self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
         self.parts = Memo(self._merge_parts)
-        self.memo = Memo(self._encode_words)
+
+    def _parts(self, word: str) -> list[str]:
+        word = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
+        return [word] if word.isalpha() else self.split(word)
 
     def _merge_parts(self, parts: list[str]):
         merge = self.tokenizer.model.tokenize
@@ -88,8 +91,7 @@ class WordEncoder:
     def _encode_words(self, words: list[str]):
         plain = {}
         if self.split:
-            plain = {word: self.split(unicodedata.normalize("NFC", word).lower())
-                     for word in words if word.isprintable() and not self.special(word)}
+            plain = {word: self._parts(word) for word in words if word.isprintable() and not self.special(word)}
         known = self.parts.learn(chain.from_iterable(plain.values()))
         for word in words:
             if word in plain:
@@ -109,8 +111,7 @@ class WordEncoder:
             split = pc.utf8_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        known = self.memo.learn(distinct)
-        encoded = [known[word] for word in distinct]
+        encoded = list(self._encode_words(distinct))
         sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
         by_word = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
