@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import WHITE_SPACE, Memo, text_slices
+from plumeline.llm.texts import WHITE_SPACE, Memo, built, text_slices
 
 #: How GPT-2 style vocabularies cut texts into pre-tokens.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -71,7 +71,7 @@ class PerfectHash:
                 self.shifts[bucket], self.keys[slot] = -slot - 1, members[0][1]
 
     def _slot(self, code: int, shift: int) -> int:
-        return ((code >> 20) + shift * ((code & 0xFFFFF) | 1)) % self.size
+        return hash((code, shift)) % self.size
 
     def find(self, key: bytes) -> int:
         """The slot of ``key``, or -1 if it is not among the keys."""
@@ -147,9 +147,6 @@ class ByteBpe:
         return found.buffers()[2].to_pybytes() if len(ids) else b""
 
 
-_codec = lru_cache(maxsize=2)(ByteBpe)
-
-
 def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column from one numpy array per row."""
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
@@ -158,7 +155,7 @@ def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def _encode_batches(batches, ranks: bytes, pattern: str):
-    codec = _codec(ranks, pattern)
+    codec = built(ByteBpe, ranks, pattern)
     for batch in text_slices(batches):
         ids = codec.encode(pc.fill_null(batch.column("text"), "").to_pylist())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(ids, pa.int32())],
@@ -166,7 +163,7 @@ def _encode_batches(batches, ranks: bytes, pattern: str):
 
 
 def _decode_batches(batches, ranks: bytes, pattern: str):
-    codec = _codec(ranks, pattern)
+    codec = built(ByteBpe, ranks, pattern)
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)

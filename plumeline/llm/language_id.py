@@ -13,7 +13,7 @@ by one character at once. Every text is parsed whole; stretches are only the uni
 from __future__ import annotations
 
 import json
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import text_slices
+from plumeline.llm.texts import built, text_slices
 
 UNDETERMINED = "und"
 _PAD, _BLANK, _OTHER = 0, 1, 2  # codes below those of the alphabet's letters
@@ -114,9 +114,6 @@ class CrossParser:
         return names, np.where(lettered, score, 0.0).tolist()
 
 
-_parser = lru_cache(maxsize=2)(CrossParser)
-
-
 def learn_languages(labelled: DataFrame, documents: int = 150, characters: int = 400) -> str:
     """Samples of every language, as JSON, from rows with ``text`` and a non-null ``lang``.
 
@@ -135,7 +132,7 @@ def learn_languages(labelled: DataFrame, documents: int = 150, characters: int =
 
 
 def _predict_batches(batches, samples: str):
-    parser = _parser(samples)
+    parser = built(CrossParser, samples)
     for batch in text_slices(batches):
         names, scores = parser.predict(batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

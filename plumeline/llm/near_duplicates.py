@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import Memo, text_slices
+from plumeline.llm.texts import Memo, built, text_slices
 from plumeline.operators.graph import least_members
 from plumeline.session import checkpoint_dir, stage
 
@@ -43,9 +43,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-@lru_cache(maxsize=1)
 def _word_codes() -> Memo:
-    return Memo(lambda words: map(xxhash.xxh3_64_intdigest, words))
+    return Memo(lambda words: map(xxhash.xxh3_64_intdigest, words), room=32_000_000)
 
 
 def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
@@ -54,7 +53,7 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     A text with fewer words has one shingle of them all, one without words has none.
     """
     split = [_WORD.findall(text.lower()) for text in texts]
-    known = _word_codes().learn(chain.from_iterable(split))
+    known = built(_word_codes).learn(chain.from_iterable(split))
     sets = []
     for words in split:
         codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))

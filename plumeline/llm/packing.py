@@ -25,7 +25,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import WHITE_SPACE, Memo, text_slices
+from plumeline.llm.texts import WHITE_SPACE, Memo, built, text_slices
 from plumeline.session import stage
 
 _WORDS = re.compile(f"[^{WHITE_SPACE}]+")
@@ -76,7 +76,7 @@ class WordEncoder:
         apart = [re.escape(token["content"]) for token in config["added_tokens"]]
         self.special = re.compile("|".join([*apart, "\u03a3"])).search
         self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
-        self.parts = Memo(self._merge_parts)
+        self.parts = Memo(self._merge_parts, room=48_000_000)
 
     def _parts(self, word: str) -> list[str]:
         word = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
@@ -124,12 +124,9 @@ class WordEncoder:
                                         pa.array(np.insert(ids, ends[1:], end_id)))
 
 
-_encoder = lru_cache(maxsize=2)(WordEncoder)
-
-
 def _encode_batches(batches, tokenizer: str, end_id: int):
-    encoder = _encoder(tokenizer)
-    for batch in text_slices(batches, most_bytes=8 << 20):
+    encoder = built(WordEncoder, tokenizer)
+    for batch in text_slices(batches):
         ids = encoder.encode(pc.fill_null(batch.column("text"), ""), end_id)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 

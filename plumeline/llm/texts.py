@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 yield batch.slice(start, stop - start)
 
 
+@lru_cache(maxsize=1)
+def built(kind: Callable, *arguments):
+    """``kind(*arguments)``, kept for the next task of the same Python worker.
+
+    A worker serves many operators one after another. It keeps what the last one built and
+    lets go of the rest.
+    """
+    return kind(*arguments)
+
+
 class Memo:
     """Results by word, computed once for the words a slice adds.
 

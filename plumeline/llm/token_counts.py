@@ -12,7 +12,7 @@ continues over a blank (checked on loading), so no merge crosses a cut.
 from __future__ import annotations
 
 import re
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import Memo, text_slices
+from plumeline.llm.texts import Memo, built, text_slices
 
 BLANK = "▁"
 _SEGMENT = re.compile(" +[^ ]*")
@@ -65,11 +65,8 @@ class PieceCounter:
         return text.split(" ")
 
 
-_counter = lru_cache(maxsize=2)(PieceCounter)
-
-
 def _count_batches(batches, model: bytes, limit: int):
-    counter = _counter(model)
+    counter = built(PieceCounter, model)
     for batch in text_slices(batches):
         texts = pc.fill_null(batch.column("text"), "")
         counts = pa.array(counter.count(texts.to_pylist()), pa.int64())
