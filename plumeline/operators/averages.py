@@ -49,18 +49,25 @@ def with_baseline(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def with_peer_baseline(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Readings with ``baseline``: the mean of the site's other stations over the same buckets.
 
-    The site's totals minus the station's own totals; null when the other stations
-    have no readings in those buckets, and so always null at a one-station site.
+    The totals of the other stations are added up, never the site's total less the
+    station's own: a huge reading of the station would swallow its neighbours' digits.
+    Null when the other stations have no readings in those buckets, and so always null at
+    a one-station site.
     """
-    own = _trailing_mean(bucket_totals(readings, STATION, params), STATION, params, "own_")
-    site = _trailing_mean(bucket_totals(readings, ["group_id"], params), ["group_id"], params,
-                          "site_")
-    keyed = readings.withColumn("b", bucket_of("ts", params.slide))
-    joined = keyed.join(own, on=STATION + ["b"], how="left").join(site, on=["group_id", "b"],
-                                                                   how="left")
-    peer_n = F.col("site_n") - F.coalesce(F.col("own_n"), F.lit(0))
-    peer_sum = F.col("site_sum") - F.coalesce(F.col("own_sum"), F.lit(0.0))
-    baseline = F.when(peer_n > 0, peer_sum / peer_n)
+    totals = bucket_totals(readings, STATION, params)
+    recent = Window.partitionBy("group_id").orderBy("b").rangeBetween(-params.buckets_per_window, -1)
+    site = totals.groupBy("group_id", "b").agg(
+        F.collect_list(F.struct("station_id", "sum_c", "n")).alias("_parts")).select(
+        "group_id", "b", F.flatten(F.collect_list("_parts").over(recent)).alias("_recent"))
+    own = totals.select(*STATION, "b").join(site, on=["group_id", "b"])
+    peers = F.filter("_recent", lambda part: part["station_id"] != F.col("station_id"))
+    own = own.withColumn("_peers", peers).select(
+        *STATION, "b",
+        F.aggregate("_peers", F.lit(0.0), lambda total, part: total + part["sum_c"]).alias("_sum"),
+        F.aggregate("_peers", F.lit(0).cast("bigint"), lambda total, part: total + part["n"]).alias("_n"))
+    joined = readings.withColumn("b", bucket_of("ts", params.slide)).join(
+        own, on=STATION + ["b"], how="left")
+    baseline = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
     return joined.select(*[F.col(c) for c in readings.columns], baseline.alias("baseline"))
 
 

@@ -100,7 +100,8 @@ def feed_ingest_job(spark: SparkSession, folder: str, out: str | None = None) ->
             seen = []
             for p in (readings_path, quarantine_path):
                 if table_exists(spark, p):
-                    seen.append(spark.read.parquet(p).where(F.col("feed") == name).select("seq"))
+                    seen.append(spark.read.schema("seq bigint, feed string").parquet(p)
+                                .where(F.col("feed") == name).select("seq"))
             done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
             progress = done.groupBy(F.shiftright("seq", OFFSET_BITS).alias("topic_partition")) \
                 .agg(F.max(F.col("seq").bitwiseAND((1 << OFFSET_BITS) - 1)).alias("_done"))

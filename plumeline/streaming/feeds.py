@@ -29,6 +29,7 @@ def read_feed_stream(spark: SparkSession, path: str | None = None, fmt: str = "p
     """
     options = dict(options or {})
     if fmt == "kafka":
+        options.setdefault("startingOffsets", "earliest" if start_after is None else "latest")
         raw = spark.readStream.format("kafka").options(**options).load()
         df = raw.select(
             (F.col("partition").cast("bigint") * F.lit(1 << OFFSET_BITS) + F.col("offset"))
@@ -40,7 +41,7 @@ def read_feed_stream(spark: SparkSession, path: str | None = None, fmt: str = "p
         reader = spark.readStream.schema(schema).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if is_directory(spark, path) and not path.rstrip("/").endswith(".parquet"):
+        if is_directory(spark, path):
             df = reader.parquet(path)
         else:
             folder, name = posixpath.split(path.rstrip("/"))

@@ -41,7 +41,7 @@ class FeedStream:
             return None
         mark = f"{self.out}/_start"
         if not path_exists(self.spark, mark):
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            now = dt.datetime.now()  # Spark takes a time without a zone for local time
             self.spark.createDataFrame([(now,)], "start timestamp").coalesce(1) \
                 .write.mode("overwrite").parquet(mark)
         return self.spark.read.parquet(mark).first()[0]
@@ -50,9 +50,6 @@ class FeedStream:
         apply_defaults(batch.sparkSession)
         decode = feeds.decode_methane_feed if self.kind == "methane" else feeds.decode_temperature_feed
         cols = feeds.METHANE_COLUMNS if self.kind == "methane" else feeds.TEMPERATURE_COLUMNS
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         decoded = decode(batch).persist()
         decoded.where(F.col("reason").isNull()).select(*cols) \
             .write.mode("overwrite").parquet(f"{self.out}/readings/batch_id={batch_id}")
