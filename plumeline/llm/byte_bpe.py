@@ -27,12 +27,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import WHITE_SPACE, Memo, built, text_slices
+from plumeline.llm.texts import WHITE_SPACE, Memo, built, join_distinct, text_slices
 
 #: How GPT-2 style vocabularies cut texts into pre-tokens.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 _STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_CUT = f"([^{WHITE_SPACE}])([{WHITE_SPACE}])"
 
 
 class PerfectHash:
@@ -108,36 +109,45 @@ class ByteBpe:
         return array("i", [self.slot_ids[slot]] if slot >= 0 else self._merge(text)).tobytes()
 
     def _merge(self, piece: bytes) -> list[int]:
-        """Merge the lowest-ranked pair, leftmost first, until none is left."""
-        ranks, size = self.ranks, len(piece)
-        end = list(range(1, size + 1))  # a part runs from its index to its end
+        """Merge the lowest-ranked pair, leftmost first, until none is left.
+
+        A heap entry is one number made of rank, start and stop, in this order.
+        """
+        rank_of, size = self.ranks.get, len(piece)
+        bits = size.bit_length()
+        mask = (1 << bits) - 1
+        end = list(range(1, size + 2))  # a part runs from its index to its end
         before = list(range(-1, size))
-        heap = [(rank, i, i + 2) for i in range(size - 1)
-                if (rank := ranks.get(piece[i:i + 2])) is not None]
+        heap = [(rank << bits | i) << bits | i + 2 for i in range(size - 1)
+                if (rank := rank_of(piece[i:i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, start, stop = heappop(heap)
+            entry = heappop(heap)
+            start, stop = entry >> bits & mask, entry & mask
             middle = end[start]
             # Entries of parts that have since grown or been swallowed are stale.
-            if middle <= start or middle >= size or end[middle] != stop:
+            if end[middle] != stop:
                 continue
-            end[start], end[middle] = stop, -1
+            end[start], end[middle] = stop, size  # no entry stops where index ``size`` ends
             if stop < size:
                 before[stop] = start
-                if (rank := ranks.get(piece[start:end[stop]])) is not None:
-                    heappush(heap, (rank, start, end[stop]))
-            if (left := before[start]) >= 0 and (rank := ranks.get(piece[left:stop])) is not None:
-                heappush(heap, (rank, left, stop))
+                if (rank := rank_of(piece[start:end[stop]])) is not None:
+                    heappush(heap, (rank << bits | start) << bits | end[stop])
+            if (left := before[start]) >= 0 and (rank := rank_of(piece[left:stop])) is not None:
+                heappush(heap, (rank << bits | left) << bits | stop)
         ids, at = [], 0
         while at < size:
-            ids.append(ranks[piece[at:end[at]]])
+            ids.append(self.ranks[piece[at:end[at]]])
             at = end[at]
         return ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [_STRETCH.findall(text) for text in texts]
-        known = self.memo.learn(chain.from_iterable(split))
-        return [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in split]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text."""
+        if pc.any(pc.match_substring(texts, "\0")).as_py():
+            split = pa.array(map(_STRETCH.findall, texts.to_pylist()), pa.list_(pa.string()))
+        else:  # the same cuts, marked by a character that no text holds
+            split = pc.split_pattern(pc.replace_substring_regex(texts, _CUT, "\\1\0\\2"), "\0")
+        return join_distinct(split, lambda parts: map(self.memo.learn(parts).__getitem__, parts))
 
     def decode(self, ids: np.ndarray) -> bytes:
         found = self.tokens.take(pa.array(ids))
@@ -147,19 +157,11 @@ class ByteBpe:
         return found.buffers()[2].to_pybytes() if len(ids) else b""
 
 
-def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    """An Arrow list column from one numpy array per row."""
-    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values).cast(kind))
-
-
 def _encode_batches(batches, ranks: bytes, pattern: str):
     codec = built(ByteBpe, ranks, pattern)
     for batch in text_slices(batches):
-        ids = codec.encode(pc.fill_null(batch.column("text"), "").to_pylist())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(ids, pa.int32())],
-                                         ["doc_id", "ids"])
+        ids = codec.encode(pc.fill_null(batch.column("text"), ""))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
 
 def _decode_batches(batches, ranks: bytes, pattern: str):
@@ -192,3 +194,19 @@ def decode(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
     run = partial(_decode_batches, ranks=Path(ranks_path).read_bytes(), pattern=pattern)
     return encoded.mapInArrow(run, schema)
+
+
+def _round_trip_batches(batches, ranks: bytes, pattern: str):
+    return _decode_batches(_encode_batches(batches, ranks, pattern), ranks, pattern)
+
+
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id, ids, decoded``, as ``decode`` of ``encode`` gives them, from one pass.
+
+    Both steps share a Python worker, so a core holds the vocabulary and its memo once.
+    """
+    schema = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType),
+                           T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    run = partial(_round_trip_batches, ranks=Path(ranks_path).read_bytes(), pattern=pattern)
+    return documents.select("doc_id", "text").mapInArrow(run, schema)

@@ -6,10 +6,8 @@ the environment variable ``TOKENIZER_DIR`` unless another one is given.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,25 +52,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_language(texts, samples).drop("text")
 
 
-def _digest_ids(batches):
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            ids = [row.values.to_pylist() for row in part.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(map(len, ids), pa.int64()),
-                 pa.array([hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in ids]),
-                 pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in part.column("decoded")])],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests of its ids and of the decoded bytes."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers)
-    documents = _table(spark, folder, "documents")
-    decoded = byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(_digest_ids, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    texts = byte_bpe.round_trip(_table(spark, folder, "documents"), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,24 @@ class Memo:
         self.known.update(zip(new, self.compute(new)))
         self.used += sum(map(len, new)) + 160 * len(new)
         return self.known
+
+
+def join_distinct(split: pa.ListArray, encode: Callable[[list[str]], Iterable[bytes]],
+                  end_id: int | None = None) -> pa.ListArray:
+    """The ids of every row of ``split``, a list of strings whose ids stand end to end.
+
+    Arrow numbers the distinct strings, and only those reach ``encode``, which returns the
+    32-bit ids of each as bytes. ``end_id``, if given, closes every row.
+    """
+    words = split.flatten().dictionary_encode()
+    encoded = list(encode(words.dictionary.to_pylist()))
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    by_word = pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+        pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+    ids = by_word.take(words.indices).flatten().to_numpy()
+    through = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
+    ends = through[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+    if end_id is not None:
+        ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
