@@ -61,7 +61,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every token of every document in its place in a sequence of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.encode_documents(docs, tokenizer, end_id=2), 4096)
+    return packing.pack_documents(docs, tokenizer, end_id=2, window=4096)
 
 
 STAGES = [

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import WHITE_SPACE, Memo, built, text_slices
+from plumeline.llm.texts import WHITE_SPACE, Memo, built, join_distinct, text_slices
 from plumeline.session import stage
 
 _WORDS = re.compile(f"[^{WHITE_SPACE}]+")
@@ -76,7 +76,8 @@ class WordEncoder:
         apart = [re.escape(token["content"]) for token in config["added_tokens"]]
         self.special = re.compile("|".join([*apart, "\u03a3"])).search
         self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
-        self.parts = Memo(self._merge_parts, room=48_000_000)
+        self.parts = Memo(self._merge_parts, room=32_000_000)
+        self.words = Memo(self._encode_words, room=112_000_000)
 
     def _parts(self, word: str) -> list[str]:
         word = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
@@ -101,27 +102,12 @@ class WordEncoder:
                 yield np.array(ids, np.int32).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        """The ids of every text, followed by ``end_id``.
-
-        Arrow numbers the distinct words of the texts, and only those reach Python.
-        """
+        """The ids of every text, followed by ``end_id``."""
         if pc.any(pc.match_substring_regex(texts, "[\\x1c-\\x1f]")).as_py():  # to Arrow these are white space
             split = pa.array(map(_WORDS.findall, texts.to_pylist()), pa.list_(pa.string()))
         else:
             split = pc.utf8_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        encoded = list(self._encode_words(distinct))
-        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
-        by_word = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
-            pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-        ids = by_word.take(words.indices).flatten().to_numpy()
-        through = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
-        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
-        ends = through[starts]
-        return pa.ListArray.from_arrays(pa.array((ends + np.arange(len(ends))).astype(np.int32)),
-                                        pa.array(np.insert(ids, ends[1:], end_id)))
+        return join_distinct(split, lambda words: map(self.words.learn(words).__getitem__, words), end_id)
 
 
 def _encode_batches(batches, tokenizer: str, end_id: int):
@@ -309,13 +295,38 @@ def pack(encoded: DataFrame, window: int = 4096, with_tokens: bool = True) -> Da
     window or a power of two shorter than one. Each row is a document of its own, so repeated
     rows and null ids are packed like any others; an empty table gives no pieces.
     """
-    schema = T.StructType([*encoded.select("doc_id", "ids").schema.fields,
-                           T.StructField("doc_tokens", T.LongType()), T.StructField("_rest", T.IntegerType()),
-                           T.StructField("_task", T.IntegerType()), T.StructField("_nth", T.LongType()),
-                           T.StructField("_windows", T.LongType())])
+    ranked = encoded.select("doc_id", "ids").mapInArrow(
+        partial(_ranked_batches, window=window), _ranked_schema(encoded.schema["doc_id"]))
+    return _place(ranked, window, with_tokens)
+
+
+def _encode_and_rank(batches, tokenizer: str, end_id: int, window: int):
+    return _ranked_batches(_encode_batches(batches, tokenizer, end_id), window)
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
+                   with_tokens: bool = True) -> DataFrame:
+    """``pack`` of what ``encode_documents`` returns.
+
+    Texts are encoded and ranked by the same Python worker, so a core holds the tokenizer and
+    its memo once.
+    """
+    run = partial(_encode_and_rank, tokenizer=Path(tokenizer_path).read_text(encoding="utf-8"),
+                  end_id=end_id, window=window)
+    ranked = documents.select("doc_id", "text").mapInArrow(run, _ranked_schema(documents.schema["doc_id"]))
+    return _place(ranked, window, with_tokens)
+
+
+def _ranked_schema(doc_id: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField("doc_id", doc_id.dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+                         T.StructField("doc_tokens", T.LongType()), T.StructField("_rest", T.IntegerType()),
+                         T.StructField("_task", T.IntegerType()), T.StructField("_nth", T.LongType()),
+                         T.StructField("_windows", T.LongType())])
+
+
+def _place(ranked: DataFrame, window: int, with_tokens: bool) -> DataFrame:
     # The staged rows keep their ranks even if a task runs again later.
-    ranked = stage(encoded.select("doc_id", "ids").mapInArrow(partial(_ranked_batches, window=window), schema),
-                   "ranked-tokens")
+    ranked = stage(ranked, "ranked-tokens")
     counts = ranked.where("_rest > 0").groupBy("_rest", "_task").agg(F.count(F.lit(1)).alias("_count"))
     counts = stage(counts, "length-counts")
     histogram = {r["_rest"]: r["n"] for r in counts.groupBy("_rest").agg(F.sum("_count").alias("n")).collect()}
@@ -329,4 +340,4 @@ def pack(encoded: DataFrame, window: int = 4096, with_tokens: bool = True) -> Da
     tokens = [T.StructField("tokens", T.ArrayType(T.IntegerType()))] if with_tokens else []
     return placed.select("doc_id", "ids", "doc_tokens", "_rest", "_rank", "_task", "_windows").mapInArrow(
         partial(_place_batches, plan=plan, with_tokens=with_tokens),
-        T.StructType([encoded.schema["doc_id"], *fields, *tokens]))
+        T.StructType([ranked.schema["doc_id"], *fields, *tokens]))

@@ -34,9 +34,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens: the place of every piece."""
-    encoded = packing.encode_documents(_table(spark, folder, "documents"),
-                                       _tokenizer("word_bpe_49k.json", tokenizers), end_id=2)
-    return packing.pack(encoded, 4096, with_tokens=False)
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers),
+                                  end_id=2, window=4096, with_tokens=False)
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

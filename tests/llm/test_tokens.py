@@ -26,6 +26,7 @@ def test_byte_bpe_equals_the_library_and_comes_back(odd_documents, odd_texts, to
     rows = byte_bpe.decode(byte_bpe.encode(odd_documents, path), path).collect()
     assert [r.ids for r in rows] == [library.encode_ordinary(t or "") for t in odd_texts]
     assert [bytes(r.decoded) for r in rows] == [(t or "").encode() for t in odd_texts]
+    assert byte_bpe.round_trip(odd_documents, path).collect() == rows
 
 
 def test_perfect_hash_has_one_slot_per_key():
@@ -39,6 +40,8 @@ def test_packed_pieces_cover_documents_and_sequences(odd_documents, odd_texts, t
     path = f"{tokenizers}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
     pieces = packing.pack(packing.encode_documents(odd_documents, path, end_id=2), 64).toPandas()
+    together = packing.pack_documents(odd_documents, path, end_id=2, window=64).toPandas()
+    assert together.drop(columns="tokens").equals(pieces.drop(columns="tokens"))
     wanted = [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in odd_texts]
     assert pieces.length.sum() == sum(map(len, wanted))
     assert sorted(np.concatenate(pieces.tokens.tolist())) == sorted(np.concatenate(wanted))
