@@ -19,11 +19,9 @@ from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
 from plumeline.session import checkpoint_dir, materialize, stage
 from plumeline.sources import feeds
-from plumeline.sources.sinks import SnapshotTable, append_new, table_exists, write_json_document
+from plumeline.sources.sinks import SnapshotTable, append_new, write_json_document
 from plumeline.streaming.loaders import HISTORY_COLUMNS, upsert_status
 
-OFFSET_BITS = 40
-
 
 def _scratch(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
@@ -82,45 +80,52 @@ def average_loader_job(spark: SparkSession, folder: str, out: str | None = None)
 
 READING_TABLE_COLUMNS = ["feed", "seq", "station_id", "group_id", "ts", "value", "latitude",
                          "longitude", "neighbors", "arrival_ts"]
+READING_SCHEMA = ("seq bigint, station_id bigint, group_id bigint, ts timestamp, value double, latitude double, "
+                  "longitude double, neighbors string, arrival_ts timestamp, load int, feed string, event_date date")
+QUARANTINE_SCHEMA = "seq bigint, line string, reason string, load int, feed string"
 
 
 def feed_ingest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land both feeds as one typed readings table with a quarantine, incrementally.
 
-    Only records past the highest offset already landed for their topic partition are
-    decoded, so a rerun on the same or a grown feed adds each record once. The
-    progress table has one row per topic partition, so it is broadcast safely.
+    Each run writes the records past the stored offsets to a load of its own and commits the
+    new offsets last. A load counts once its offsets are committed: a run that stopped earlier
+    is repeated over the same load, so each record lands once. The offsets have one row per
+    topic partition, so they are broadcast safely.
     """
     out = (out or _scratch(spark, "feed-ingest")).rstrip("/")
     c = Chain(spark, folder)
-    readings_path, quarantine_path = f"{out}/readings", f"{out}/quarantine"
+    offsets = SnapshotTable(spark, f"{out}/offsets")
+    load = max(offsets.versions(), default=0) + 1
+    done = offsets.current()
+    if done is None:
+        done = spark.createDataFrame([], "feed string, topic_partition int, done bigint")
+    reached = done
     for name, feed in (("methane", c.methane_feed), ("temperature", c.temperature_feed)):
-        new = feed
-        if table_exists(spark, readings_path) or table_exists(spark, quarantine_path):
-            seen = []
-            for p in (readings_path, quarantine_path):
-                if table_exists(spark, p):
-                    seen.append(spark.read.schema("seq bigint, feed string").parquet(p)
-                                .where(F.col("feed") == name).select("seq"))
-            done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
-            progress = done.groupBy(F.shiftright("seq", OFFSET_BITS).alias("topic_partition")) \
-                .agg(F.max(F.col("seq").bitwiseAND((1 << OFFSET_BITS) - 1)).alias("_done"))
-            new = feed.join(F.broadcast(progress), on="topic_partition", how="left") \
-                .where(F.col("_done").isNull() | (F.col("topic_offset") > F.col("_done"))) \
-                .drop("_done")
+        progress = done.where(F.col("feed") == name).select("topic_partition", "done")
+        new = feed.join(F.broadcast(progress), on="topic_partition", how="left") \
+            .where(F.col("done").isNull() | (F.col("topic_offset") > F.col("done"))).drop("done")
         decoded = (feeds.decode_methane_feed(new) if name == "methane"
                    else feeds.decode_temperature_feed(new)).persist()
         value = "concentration" if name == "methane" else "temperature"
-        good = decoded.where(F.col("reason").isNull()).select(
-            F.lit(name).alias("feed"), "seq", "station_id", "group_id", "ts",
-            F.col(value).alias("value"), "latitude", "longitude", "neighbors", "arrival_ts",
-            utc_date(F.col("ts")).alias("event_date"))
-        good.write.mode("append").partitionBy("feed", "event_date").parquet(readings_path)
-        decoded.where(F.col("reason").isNotNull()).select(
-            F.lit(name).alias("feed"), "seq", "line", "reason") \
-            .write.mode("append").partitionBy("feed").parquet(quarantine_path)
+        decoded.where(F.col("reason").isNull()).select(
+            "seq", "station_id", "group_id", "ts", F.col(value).alias("value"), "latitude", "longitude",
+            "neighbors", "arrival_ts", utc_date(F.col("ts")).alias("event_date")) \
+            .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/readings/load={load}/feed={name}")
+        decoded.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
+            .write.mode("overwrite").parquet(f"{out}/quarantine/load={load}/feed={name}")
         decoded.unpersist()
-    return spark.read.parquet(readings_path).select(*READING_TABLE_COLUMNS)
+        reached = reached.unionByName(feed.select(
+            F.lit(name).alias("feed"), "topic_partition", F.col("topic_offset").alias("done")))
+    offsets.replace(reached.groupBy("feed", "topic_partition").agg(F.max("done").alias("done")))
+    return landed(spark, out, "readings").select(*READING_TABLE_COLUMNS)
+
+
+def landed(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The committed rows of ``readings`` or ``quarantine`` as ``feed_ingest_job`` landed them."""
+    last = max(SnapshotTable(spark, f"{out}/offsets").versions(), default=0)
+    schema = READING_SCHEMA if table == "readings" else QUARANTINE_SCHEMA
+    return spark.read.schema(schema).parquet(f"{out}/{table}").where(F.col("load") <= last).drop("load")
 
 
 # ---------------------------------------------------------------- dashboard

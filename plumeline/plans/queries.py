@@ -6,6 +6,8 @@ Every function takes a Spark session and the folder that holds the tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain, ReadingsChain
 from plumeline.session import checkpoint_dir, materialize
 from plumeline.sources import feeds
+from plumeline.sources.sinks import SnapshotTable
 
 def ingest_methane(spark: SparkSession, folder: str) -> DataFrame:
     """Typed methane readings, one per accepted feed record."""
@@ -141,10 +144,18 @@ def station_status(spark: SparkSession, folder: str) -> DataFrame:
     return status_ops.station_status(Chain(spark, folder).events)
 
 
-def station_status_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The prior status table with the new status rows upserted."""
+def station_status_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Upsert the new status rows into the status table, which is replaced as a whole.
+
+    The first run into ``out`` starts from the ``station_state`` table of the folder.
+    """
     c = Chain(spark, folder)
-    return status_ops.merge_status(c.table("station_state"), status_ops.station_status(c.events))
+    table = SnapshotTable(spark, out or f"{checkpoint_dir(spark).rstrip('/')}/station-status-{uuid.uuid4().hex[:12]}")
+    prior = table.current()
+    if prior is None:
+        prior = c.table("station_state")
+    table.replace(status_ops.merge_status(prior, status_ops.station_status(c.events)))
+    return table.current()
 
 
 # ---------------------------------------------------------------- records and serving
