@@ -23,20 +23,8 @@ FEED_COLUMNS = ["record_id", "topic_partition", "topic_offset", "arrival_ts", "l
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table.
-
-    Text decoding is the heaviest per-row work, so when a table of text records arrives
-    in fewer input splits than the cluster has cores (one small file, or one row group)
-    its records are spread round-robin first. Large tables already come in many splits
-    and are read as they are.
-    """
-    df = _utc_timestamps(spark.read.parquet(path))
-    if "line" not in df.columns:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read a Parquet table; the scan's own splits decide how many tasks decode it."""
+    return _utc_timestamps(spark.read.parquet(path))
 
 
 def _utc_timestamps(df: DataFrame) -> DataFrame:

@@ -121,9 +121,6 @@ class DetectionStream:
         spark = batch.sparkSession
         apply_defaults(spark)
         p = self.params
-        cores = spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         state = self._state_before(batch_id)
         if state is not None and state.where("flushed").count() > 0:
             raise RuntimeError("this detection job was finished; start a new output folder")
