@@ -74,6 +74,18 @@ def test_cutoffs_spare_good_documents(spark, data_root):
     assert rows.agg(F.avg((~F.col("kept")).cast("int"))).first()[0] <= 0.02
 
 
+def test_junk_goes_in_languages_with_few_labels(spark):
+    """The counts are made up: good documents repeat some words, bad ones are full of symbols."""
+    rows = []
+    for lang, good, bad in [("de", 320, 20), ("is", 3, 2), (None, 3, 2)]:
+        rows += [(len(rows) + i, lang, 100, 0 if i < good else 40, 0, 0, i % 9 if i < good else 0, False, int(i < good))
+                 for i in range(good + bad)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, n_symbols long, _shouts long, "
+                                           "n_dup_lines long, n_repeat_words long, base_failed boolean, quality int")
+    cutoffs = quality_rules.certify_cutoffs(measured.drop("quality"), measured.select("doc_id", "quality"))
+    assert all(r.kept == (r.quality == 1) for r in quality_rules.judge(measured, cutoffs).collect())
+
+
 def test_patterns_equal_plain_ones():
     rng = np.random.default_rng(2)
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
