@@ -1,7 +1,8 @@
 """Licence scan of a tree of files.
 
 Passages that speak of licensing are compared with known licence notices by the cosine of
-their TF-IDF vectors. A file takes the licence of its best passage. A file without one inherits
+their TF-IDF vectors; an SPDX tag states its licence itself. A file takes the licence of its tag
+or best passage. A file without one inherits
 from the nearest directory above it that holds a licence file. Everything is built from
 DataFrame functions and joins; each distinct passage is scored once, however many files have it.
 """
@@ -33,11 +34,40 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    *((name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             f"{kind}General Public License as published by the Free Software Foundation, either version {version} of "
+             "the License, or (at your option) any later version.")
+      for name, work, kind, version in [
+          ("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"),
+          ("LGPL-3.0", "program", "Lesser ", "3"), ("AGPL-3.0", "program", "Affero ", "3")]),
+    *((name, f"License: {name}") for name in [
+        "Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+        "MPL-2.0"]),
+    ("GPL-2.0", "License: GPLv2"),
+    ("GPL-3.0", "License: GPLv3"),
 ]
 HINT = r"(?i)licen[cs]e|copyright|permission|redistribution|rights reserved|public domain"
+#: The expression of an SPDX tag, such as ``MIT OR Apache-2.0``.
+TAG = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)"
+COMMENT_MARK = r"(?m)^[ \t]*(?:<!--|//+!?|/\*+|\*+/?|#+|--+|;+|%+)[ \t]*"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
+def _passages(text: F.Column) -> F.Column:
+    """Passages that speak of licensing.
+
+    A notice may be a line, a part of one after a colon, or a sentence wrapped over several
+    lines of a comment, so a text is cut in each of these ways.
+    """
+    plain = F.regexp_replace(text, COMMENT_MARK, "")
+    paragraphs = F.transform(F.split(plain, r"\n\s*\n"), lambda p: F.regexp_replace(p, r"\s+", " "))
+    lines = F.filter(F.split(plain, "\n"), lambda p: p.rlike(HINT))
+    cut = lambda parts, ends: F.flatten(F.transform(parts, lambda p: F.split(p, rf"(?<=[{ends}])\s+(?=\p{{Lu}})")))
+    found = F.concat(cut(lines, ".;:"), cut(lines, ".;"), cut(F.filter(paragraphs, lambda p: p.rlike(HINT)), ".;"))
+    return F.array_distinct(F.transform(F.filter(found, lambda p: p.rlike(HINT)), lambda p: F.trim(p)))
+
+
 def _words(passage: F.Column) -> F.Column:
     return F.filter(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
@@ -86,13 +116,16 @@ def scan_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     """
     spark = files.sparkSession
     files = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
-    # Lines, and sentences within them, that speak of licensing.
-    passages = files.where(F.col("text").rlike(HINT)).select("path", F.explode(F.filter(
-        F.split("text", r"\n|(?<=[.;:])\s+(?=\p{Lu})"), lambda p: p.rlike(HINT))).alias("passage"))
-    passages = passages.select("path", F.trim("passage").alias("passage"))
+    speaking = files.where(F.col("text").rlike(HINT))
+    passages = speaking.select("path", F.explode(_passages(F.col("text"))).alias("passage"))
     matched = match_notices(spark, passages.select("passage"), least)
-    stated = passages.join(matched, "passage").groupBy("path").agg(
-        F.max_by("license", F.struct("score", "license")).alias("license"), F.max("score").alias("score"))
+    tags = speaking.select("path", F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1))).alias("license")).select(
+        "path", F.regexp_replace("license", r"(?:-only|-or-later|\+|\.)(?![\w.+-])", "").alias("license"),
+        F.lit(1.0).alias("score"), F.lit(True).alias("tagged"))
+    found = passages.join(matched, "passage").select("path", "license", "score", F.lit(False).alias("tagged"))
+    stated = found.unionByName(tags).groupBy("path").agg(
+        F.max_by("license", F.struct("tagged", "score", "license")).alias("license"),
+        F.max_by("score", F.struct("tagged", "score", "license")).alias("score"))
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     holders = stated.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("folder")).agg(

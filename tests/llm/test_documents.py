@@ -120,6 +120,22 @@ def test_licences_are_stated_or_inherited(spark):
         "a/b/z.txt": ("Apache-2.0", "file"), "d/x.txt": (None, None), "": (None, None)}
 
 
+def test_licences_in_source_headers(spark):
+    """The headers are made up in the usual forms."""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    headers = {"// SPDX-License-Identifier: MIT\nint x;": "MIT", "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+               "# SPDX-License-Identifier: MIT OR ISC": "MIT OR ISC", "name: x\nLicense: MIT\nauthor: y": "MIT",
+               "License: BSD-2-Clause": "BSD-2-Clause", gpl.format(3): "GPL-3.0", gpl.format(2) + "\n#\n# More.": "GPL-2.0",
+               "Terms of this text: Released under the MIT License.": "MIT", "Released under the ISC License.": None,
+               "License: ISC": None}
+    files = spark.createDataFrame([(str(i), text) for i, text in enumerate(headers)], "path string, text string")
+    rows = licenses.scan_licenses(files).collect()
+    assert {int(r.path): r.license for r in rows} == dict(enumerate(headers.values()))
+
+
 def test_site_quality_separates_labelled_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     rows = queries.site_quality(spark, f"{data_root}/sf0.01").join(labels.withColumnRenamed("quality", "label"), "doc_id")
