@@ -137,7 +137,7 @@ def _link_block(table: pa.Table, threshold: float) -> pa.Table:
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", width: int = 5, threshold: float = 0.8,
-                    recall: float = 0.99, depth: int = 3, block_sets: int = 500) -> DataFrame:
+                    recall: float = 0.9999, depth: int = 3, block_sets: int = 500) -> DataFrame:
     """One row per document: ``key, class_id, n_links``.
 
     Linked documents, directly or through others, share a ``class_id``, the smallest key among

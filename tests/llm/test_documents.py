@@ -48,6 +48,16 @@ def test_near_duplicates_equal_brute_force(spark, block_sets):
     assert all(r.class_id <= r.doc_id for r in rows)
 
 
+def test_pairs_at_the_threshold_meet(spark):
+    """One changed word of 49 leaves 40 of 50 shingles in common."""
+    texts = []
+    for i in range(1500):
+        words = [f"w{i}x{j}" for j in range(49)]
+        texts += [" ".join(words), " ".join([*words[:20], "new", *words[21:]])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicates(documents).where("n_links <> 1").count() == 0
+
+
 def test_text_statistics_equal_brute_force(odd_documents, odd_texts):
     rows = quality_rules.measure(odd_documents).collect()
     for row, text in zip(rows, odd_texts):
