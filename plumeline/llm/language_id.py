@@ -118,13 +118,14 @@ def learn_languages(labelled: DataFrame, documents: int = 150, characters: int =
     """Samples of every language, as JSON, from rows with ``text`` and a non-null ``lang``.
 
     The sample is bounded: per language ``documents`` texts, picked by a hash of the text, and
-    at most ``characters`` from the middle of each. Texts without a letter teach nothing.
+    at most ``characters`` from the middle of each. Copies of a text count once. Texts without a letter teach nothing.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
     middle = F.greatest(F.lit(1), ((F.length("text") - characters) / 2).cast("int"))
-    pick = rows.withColumn("_order", F.xxhash64("text")).withColumn(
+    middles = rows.select("lang", F.xxhash64("text").alias("_order"), F.substring("text", middle, F.lit(characters)).alias("text"))
+    pick = middles.distinct().withColumn(
         "_nth", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
-    picked = pick.where(F.col("_nth") <= documents).select("lang", F.substring("text", middle, F.lit(characters)).alias("text"))
+    picked = pick.where(F.col("_nth") <= documents).select("lang", "text")
     samples: dict[str, list[str]] = {}
     for row in picked.collect():
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -1,3 +1,4 @@
+import json
 import re
 from math import comb
 
@@ -25,6 +26,11 @@ def test_odd_texts_have_a_language(odd_documents):
     assert language_id.identify_language(odd_documents, "{}").where("lang_pred = 'und'").count() == len(rows)
 
 
+def test_languages_are_learned_from_distinct_texts(spark):
+    copies = spark.createDataFrame([(f"text {i}", "en") for i in range(5)] * 3, "text string, lang string")
+    assert len(set(json.loads(language_id.learn_languages(copies, documents=3))["en"].split("\n"))) == 3
+
+
 def _links(texts):
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := re.findall(r"\w+", (t or "").lower()))
             else set() for t in texts]
