@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm import byte_bpe, language_id, near_duplicates, packing, quality_model, quality_rules, top_k
+from plumeline.llm import (alignment, byte_bpe, language_id, near_duplicates, neighbours, packing, quality_model,
+                           quality_rules, top_k)
 from plumeline.llm import personal_data as pii
 from plumeline.llm import token_counts as counts
 from plumeline.session import stage
@@ -81,6 +82,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(_table(spark, folder, "embeddings"), F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)), k=20)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine for every vector whose id is divisible by 50."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned: groups, links and how common the links are."""
+    files = _tokenizer("byte_bpe_50k.json", tokenizers), _tokenizer("piece_bpe_32k.model", tokenizers)
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    staged = stage(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-tokens")
+    return alignment.rate_links(staged, *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document and its number of near copies."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
