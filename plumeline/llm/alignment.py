@@ -15,11 +15,12 @@ the tasks, however large the corpus is.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plumeline.llm.texts import WHITE_SPACE, Memo, built, join_distinct, text_slices
+from plumeline.llm.byte_bpe import SPLIT_PATTERN
+from plumeline.llm.texts import WHITE_SPACE, built, text_slices
+
+# No token of either side crosses from text to a blank, so texts are cut there and each distinct
+# part is aligned once per slice.
+_CUT = f"([^{WHITE_SPACE}]) "
+_PART = re.compile(f"(?s:.+?)(?:(?<=[^{WHITE_SPACE}])(?= )|\\Z)")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -59,6 +66,11 @@ def _joined(strings: pa.Array) -> bytes:
     return strings.buffers()[2].to_pybytes()[:pc.sum(pc.binary_length(strings)).as_py()] if len(strings) else b""
 
 
+def _lists(ends: np.ndarray, values) -> pa.ListArray:
+    """The lists of ``values`` that stop before ``ends``."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values)
+
+
 def coalesce(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last token of every group on either side, from the ends of tokens that cover the same bytes."""
     ends = np.concatenate([ends_a, ends_b])
@@ -74,16 +86,21 @@ class Aligner:
     """Both tokenizers and the list of their possible pairs; built once per Python worker."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(tokenizer)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        described = json.loads(tokenizer)["model"]
+        byte_of, ids = _byte_characters(), described["vocab"]
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in described["merges"]]
+        numbers = list(map(ids.__getitem__, merged))
+        if numbers != sorted(numbers):
+            raise ValueError("the vocabulary is not numbered in the order of its merges")
+        # Numbered so, the ids are ranks, and the faster encoder gives the same ids.
+        ranks = {bytes(map(byte_of.__getitem__, token)): ids[token] for token in (*byte_of, *merged)}
+        self.a = Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
-        byte_of = _byte_characters()
-        entries = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        entries = [bytes(map(byte_of.__getitem__, token)) for token in entries]
+        spelt = {i: token for token, i in ranks.items()}
+        entries = [spelt.get(i, b"") for i in range(max(spelt) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("the model has pieces that continue over a blank")
@@ -92,84 +109,82 @@ class Aligner:
         self.pairs, self.width = possible_pairs(entries, pieces), len(pieces)
         self.bytes_a, self.bytes_b = pa.array(entries, pa.large_binary()), pa.array(pieces, pa.large_binary())
         self.sizes_a, self.sizes_b = (pc.binary_length(t).to_numpy() for t in (self.bytes_a, self.bytes_b))
-        numbers = lambda ids, mark: [f"{i}{mark}" for i in range(len(ids))]
-        self.marked = pa.array([*numbers(entries, ","), *numbers(entries, "|"), *numbers(pieces, ","),
-                                *numbers(pieces, ";"), *numbers(pieces, "")])
-        self.known_a, self.known_b = Memo(self._encode_a, 48_000_000), Memo(self._encode_b, 48_000_000)
-
-    def _encode_a(self, parts: list[str]) -> Iterable[bytes]:
-        return (np.array(e.ids, np.int32).tobytes() for e in self.a.encode_batch(parts, add_special_tokens=False))
-
-    def _encode_b(self, parts: list[str]) -> Iterable[bytes]:
-        """The model puts a blank before every text, so each part's first blank is left to it."""
-        alone = np.array([self.b.piece_to_id("▁")], np.int32).tobytes()
-        ids = self.b.encode([part[1:] for part in parts], num_threads=1)
-        return (np.array(i, np.int32).tobytes() if i else alone for i in ids)
-
-    @staticmethod
-    def _encode(texts: pa.Array, known: Memo, blanks: str) -> pa.ListArray:
-        """Ids of every text, cut before each run of ``blanks``; no token crosses such a cut."""
-        if pc.any(pc.match_substring(texts, "\0")).as_py():
-            cut = re.compile(f"[{blanks}]*[^{blanks}]+|[{blanks}]+")
-            split = pa.array(map(cut.findall, texts.to_pylist()), pa.list_(pa.string()))
-        else:  # the same cuts, marked by a character that no text holds
-            split = pc.split_pattern(pc.replace_substring_regex(texts, f"([^{blanks}])([{blanks}])", "\\1\0\\2"), "\0")
-        return join_distinct(split, lambda parts: map(known.learn(parts).__getitem__, parts))
-
-    @staticmethod
-    def _spells(ids: pa.ListArray, tokens: pa.Array, sizes: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """Whether the ids of each text stand for exactly its bytes."""
-        ends = np.concatenate([[0], np.cumsum(sizes[ids.flatten().to_numpy()])])
-        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
-        right = np.diff(ends[bounds]) == pc.binary_length(texts).to_numpy()
-        same = pa.array(right)
-        if _joined(tokens.take(ids.filter(same).flatten())) != _joined(texts.filter(same)):
-            for i in np.flatnonzero(right):
-                right[i] = b"".join(tokens.take(ids[i].values).to_pylist()) == texts[i].as_py().encode()
-        return right
-
-    def align(self, texts: pa.Array) -> tuple[pa.Array, ...]:
-        """``n_a, n_b, n_groups, groups, links`` of every text."""
-        spaced = pc.binary_join_element_wise("", texts, " ")
-        a = self._encode(spaced, self.known_a, WHITE_SPACE)
-        b = self._encode(spaced, self.known_b, " ")
-        good = (pc.binary_length(texts).to_numpy() > 0) & self._spells(a, self.bytes_a, self.sizes_a, spaced) \
-            & self._spells(b, self.bytes_b, self.sizes_b, spaced)
-        counts = np.zeros((3, len(texts)), np.int64)
-        chosen = pa.array(good)
-        a, b = a.filter(chosen), b.filter(chosen)
-        counts[0, good], counts[1, good] = (pc.list_value_length(ids).to_numpy() for ids in (a, b))
-        if not good.any():
-            none = np.zeros(len(texts) + 1, np.int32)
-            return (*map(pa.array, counts), pa.array([""] * len(texts)),
-                    pa.ListArray.from_arrays(none, pa.array([], pa.int32())))
-        # The good texts stand end to end, so a text's end is the end of a group.
-        ids_a, ids_b = a.flatten().to_numpy(), b.flatten().to_numpy()
+        marked = lambda side, mark: [f"{i}{mark}" for i in range(len(side))]
+        self.marked = pa.array([*marked(entries, ","), *marked(entries, "|"), *marked(pieces, ","),
+                                *marked(pieces, ";"), *marked(pieces, "")])
+        self.blank = self.b.piece_to_id("▁")
+
+    def _ids(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of each part on both sides. The model puts a blank first, so it gets the part without."""
+        a = list(map(self.a.encode_ordinary, parts))
+        b = self.b.encode([part[1:] for part in parts], num_threads=1)
+        return a, [ids or [self.blank] for ids in b]
+
+    def _spells(self, tokens: pa.Array, ids: np.ndarray, ends: np.ndarray, parts: pa.Array) -> np.ndarray:
+        """Whether the ids of each part, which stop before ``ends``, stand for exactly its bytes."""
+        spelt = tokens.take(pa.array(ids))
+        through = np.concatenate([[0], np.cumsum(pc.binary_length(spelt).to_numpy())])
+        bounds = through[np.concatenate([[0], ends])]
+        sizes = pc.binary_length(parts).to_numpy()
+        found, wanted = _joined(spelt), _joined(parts)
+        if found == wanted and (np.diff(bounds) == sizes).all():
+            return np.ones(len(parts), bool)
+        stops = np.cumsum(sizes)
+        return np.array([found[a:b] == wanted[c:d] for a, b, c, d in zip(bounds, bounds[1:], stops - sizes, stops)])
+
+    def _align_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.ListArray]:
+        """``good``, the counts of A tokens, B tokens and groups, ``groups`` and ``links`` of parts of texts."""
+        sides = self._ids(parts.to_pylist())
+        counts = [np.fromiter(map(len, side), np.int64, len(parts)) for side in sides]
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(sides, counts))
+        ends_a, ends_b = map(np.cumsum, counts)
+        good = self._spells(self.bytes_a, ids_a, ends_a, parts) & self._spells(self.bytes_b, ids_b, ends_b, parts)
+        if not good.all():  # texts that hold such a part have no tokens; a blank takes its place
+            kept = self._align_parts(pc.if_else(pa.array(good), parts, " "))
+            return good, *kept[1:]
+        # The parts stand end to end, so a part's end is the end of a group.
         last_a, last_b = coalesce(np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b]))
-        links = np.searchsorted(self.pairs, ids_a[last_a].astype(np.int64) * self.width + ids_b[last_b])
-        through = np.searchsorted(last_a, np.cumsum(counts[0]) - 1, "right")
-        counts[2] = np.diff(through, prepend=0)
+        through = np.searchsorted(last_a, ends_a - 1, "right")
+        links = np.searchsorted(self.pairs, ids_a[last_a] * self.width + ids_b[last_b]).astype(np.int32)
 
         # Each group lists its A tokens, then its B tokens; marks part tokens, sides and groups.
         before_b = np.concatenate([[0], last_b[:-1] + 1])
         group_a = np.repeat(np.arange(len(last_a)), np.diff(last_a, prepend=-1))
         group_b = np.repeat(np.arange(len(last_b)), np.diff(last_b, prepend=-1))
         words = np.empty(len(ids_a) + len(ids_b), np.int64)
-        marks_a, marks_b = ids_a.astype(np.int64), ids_b + 2 * len(self.sizes_a)
+        marks_a, marks_b = ids_a.copy(), ids_b + 2 * len(self.sizes_a)
         marks_a[last_a] += len(self.sizes_a)
         marks_b[last_b] += self.width
-        marks_b[np.cumsum(counts[1, good]) - 1] += self.width
+        marks_b[ends_b - 1] += self.width
         words[np.arange(len(ids_a)) + before_b[group_a]] = marks_a
         words[np.arange(len(ids_b)) + last_a[group_b] + 1] = marks_b
-        strings = self.marked.take(pa.array(words))
-        listed = np.concatenate([[0], np.cumsum(counts[0] + counts[1])]).astype(np.int32)
-        return (*map(pa.array, counts), pc.binary_join(pa.ListArray.from_arrays(listed, strings), ""),
-                pa.ListArray.from_arrays(np.concatenate([[0], through]).astype(np.int32), pa.array(links.astype(np.int32))))
+        listed = _lists(ends_a + ends_b, self.marked.take(pa.array(words)))
+        return good, np.stack([*counts, np.diff(through, prepend=0)]), pc.binary_join(listed, ""), _lists(through, links)
+
+    def align(self, texts: pa.Array) -> tuple[pa.Array, ...]:
+        """``n_a, n_b, n_groups, groups, links`` of every text."""
+        spaced = pc.binary_join_element_wise("", texts, " ")
+        if pc.any(pc.match_substring(spaced, "\0")).as_py():
+            split = pa.array(map(_PART.findall, spaced.to_pylist()), pa.list_(pa.string()))
+        else:  # the same cuts, marked by a character that no text holds
+            split = pc.split_pattern(pc.replace_substring_regex(spaced, _CUT, "\\1\0 "), "\0")
+        words = split.flatten().dictionary_encode()
+        good, counts, groups, links = self._align_parts(words.dictionary)
+        parts, sizes = words.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+        ends = np.cumsum(sizes)
+        whole = np.add.reduceat(~good[parts], ends - sizes) == 0 if len(texts) else np.empty(0, bool)
+        whole &= pc.binary_length(texts).to_numpy() > 0
+        parts, sizes = parts[np.repeat(whole, sizes)], np.where(whole, sizes, 0)
+        through = np.concatenate([[0], np.cumsum(sizes)])
+        sums = np.diff(np.concatenate([np.zeros((3, 1), np.int64), np.cumsum(counts[:, parts], axis=1)], 1)[:, through])
+        chosen = pa.array(parts)
+        return (*map(pa.array, sums), pc.binary_join(_lists(through[1:], groups.take(chosen)), ";"),
+                _lists(np.cumsum(sums[2]), links.take(chosen).flatten()))
 
 
 def _align_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, model: bytes) -> Iterator[pa.RecordBatch]:
     aligner = built(Aligner, tokenizer, model)
-    for batch in text_slices(batches, most_bytes=1 << 20):
+    for batch in text_slices(batches):
         n_a, n_b, n_groups, groups, links = aligner.align(pc.fill_null(batch.column("text"), ""))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), n_a, n_b, n_groups, groups, links],

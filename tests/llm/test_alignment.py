@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from plumeline.llm import alignment
 
@@ -13,10 +14,10 @@ def files(tokenizers):
     return f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
 
 
-def _walk(aligner, text):
+def _walk(aligner, tokenizer, text):
     """``(n_a, n_b, groups, links)`` by comparing the ends of both token lists."""
     wanted = (" " + (text or "")).encode()
-    sides = [(aligner.a.encode(" " + (text or ""), add_special_tokens=False).ids, aligner.bytes_a),
+    sides = [(tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids, aligner.bytes_a),
              (aligner.b.encode(text or ""), aligner.bytes_b)]
     tokens = [[table[i].as_py() for i in ids] for ids, table in sides]
     if not text or any(b"".join(side) != wanted for side in tokens):
@@ -34,7 +35,9 @@ def test_alignment_equals_a_plain_walk(spark, files, odd_texts, data_root):
     texts = [t and t[:300] for t in odd_texts] + ["a\0 b  c", "  x　y", "ﬁ ½ ​", "</s><0x41>"]
     texts += [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(60).collect()]
     aligner = alignment.Aligner(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
-    walked = [_walk(aligner, text) for text in texts]
+    tokenizer = Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
+    walked = [_walk(aligner, tokenizer, text) for text in texts]
     counts = Counter(link for *_, links in walked for link in links)
     most = Counter()
     for (_, b), n in counts.items():
