@@ -184,7 +184,7 @@ class Aligner:
 
 def _align_batches(batches: Iterable[pa.RecordBatch], tokenizer: str, model: bytes) -> Iterator[pa.RecordBatch]:
     aligner = built(Aligner, tokenizer, model)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, most_bytes=2 << 20):
         n_a, n_b, n_groups, groups, links = aligner.align(pc.fill_null(batch.column("text"), ""))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), n_a, n_b, n_groups, groups, links],
