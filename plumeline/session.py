@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +83,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+_WRITTEN: list[str] = []
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def stage(df, label: str):
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -90,8 +100,30 @@ def stage(df, label: str):
     instead of decoding the text again. This is the same table a landing job would
     keep; the staged copy also survives the loss of an executor.
     """
-    import uuid
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:12]}"
+    path = scratch_path(spark, f"staged/{label}")
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession):
+    """Deletes the copies that ``stage`` writes inside the block when it ends.
+
+    For steps that write their result before the block ends, so that nothing reads the copies
+    any more.
+    """
+    before = len(_WRITTEN)
+    try:
+        yield
+    finally:
+        for path in _WRITTEN[before:]:
+            remove_written(spark, path)
+        del _WRITTEN[before:]
