@@ -161,15 +161,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", width: int = 5, t
         F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("key").alias("first_key"),
         *(F.min(F.get("paths", F.lit(r))).alias(f"p{r}") for r in range(runs))), "distinct-sets")
     ends = sets.select("node", "copies", F.array(*(f"p{r}" for r in range(runs))).alias("paths"))
-    spread = ends.select("*", F.posexplode("paths").alias("run", "path"))
+    # Only a set's number goes along its paths; what it holds is fetched where it meets another.
+    spread = ends.select("node", F.posexplode("paths").alias("run", "path"))
+    met = spread.groupBy("run", "path").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"),
+                                            F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    meetings = stage(spread.join(met, ["run", "path"]).join(ends, "node"), "meetings")
     # A bucket whose sets all met in one earlier run has nothing new to compare.
     known = F.lit(False)
     for r in range(runs):
         ending = F.get("paths", F.lit(r))
         known |= (F.lit(r) < F.col("run")) & (F.min(ending) == F.max(ending))
-    buckets = spread.groupBy("run", "path").agg(F.count(F.lit(1)).alias("n"), known.alias("known")).where(
-        "n > 1 and not known").select("run", "path", F.ceil(F.col("n") / block_sets).alias("blocks"))
-    members = spread.join(buckets, ["run", "path"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    buckets = meetings.groupBy("run", "path").agg(known.alias("known")).where("not known").select("run", "path")
+    members = meetings.join(buckets, ["run", "path"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     shingles = sketches.select(F.col("row").alias("node"), "shingles")
     pairs = members.join(shingles, "node").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumns(
