@@ -8,7 +8,8 @@ rest into sequences. Each stage reads what the one before it has written.
     sequences = run(spark, "/data/corpus")     # holds documents.parquet and labels.parquet
 
 The tokenizer of the last stage comes from the folder in ``TOKENIZER_DIR``. Rows are kept or
-dropped one by one: nulls, repeated rows and further columns pass through unchanged.
+dropped one by one: nulls, repeated rows and further columns pass through unchanged, and an
+empty table gives no sequences. A stage takes documents that were read from Parquet files.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plumeline.llm import language_id, near_duplicates, packing, personal_data, quality_rules
 from plumeline.llm.queries import held_out
-from plumeline.session import stage
+from plumeline.session import passing_stages, remove_written, scratch_path, stage
 
 
 def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
@@ -44,10 +45,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near copies."""
-    rows = stage(_wrapped(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    classes = near_duplicates.near_duplicates(rows.select("_row", F.col("_document.text").alias("text")), key="_row")
-    first = classes.where(F.col("class_id") == F.col("_row")).select("_row")
-    return rows.join(first, "_row", "left_semi").select("_document.*")
+    # A row's place in its file names it, so no numbered copy of the documents is needed.
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_row")
+    rows = _wrapped(docs, "text", place)
+    classes = near_duplicates.near_duplicates(rows.select("_row", "text"), key="_row")
+    others = classes.where(F.col("class_id") != F.col("_row")).select("_row")
+    return rows.join(others, "_row", "left_anti").select("_document.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents of a folder; returns the packed pieces.
+
+    Only the last stage's table is left: what a stage has written goes once the next is done.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with passing_stages(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            remove_written(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
