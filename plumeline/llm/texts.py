@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 yield batch.slice(start, stop - start)
 
 
-@lru_cache(maxsize=1)
+_BUILT: dict[tuple, object] = {}
+
+
 def built(kind: Callable, *arguments):
     """``kind(*arguments)``, kept for the next task of the same Python worker.
 
     A worker serves many operators one after another. It keeps what the last one built and
-    lets go of the rest.
+    lets go of that before it builds anew, so the two never take memory together.
     """
-    return kind(*arguments)
+    key = (kind, *arguments)
+    if key not in _BUILT:
+        _BUILT.clear()
+        _BUILT[key] = kind(*arguments)
+    return _BUILT[key]
 
 
 class Memo:
