@@ -11,8 +11,7 @@ from plumeline.functions.parsing import truncate_to_minute
 def approx_reporting_stations(methane: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC minute, a HyperLogLog++ estimate of the distinct reporting stations.
 
-    With ``rsd = 0.01`` the standard error is 1%; small counts are kept exactly by the
-    sketch's sparse form.
+    With ``rsd = 0.01`` the standard error is 1%, for small counts too.
     """
     return methane.groupBy(truncate_to_minute(F.col("ts")).alias("minute")).agg(
         F.approx_count_distinct("station_id", rsd).cast("double").alias("approx_stations"))

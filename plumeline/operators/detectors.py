@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeline.functions.parsing import INTEGER_PATTERN
 from plumeline.operators.averages import with_baseline, with_peer_baseline
 from plumeline.operators.sequence import SLICE, ahead_within, near_slices, previous_within
 from plumeline.params import DEFAULT, Params
@@ -82,6 +83,41 @@ def uncorroborated_warnings(warnings: DataFrame, params: Params = DEFAULT) -> Da
             .select(*warnings.columns))
 
 
+def nearest_confirmations(uncorroborated: DataFrame, warnings: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """How many of the nearest sensors of other sites warned close to each uncorroborated warning.
+
+    A warning's ``neighbors`` list names its nearest sensors; a sensor confirms it with a
+    warning less than ``alert_within`` before or after. Warnings are summed up per sensor and
+    slot of that width: one in the same slot always confirms, the last of the slot before and
+    the first of the slot after may. A lookup by sensor and slot therefore replaces the search
+    in time. Equal lists at one station and moment are looked up once.
+    """
+    width = params.alert_within * 1_000_000
+    slot = F.floor(F.col("us") / width)
+    heard = warnings.select("station_id", _micros("ts").alias("us")).groupBy("station_id", slot.alias("slot")).agg(
+        F.min("us").alias("first"), F.max("us").alias("last"))
+    near = heard.select("station_id", "first", "last", F.explode(F.array(
+        *(F.struct((F.col("slot") + step).alias("slot"), F.lit(step).alias("step")) for step in (-1, 0, 1)))).alias("at"))
+    near = near.groupBy(F.col("station_id").alias("sensor"), F.col("at.slot").alias("slot")).agg(
+        F.max(F.col("at.step") == 0).alias("same"),
+        F.max(F.when(F.col("at.step") == 1, F.col("last"))).alias("before"),
+        F.min(F.when(F.col("at.step") == -1, F.col("first"))).alias("after"))
+
+    place = ["station_id", "neighbors", "us"]
+    lone = uncorroborated.select("*", _micros("ts").alias("us")).withColumn("neighbors", F.coalesce("neighbors", F.lit("")))
+    entries = F.transform(F.split("neighbors", ","), lambda e: F.when(F.trim(e).rlike(INTEGER_PATTERN), F.trim(e).try_cast("bigint")))
+    sensors = F.array_distinct(F.filter(entries, lambda e: e.isNotNull() & (e != F.col("station_id"))))
+    lists = lone.groupBy(place).agg(F.min("seq").alias("ask")).withColumn("sensors", sensors)
+    found = lists.select("ask", "us", slot.alias("slot"), F.explode("sensors").alias("sensor")).join(
+        near, ["sensor", "slot"]).where(F.col("same") | (F.col("us") - F.col("before") < width)
+                                        | (F.col("after") - F.col("us") < width))
+    counts = found.groupBy("ask").agg(F.count(F.lit(1)).alias("n_confirming"))
+    counted = lists.join(counts, "ask", "left").select(
+        *place, F.size("sensors").cast("long").alias("n_nearest"), F.coalesce("n_confirming", F.lit(0)).alias("n_confirming"))
+    return lone.join(counted, place).select(
+        "seq", "station_id", "group_id", "ts", "concentration", "n_nearest", "n_confirming")
+
+
 def confirmed_readings(readings: DataFrame, uncorroborated: DataFrame) -> DataFrame:
     """Readings minus the uncorroborated warnings (matched by ``seq``)."""
     return readings.join(uncorroborated.select("seq"), on="seq", how="left_anti") \
@@ -101,13 +137,15 @@ def anomalous_readings(readings: DataFrame, params: Params = DEFAULT, mode: str
                                         | (c < F.lit(params.fault_floor))))
 
 
-def faulty_sensors(anomalies: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def faulty_sensors(anomalies: DataFrame, params: Params = DEFAULT, completing: tuple[str, ...] = ()) -> DataFrame:
     """Anomalies that start a run of ``fault_count`` anomalies within ``fault_within``.
 
     Normal readings between anomalies are skipped; every anomaly may start a run, so
     runs overlap. The row is the first anomaly, with ``detected_ts`` the last one's ts.
+    ``completing`` names columns of the last anomaly to add, as ``completing_<name>``.
     """
-    ahead = ahead_within(anomalies, STATION, params.fault_count - 1, [], params.fault_within,
+    ahead = ahead_within(anomalies, STATION, params.fault_count - 1, list(completing), params.fault_within,
                          params.chunk_seconds)
     hits = ahead.where(F.col("ahead_ts").isNotNull())
-    return hits.select(*anomalies.columns, F.col("ahead_ts").alias("detected_ts"))
+    return hits.select(*anomalies.columns, F.col("ahead_ts").alias("detected_ts"),
+                       *(F.col(f"ahead_{c}").alias(f"completing_{c}") for c in completing))

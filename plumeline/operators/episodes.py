@@ -17,13 +17,18 @@ def _label_by_latest_start(rows: DataFrame, starts: DataFrame, keys: list[str],
     return labelled.withColumn("period_start", F.col("_s.start")).drop("_s")
 
 
-def leak_episodes(alerts: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per site, alerts split into episodes wherever ``episode_gap`` or more passes quietly."""
-    a = alerts.select("group_id", "station_id", "ts", "seq", "concentration")
+def _in_episodes(alerts: DataFrame, params: Params, *columns: str) -> DataFrame:
+    """Alerts with ``period_start``, the start of their episode."""
+    a = alerts.select("group_id", "station_id", "ts", "seq", "concentration", *columns)
     paired = previous_row(a, ["group_id"], [], params.chunk_seconds)
     gap_us = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))
     starts = paired.where(F.col("prev_ts").isNull() | (gap_us >= params.episode_gap * 1_000_000))
-    labelled = _label_by_latest_start(a, starts, ["group_id"], params)
+    return _label_by_latest_start(a, starts, ["group_id"], params)
+
+
+def leak_episodes(alerts: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per site, alerts split into episodes wherever ``episode_gap`` or more passes quietly."""
+    labelled = _in_episodes(alerts, params)
     return labelled.groupBy("group_id", F.col("period_start").alias("episode_start")).agg(
         F.max("ts").alias("episode_end"), F.count(F.lit(1)).alias("n_alerts"),
         F.countDistinct("station_id").alias("n_stations"),
@@ -42,6 +47,33 @@ def fault_episodes(faults: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.max("detected_ts").alias("end_ts"), F.count(F.lit(1)).alias("n_faults"))
 
 
+def leak_incidents(alerts: DataFrame, faults: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Leak episodes with their position and how many alerting stations were faulty meanwhile.
+
+    The position is that of the greatest concentration, the earliest one among equals. A
+    station was faulty if one of its fault periods overlaps or touches the episode. Its
+    periods never overlap each other, so only the last one that began by the episode's end
+    can: one lookup per station and episode, however many periods there are.
+    """
+    labelled = _in_episodes(alerts, params, "latitude", "longitude")
+    # The greatest concentration with the least (ts, seq): both times counted backwards.
+    peak = F.struct("concentration", -F.unix_micros("ts"), -F.col("seq"), "latitude", "longitude")
+    per_station = labelled.groupBy("group_id", "station_id", F.col("period_start").alias("episode_start")).agg(
+        F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), F.max(peak).alias("peak"))
+    ends = per_station.groupBy("group_id", "episode_start").agg(F.max("last").alias("episode_end"))
+    stations = per_station.join(ends, ["group_id", "episode_start"]).select(
+        "*", F.col("episode_end").alias("ts"), F.unix_micros("episode_start").alias("seq"))
+    periods = fault_episodes(faults, params).select(
+        "group_id", "station_id", F.col("start_ts").alias("ts"), F.lit(0).cast("long").alias("seq"),
+        F.struct("end_ts").alias("_fault"))
+    checked = last_value_before(periods, stations, ["group_id", "station_id"], "_fault", params.chunk_seconds)
+    return checked.groupBy("group_id", "episode_start", "episode_end").agg(
+        F.sum("n").alias("n_alerts"), F.count(F.lit(1)).alias("n_stations"), F.max("peak").alias("_peak"),
+        F.count_if(F.col("_fault.end_ts") >= F.col("episode_start")).alias("n_faulty_stations")).select(
+        "group_id", "episode_start", "episode_end", "n_alerts", "n_stations",
+        F.col("_peak.concentration").alias("max_concentration"), "_peak.latitude", "_peak.longitude", "n_faulty_stations")
+
+
 def site_alert_summary(warnings: DataFrame, alerts: DataFrame,
                        uncorroborated: DataFrame) -> DataFrame:
     """Per site with warnings: counts of warnings, alerts and unconfirmed warnings, alert span."""

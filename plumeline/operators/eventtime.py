@@ -45,11 +45,6 @@ def late_readings(event_time: DataFrame) -> DataFrame:
         seconds_between(F.col("watermark"), F.col("ts")).alias("behind_seconds"))
 
 
-def on_time(event_time: DataFrame) -> DataFrame:
-    """The rows a streaming job keeps."""
-    return event_time.where(~F.col("late"))
-
-
 def ordered_readings(on_time_methane: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Each on-time methane reading's 1-based position at its station in ``(ts, seq)`` order."""
     cols = ["station_id", "group_id", "ts", "seq", "concentration"]

@@ -84,3 +84,21 @@ def status_history(events: DataFrame, params=None) -> DataFrame:
     return nxt.select("station_id", "group_id", "seq", "alert_status", "device_status",
                       "concentration", F.col("detected_ts").alias("valid_from"),
                       F.col("ahead_detected_ts").alias("valid_to"))
+
+
+def reconcile(live: DataFrame, full: DataFrame) -> DataFrame:
+    """Events of a live job beside those of the full readings, one row per ``(seq, device_status)``.
+
+    ``outcome`` is ``missed`` if only the full readings give the event, ``withdrawn`` if only
+    the live job did, ``changed`` if its concentration or detection time differs, else ``same``.
+    """
+    key = ["seq", "device_status"]
+    side = lambda df, name: df.select(*key, F.struct("station_id", "group_id", "ts", "concentration", "detected_ts").alias(name))
+    both = side(live, "live").join(side(full, "full"), key, "full")
+    same = (F.col("live.concentration").eqNullSafe(F.col("full.concentration"))
+            & F.col("live.detected_ts").eqNullSafe(F.col("full.detected_ts")))
+    outcome = F.when(F.col("live").isNull(), "missed").when(F.col("full").isNull(), "withdrawn").when(
+        same, "same").otherwise("changed")
+    event = F.coalesce("full", "live")
+    return both.select(*key, *(event[c].alias(c) for c in ("station_id", "group_id", "ts")), outcome.alias("outcome"), *(
+        F.col(f"{name}.{c}").alias(f"{name}_{c}") for name in ("live", "full") for c in ("concentration", "detected_ts")))

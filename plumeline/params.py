@@ -30,6 +30,7 @@ class Params:
     temp_coeff: float = 2.0
     # dashboard freshness
     fresh_within: int = 10
+    poll_every: int = 4
     # episode and gap reports
     episode_gap: int = 60
     max_gap: int = 60

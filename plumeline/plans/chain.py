@@ -6,7 +6,8 @@ faults, status events) as DataFrames built on demand. The decoded readings and t
 calibrated readings are staged once as Parquet in the shared checkpoint folder, since
 every detector reads them (and their per-slice summaries read them again); a staging
 is reused by later queries of the same session while the input files are unchanged.
-The detectors above them are lazy plans that Spark optimises as a whole.
+The detectors above them are lazy plans that Spark optimises as a whole. ``network`` is the
+prefix of another network's feed tables in the same folder, such as ``synced_``.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ _STAGED: dict[tuple, DataFrame] = {}
 
 
 class Chain:
-    def __init__(self, spark: SparkSession, folder: str, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, folder: str, params: Params = DEFAULT, network: str = ""):
         apply_defaults(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.params = params
+        self.network = network
 
     def table(self, name: str) -> DataFrame:
         return feeds.read_table(self.spark, f"{self.folder}/{name}.parquet")
@@ -42,11 +44,11 @@ class Chain:
     # raw feeds
     @property
     def methane_feed(self) -> DataFrame:
-        return self.table("methane_feed")
+        return self.table(f"{self.network}methane_feed")
 
     @property
     def temperature_feed(self) -> DataFrame:
-        return self.table("temperature_feed")
+        return self.table(f"{self.network}temperature_feed")
 
     # typed readings
     @property
@@ -71,10 +73,10 @@ class Chain:
             decode = feeds.decode_methane_feed if kind == "methane" else feeds.decode_temperature_feed
             cols = feeds.METHANE_COLUMNS if kind == "methane" else feeds.TEMPERATURE_COLUMNS
             first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
-            return decode(self.table(f"{kind}_feed")).select(
+            return decode(self.table(f"{self.network}{kind}_feed")).select(
                 *cols, "arrival_ts", "reason", first.alias("first_station"),
                 F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
-        return self._staged(f"decoded_{kind}", (f"{kind}_feed",), build)
+        return self._staged(f"decoded_{kind}", (f"{self.network}{kind}_feed",), build)
 
     @cached_property
     def decoded_methane(self) -> DataFrame:
@@ -97,7 +99,7 @@ class Chain:
     # detection steps
     @cached_property
     def calibrated(self) -> DataFrame:
-        return self._staged("calibrated", ("methane_feed", "temperature_feed"),
+        return self._staged("calibrated", tuple(f"{self.network}{kind}_feed" for kind in ("methane", "temperature")),
                             lambda: calibration.calibrate(self.staged_methane,
                                                           self.staged_temperature, self.params))
 

@@ -8,8 +8,6 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +15,12 @@ from plumeline.functions.parsing import utc_date
 from plumeline.operators import averages, calibration, detectors, serving
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
-from plumeline.session import checkpoint_dir, materialize, stage
+from plumeline.session import materialize, scratch_path, stage
 from plumeline.sources import feeds
-from plumeline.sources.sinks import SnapshotTable, append_new, write_json_document
+from plumeline.sources.sinks import SnapshotTable, append_new, table_exists, write_json_document
 from plumeline.streaming.loaders import HISTORY_COLUMNS, upsert_status
-
-
-def _scratch(spark: SparkSession, kind: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
+from plumeline.streaming.processor import published_records
+from plumeline.streaming.publisher import FileTopics, KafkaTopics, TopicPublisher
 
 
 # ---------------------------------------------------------------- station average history
@@ -44,7 +40,7 @@ def append_average_history(means: DataFrame, path: str) -> None:
 
 def station_average(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the rolling means of the feeds into the station average history."""
-    out = out or _scratch(spark, "station-average")
+    out = out or scratch_path(spark, "station-average")
     c = Chain(spark, folder)
     append_average_history(averages.rolling_average(c.calibrated, c.params), out)
     return spark.read.parquet(out).drop("window_end_date")
@@ -54,7 +50,7 @@ def station_average(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def status_loader_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the status feed into the status table as a new snapshot version."""
-    out = out or _scratch(spark, "status-loader")
+    out = out or scratch_path(spark, "status-loader")
     c = Chain(spark, folder)
     table = SnapshotTable(spark, out)
     prior = table.current()
@@ -67,7 +63,7 @@ def status_loader_job(spark: SparkSession, folder: str, out: str | None = None)
 
 def average_loader_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append each average-feed record (by seq, once) to the history by received date."""
-    out = out or _scratch(spark, "average-loader")
+    out = out or scratch_path(spark, "average-loader")
     c = Chain(spark, folder)
     rows = feeds.average_feed_records(c.table("average_feed")).select(
         *HISTORY_COLUMNS[:-1], F.current_timestamp().alias("update_timestamp"),
@@ -93,7 +89,7 @@ def feed_ingest_job(spark: SparkSession, folder: str, out: str | None = None) ->
     is repeated over the same load, so each record lands once. The offsets have one row per
     topic partition, so they are broadcast safely.
     """
-    out = (out or _scratch(spark, "feed-ingest")).rstrip("/")
+    out = (out or scratch_path(spark, "feed-ingest")).rstrip("/")
     c = Chain(spark, folder)
     offsets = SnapshotTable(spark, f"{out}/offsets")
     load = max(offsets.versions(), default=0) + 1
@@ -132,7 +128,7 @@ def landed(spark: SparkSession, out: str, table: str) -> DataFrame:
 
 def dashboard_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Refresh the map data: markers for every station and the JSON document."""
-    out = (out or _scratch(spark, "dashboard")).rstrip("/")
+    out = (out or scratch_path(spark, "dashboard")).rstrip("/")
     status = Chain(spark, folder).table("station_state")
     write_json_document(serving.status_json(status), f"{out}/map_json")
     return serving.dashboard(status)
@@ -147,7 +143,7 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
     Writes the typed archive readings, the quarantine, the station average history and
     the status table built from the events; returns the status events.
     """
-    out = (out or _scratch(spark, "history-replay")).rstrip("/")
+    out = (out or scratch_path(spark, "history-replay")).rstrip("/")
     c = Chain(spark, folder)
     # Decode the files once; the readings and the quarantine both come from it.
     decoded = stage(feeds.decode_archive(c.table("sensor_files")), "archive")
@@ -163,7 +159,7 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
     temperature = archive.where(F.col("kind") == "temperature").select(
         "station_id", "group_id", "ts", F.col("value").alias("temperature"), "latitude",
         "longitude", seq)
-    calibrated = materialize(calibration.calibrate(methane, temperature, c.params))
+    calibrated = stage(calibration.calibrate(methane, temperature, c.params), "calibrated")
     warnings = detectors.leak_warnings(calibrated, c.params)
     alerts = detectors.leak_alerts(warnings, c.params)
     faults = detectors.faulty_sensors(detectors.anomalous_readings(calibrated, c.params), c.params)
@@ -177,28 +173,23 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
 
 # ---------------------------------------------------------------- output feeds
 
-def publish_feeds(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet",
-                  options: dict | None = None) -> DataFrame:
-    """Publish alert and fault lines to the status feed and mean lines to the average feed.
+def publish_feeds(spark: SparkSession, folder: str, out: str | None = None,
+                  topics: FileTopics | KafkaTopics | None = None) -> DataFrame:
+    """Publish alert and fault lines to the status topic and mean lines to the average topic.
 
-    With a file format the records land at ``out`` partitioned by topic; the write
-    replaces the previous run's output and Spark's commit protocol discards failed task
-    attempts, so over any number of attempts each record is written once. With
-    ``fmt="kafka"`` the records go to the broker (which gives at-least-once delivery).
+    The records are first written to ``out`` and then sent to ``topics``, by default a Parquet
+    table under ``out``. A run that was stopped goes on where it was: it sends the records that
+    are still missing, and a finished one sends nothing again. Take a new ``out`` for new feeds.
     """
-    from plumeline.functions import records
-    c = Chain(spark, folder)
-    faults = detectors.faulty_sensors(detectors.anomalous_readings(c.calibrated, c.params), c.params)
-    status_lines = c.alerts.select(records.status_line(0, 1, 0).alias("line")).unionByName(
-        faults.select(records.status_line(0, 0, 1).alias("line")))
-    average_lines = averages.rolling_average(c.calibrated, c.params).select(
-        records.average_line().alias("line"))
-    published = status_lines.select(F.lit("status").alias("topic"), "line").unionByName(
-        average_lines.select(F.lit("average").alias("topic"), "line"))
-    if fmt == "kafka":
-        published.select("topic", F.col("line").alias("value")).write.format("kafka") \
-            .options(**(options or {})).save()
-        return published
-    out = (out or _scratch(spark, "published")).rstrip("/")
-    published.write.mode("overwrite").partitionBy("topic").format(fmt).save(out)
-    return spark.read.format(fmt).load(out).select("topic", "line")
+    out = (out or scratch_path(spark, "published")).rstrip("/")
+    if not table_exists(spark, f"{out}/records"):
+        c = Chain(spark, folder)
+        readings = c.calibrated.withColumn("arrival_ts", F.lit(None).cast("timestamp"))
+        anomalies = detectors.anomalous_readings(readings, c.params)
+        alerts = detectors.leak_alerts(detectors.leak_warnings(readings, c.params), c.params)
+        published_records(alerts, detectors.faulty_sensors(anomalies, c.params, ("seq", "arrival_ts")),
+                          averages.rolling_average(readings, c.params)).select("topic", "line", "record") \
+            .write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    TopicPublisher(spark, f"{out}/ledger", topics or FileTopics(spark, f"{out}/topics")).publish(records, 0)
+    return records.select("topic", "line")

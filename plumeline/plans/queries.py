@@ -17,7 +17,7 @@ from plumeline.operators import approx, averages, calibration, detectors, episod
 from plumeline.operators import quality, serving
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain, ReadingsChain
-from plumeline.session import checkpoint_dir, materialize
+from plumeline.session import checkpoint_dir, materialize, scratch_path
 from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable
 
@@ -40,9 +40,21 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return bad(c.decoded_methane, "methane").unionByName(bad(c.decoded_temperature, "temperature"))
 
 
-def load_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings of the archive TSV files."""
-    return feeds.load_history(Chain(spark, folder).table("sensor_files"))
+def load_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the archive TSV files into a table of typed readings, with a quarantine beside it.
+
+    One pass over the lines writes both: ``out`` holds the readings under ``table=readings`` and
+    the lines that fail decoding, with their reason, under ``table=quarantine``. A rerun
+    replaces them.
+    """
+    out = out or scratch_path(spark, "archive")
+    lines = feeds.decode_archive(Chain(spark, folder).table("sensor_files"))
+    bad = F.col("reason").isNotNull()
+    columns = [*feeds.ARCHIVE_COLUMNS, "line", "reason"]
+    tabled = lines.withColumn("line", F.when(bad, F.col("line"))).select(
+        *columns, F.when(bad, "quarantine").otherwise("readings").alias("table"))
+    tabled.write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.schema(tabled.schema).parquet(out).where("table = 'readings'").select(*feeds.ARCHIVE_COLUMNS)
 
 
 def ingest_status_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,6 +339,19 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.fault_episodes(materialize(c.faults("own")), c.params)
 
 
+def leak_incident_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leak episode with its position and how many of the alerting sensors were faulty."""
+    c = Chain(spark, folder)
+    return episodes.leak_incidents(materialize(c.alerts), materialize(c.faults("own")), c.params)
+
+
+def nearest_sensor_confirmation(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncorroborated warnings with how many nearest sensors of other sites warned as well."""
+    c = Chain(spark, folder)
+    warnings = materialize(c.warnings)
+    return detectors.nearest_confirmations(detectors.uncorroborated_warnings(warnings, c.params), warnings, c.params)
+
+
 def site_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Warnings, alerts and unconfirmed warnings per site."""
     c = Chain(spark, folder)

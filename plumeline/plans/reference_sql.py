@@ -511,3 +511,58 @@ SELECT c.station_id, c.group_id, c.n, coalesce(o.k, 0) AS n_anomalous,
        coalesce(p.k, 0) / c.n AS share_anomalous_peer
 FROM c LEFT JOIN o USING (station_id, group_id) LEFT JOIN p USING (station_id, group_id)
 LEFT JOIN f USING (station_id, group_id)"""
+
+
+NEAREST_SENSOR_CONFIRMATION_SQL = f"""
+WITH u AS ({UNCORROBORATED_WARNINGS_SQL}), w AS (SELECT DISTINCT station_id, ts FROM ({LEAK_WARNINGS_SQL})),
+n AS (SELECT DISTINCT u.seq, u.ts, CAST(trim(e.x, ' ') AS BIGINT) AS sensor
+      FROM u, unnest(string_split(coalesce(u.neighbors, ''), ',')) AS e(x)
+      WHERE regexp_full_match(trim(e.x, ' '), {_INT}) AND CAST(trim(e.x, ' ') AS BIGINT) <> u.station_id),
+c AS (SELECT seq, count(*) AS n_nearest, count(*) FILTER (WHERE EXISTS (
+        SELECT 1 FROM w WHERE w.station_id = n.sensor AND abs(epoch_us(w.ts) - epoch_us(n.ts)) < 20000000)) AS n_confirming
+      FROM n GROUP BY seq)
+SELECT seq, u.station_id, u.group_id, u.ts, u.concentration, coalesce(n_nearest, 0) AS n_nearest,
+       coalesce(n_confirming, 0) AS n_confirming
+FROM u LEFT JOIN c USING (seq)"""
+
+LEAK_INCIDENT_JOB_SQL = f"""
+WITH e AS ({LEAK_EPISODES_SQL}), a AS ({LEAK_ALERTS_SQL}), f AS ({FAULT_EPISODES_SQL}),
+m AS (SELECT e.*, a.station_id, a.latitude, a.longitude,
+             row_number() OVER (PARTITION BY e.group_id, episode_start ORDER BY a.concentration DESC, a.ts, a.seq) AS place
+      FROM e JOIN a ON a.group_id = e.group_id AND a.ts BETWEEN episode_start AND episode_end)
+SELECT group_id, episode_start, episode_end, n_alerts, n_stations, max_concentration,
+       max(latitude) FILTER (WHERE place = 1) AS latitude, max(longitude) FILTER (WHERE place = 1) AS longitude,
+       count(DISTINCT station_id) FILTER (WHERE EXISTS (
+         SELECT 1 FROM f WHERE f.group_id = m.group_id AND f.station_id = m.station_id
+                           AND f.start_ts <= m.episode_end AND f.end_ts >= m.episode_start)) AS n_faulty_stations
+FROM m GROUP BY ALL"""
+
+FRESH_STATUS_STREAM_SQL = f"""
+WITH r AS ({INGEST_STATUS_FEED_SQL}),
+s AS (SELECT *, CAST(ceil(epoch_us(arrival_ts) / 4000000.0) AS BIGINT) * 4000000 + k.step * 4000000 AS poll
+      FROM r, (VALUES (0), (1), (2)) AS k(step))
+SELECT make_timestamp(poll) AS poll_ts, station_id, group_id, concentration, latitude, longitude, warning_status,
+       alert_status, device_status, arrival_ts AS update_timestamp
+FROM s WHERE epoch_us(arrival_ts) > poll - 10000000
+QUALIFY row_number() OVER (PARTITION BY poll, station_id ORDER BY arrival_ts DESC, seq DESC) = 1"""
+
+
+def _on_synced(sql: str) -> str:
+    return sql.replace("temperature_feed", "synced_temperature_feed").replace("methane_feed", "synced_methane_feed")
+
+
+LIVE_MONITORING_JOB_SQL = _on_synced(f"""
+SELECT CASE WHEN device_status = 1 THEN 'fault' ELSE 'alert' END AS kind, seq, group_id, station_id, ts AS event_ts,
+       concentration, latitude, longitude FROM ({STREAM_PROCESSOR_JOB_SQL})
+UNION ALL SELECT 'mean', 0, group_id, station_id, window_end, concentration, latitude, longitude
+FROM ({ROLLING_AVERAGE_STREAM_SQL})""")
+
+LIVE_RECONCILIATION_JOB_SQL = _on_synced(f"""
+WITH l AS ({STREAM_PROCESSOR_JOB_SQL}), f AS ({STATUS_EVENTS_SQL})
+SELECT seq, device_status, coalesce(f.station_id, l.station_id) AS station_id,
+       coalesce(f.group_id, l.group_id) AS group_id, coalesce(f.ts, l.ts) AS ts,
+       CASE WHEN l.ts IS NULL THEN 'missed' WHEN f.ts IS NULL THEN 'withdrawn'
+            WHEN l.concentration <> f.concentration OR l.detected_ts <> f.detected_ts THEN 'changed' ELSE 'same' END AS outcome,
+       l.concentration AS live_concentration, l.detected_ts AS live_detected_ts,
+       f.concentration AS full_concentration, f.detected_ts AS full_detected_ts
+FROM l FULL JOIN f USING (seq, device_status)""")

@@ -8,7 +8,7 @@ outputs, and it writes under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,44 +16,38 @@ from pyspark.sql import functions as F
 from plumeline.operators import averages, calibration
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
-from plumeline.session import apply_defaults, checkpoint_dir
+from plumeline.session import apply_defaults, materialize, scratch_path
+from plumeline.sources.sinks import SnapshotTable, fingerprint
 from plumeline.streaming.loaders import AverageLoaderStream, StatusLoaderStream
+from plumeline.streaming.polls import FreshStatusStream
 from plumeline.streaming.processor import DetectionStream
 from plumeline.streaming.sources import FeedStream
 
-_RUNS: dict[tuple[str, str, str], object] = {}
+_RUNS: dict[tuple, object] = {}
 
 
-def _scratch(spark: SparkSession, kind: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}"
-
-
-def _key(spark: SparkSession, folder: str, kind: str):
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
+def _replayed(spark: SparkSession, folder: str, kind: str, tables: tuple[str, ...], build):
+    """The job that ``build`` makes and runs, kept for this session while its tables are unchanged."""
+    files = tuple(fingerprint(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in tables)
+    key = (spark.sparkContext.applicationId, kind, files)
+    if key not in _RUNS:
+        _RUNS[key] = build(scratch_path(spark, kind))
+        _RUNS[key].run()
+    return _RUNS[key]
 
 
-def detection(spark: SparkSession, folder: str) -> DetectionStream:
-    """The detection job replayed over ``folder`` (run once per session and folder)."""
+def detection(spark: SparkSession, folder: str, network: str = "") -> DetectionStream:
+    """The detection job replayed over the feeds of ``network`` (see ``Chain``)."""
     apply_defaults(spark)
-    key = _key(spark, folder, "detection")
-    if key not in _RUNS:
-        c = Chain(spark, folder)
-        job = DetectionStream(spark, f"{c.folder}/methane_feed.parquet",
-                              f"{c.folder}/temperature_feed.parquet", _scratch(spark, "detection"),
-                              prior_status=c.table("station_state"))
-        job.run()
-        _RUNS[key] = job
-    return _RUNS[key]
+    c = Chain(spark, folder, network=network)
+    names = tuple(f"{network}{kind}_feed" for kind in ("methane", "temperature"))
+    return _replayed(spark, c.folder, "detection", (*names, "station_state"), lambda out: DetectionStream(
+        spark, *(f"{c.folder}/{name}.parquet" for name in names), out, prior_status=c.table("station_state")))
 
 
 def _source(spark: SparkSession, folder: str, kind: str) -> FeedStream:
-    key = _key(spark, folder, kind)
-    if key not in _RUNS:
-        job = FeedStream(spark, f"{folder.rstrip('/')}/{kind}_feed.parquet", kind,
-                         _scratch(spark, f"{kind}-source"))
-        job.run()
-        _RUNS[key] = job
-    return _RUNS[key]
+    return _replayed(spark, folder, f"{kind}-source", (f"{kind}_feed",), lambda out: FeedStream(
+        spark, f"{folder.rstrip('/')}/{kind}_feed.parquet", kind, out))
 
 
 def methane_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +93,7 @@ def faulty_sensors_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_processor_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live detection job; returns its status events."""
-    return detection(spark, folder).table("events").select(*status_ops.EVENT_COLUMNS)
-
-
-def published_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The records the live job published: status lines and average lines by topic."""
-    return detection(spark, folder).table("published").select("topic", "line")
+    return stream_processor_events(spark, folder)
 
 
 def station_status_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,45 +102,82 @@ def station_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_average_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The station average history appended by the live job."""
-    job = detection(spark, folder)
-    history = f"{job.out}/station_average"
-    from plumeline.plans.jobs import append_average_history
-    append_average_history(job.table("averages"), history)
-    return spark.read.parquet(history).select(
+    """The station average history, appended by each micro-batch of the live job."""
+    return detection(spark, folder).history().select(
         "station_id", "group_id", "window_start", "window_end", "concentration", "n",
         "latitude", "longitude", "update_timestamp")
 
 
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the live job rejected, with the micro-batch that took each one in."""
+    return detection(spark, folder).table("quarantine").withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def live_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the live job published, as their lines read back.
+
+    It runs on the feeds of the network with synchronised clocks, publishes alerts, faults and
+    means, and keeps the status table and the average history current.
+    """
+    sent = detection(spark, folder, "synced_").table("published")
+    fields, mean = F.split("line", ","), F.col("kind") == "mean"
+    number = lambda status, average: F.get(fields, F.when(mean, average).otherwise(status)).cast("double")
+    return sent.select(
+        "kind", "seq", F.get(fields, F.lit(1)).cast("long").alias("group_id"), F.get(fields, F.lit(0)).cast("long").alias("station_id"),
+        F.when(mean, F.col("event_ts")).otherwise(F.timestamp_millis(F.when(~mean, F.get(fields, F.lit(3))).cast("long"))).alias("event_ts"),
+        number(2, 2).alias("concentration"), number(4, 3).alias("latitude"), number(5, 4).alias("longitude"))
+
+
+def detection_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per status event, when its completing reading arrived and when the live job emitted it."""
+    sent = detection(spark, folder, "synced_").table("published").where("topic = 'status'")
+    waited = (F.unix_micros("emitted_ts") - F.unix_micros("arrival_ts")) / 1_000_000
+    return sent.select("seq", (F.col("kind") == "fault").cast("int").alias("device_status"), "station_id", "group_id",
+                       "detected_ts", "completing_seq", "arrival_ts", "emitted_ts", waited.alias("latency_seconds"))
+
+
+def live_reconciliation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What late readings changed: the live job's events beside those of the full feeds.
+
+    Also writes the status table that the full feeds give as a new version under ``out``, so
+    events that the live job raised wrongly leave no trace in it.
+    """
+    c = Chain(spark, folder, network="synced_")
+    full = materialize(c.events)
+    SnapshotTable(spark, out or scratch_path(spark, "corrected-status")).replace(
+        status_ops.merge_status(c.table("station_state"), status_ops.station_status(full)))
+    return status_ops.reconcile(stream_processor_events(spark, folder, "synced_"), full)
+
+
+def stream_processor_events(spark: SparkSession, folder: str, network: str = "") -> DataFrame:
+    """The live job's status events over the feeds of a network."""
+    return detection(spark, folder, network).table("events").select(*status_ops.EVENT_COLUMNS)
+
+
 def status_loader_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The status table loaded from the status feed as a stream."""
-    key = _key(spark, folder, "status-loader")
-    if key not in _RUNS:
-        c = Chain(spark, folder)
-        job = StatusLoaderStream(spark, f"{c.folder}/status_feed.parquet", c.table("station_state"),
-                                 _scratch(spark, "status-loader"))
-        job.run()
-        _RUNS[key] = job
-    return _RUNS[key].table()
+    c = Chain(spark, folder)
+    return _replayed(spark, c.folder, "status-loader", ("status_feed", "station_state"), lambda out: StatusLoaderStream(
+        spark, f"{c.folder}/status_feed.parquet", c.table("station_state"), out)).table()
 
 
 def average_loader_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The average history loaded from the average feed as a stream."""
-    key = _key(spark, folder, "average-loader")
-    if key not in _RUNS:
-        job = AverageLoaderStream(spark, f"{folder.rstrip('/')}/average_feed.parquet",
-                                  _scratch(spark, "average-loader"))
-        job.run()
-        _RUNS[key] = job
-    return _RUNS[key].table()
+    return _replayed(spark, folder, "average-loader", ("average_feed",), lambda out: AverageLoaderStream(
+        spark, f"{folder.rstrip('/')}/average_feed.parquet", out)).table()
 
 
-def live_recent_status(spark: SparkSession, folder: str, fresh_within: int = 10) -> DataFrame:
-    """The stations the dashboard shows as fresh right after the status feed is loaded.
+def fresh_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """At every poll of the map, the stations whose status was written in the last ten seconds."""
+    def build(out):
+        job = FreshStatusStream(spark, f"{folder.rstrip('/')}/status_feed.parquet", out)
+        job.tick(dt.datetime.now())  # the feed has ended, so its last polls are over
+        return job
+    return _replayed(spark, folder, "polls", ("status_feed",), build).table()
 
-    The status loader stream upserts the feed into the status table; the dashboard then
-    lists the rows written within ``fresh_within`` seconds of the current clock.
-    """
-    table = status_loader_stream(spark, folder)
-    since = F.current_timestamp() - F.make_dt_interval(secs=F.lit(fresh_within))
-    return table.where(F.col("update_timestamp") > since)
+
+def live_recent_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What the map shows now: the stations of the latest poll that had any."""
+    polls = fresh_status_stream(spark, folder)
+    latest = polls.agg(F.max("poll_ts").alias("poll_ts"))
+    return polls.join(latest, "poll_ts")

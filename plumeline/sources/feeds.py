@@ -100,25 +100,14 @@ def decode_temperature_feed(feed: DataFrame) -> DataFrame:
         .withColumn("seq", F.col("record_id"))
 
 
-def methane_readings(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
+def methane_readings(feed: DataFrame) -> DataFrame:
     """Typed methane readings: one row per accepted record, repeats kept."""
-    cols = METHANE_COLUMNS + (["arrival_ts"] if with_arrival else [])
-    return decode_methane_feed(feed).where(F.col("reason").isNull()).select(*cols)
+    return decode_methane_feed(feed).where(F.col("reason").isNull()).select(*METHANE_COLUMNS)
 
 
-def temperature_readings(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
+def temperature_readings(feed: DataFrame) -> DataFrame:
     """Typed temperature readings: one row per accepted record, repeats kept."""
-    cols = TEMPERATURE_COLUMNS + (["arrival_ts"] if with_arrival else [])
-    return decode_temperature_feed(feed).where(F.col("reason").isNull()).select(*cols)
-
-
-def rejected_records(methane_feed: DataFrame, temperature_feed: DataFrame) -> DataFrame:
-    """Records of either feed that fail decoding, with the first failing check."""
-    def bad(decoded: DataFrame, name: str) -> DataFrame:
-        return decoded.where(F.col("reason").isNotNull()).select(
-            F.lit(name).alias("feed"), "seq", "line", "reason")
-    return bad(decode_methane_feed(methane_feed), "methane").unionByName(
-        bad(decode_temperature_feed(temperature_feed), "temperature"))
+    return decode_temperature_feed(feed).where(F.col("reason").isNull()).select(*TEMPERATURE_COLUMNS)
 
 
 def decode_archive(files: DataFrame) -> DataFrame:

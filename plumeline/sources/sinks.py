@@ -1,8 +1,7 @@
 """Table sinks with rerun-safe semantics on plain Parquet.
 
-* ``append_new`` appends only rows whose key is not yet in the table. The key includes
-  the partition column, so Spark's dynamic partition pruning reads only the partitions
-  the new rows fall in. Re-running a job, or retrying it after a failure, adds nothing
+* ``append_new`` appends only rows whose key is not yet in the table. It compares them
+  with the stored rows of the partitions that the new rows fall in. Re-running a job, or retrying it after a failure, adds nothing
   twice; a failed write is rolled back by Spark's commit protocol.
 * ``SnapshotTable`` keeps a table that is replaced as a whole, such as the station
   status table. Each write goes to a new ``version=N`` folder; a version counts only
@@ -12,6 +11,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,11 +36,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def append_new(df: DataFrame, path: str, key: Sequence[str],
                partition_by: Sequence[str] = ()) -> int | None:
-    """Append the rows of ``df`` whose ``key`` is not in the table at ``path`` yet."""
+    """Append the rows of ``df`` whose ``key`` is not in the table at ``path`` yet.
+
+    ``key`` holds the ``partition_by`` columns. Their values in ``df`` (days, so few) become a
+    filter on the partitions of the table, so an append reads no more than it writes to.
+    """
     spark = df.sparkSession
     new = df
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
+        existing = spark.read.schema(df.schema).parquet(path).select(*key)
+        for column in partition_by:
+            touched = [row[0] for row in df.select(column).distinct().collect()]
+            existing = existing.where(F.col(column).isin(touched))
         new = df.join(existing, on=list(key), how="left_anti")
     writer = new.write.mode("append")
     if partition_by:
@@ -48,6 +56,40 @@ def append_new(df: DataFrame, path: str, key: Sequence[str],
     return None
 
 
+def write_note(spark: SparkSession, folder: str, number: int, note: dict) -> None:
+    """Commit a small numbered JSON file; it appears whole or not at all."""
+    fs, target = _fs(spark, f"{folder.rstrip('/')}/{number}.json")
+    _, draft = _fs(spark, f"{folder.rstrip('/')}/.{number}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(json.dumps(note).encode()))
+    stream.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(draft, target):
+        raise OSError(f"could not commit {target}")
+
+
+def read_note(spark: SparkSession, folder: str, number: int) -> dict | None:
+    """The note with this number, if it was committed."""
+    fs, path = _fs(spark, f"{folder.rstrip('/')}/{number}.json")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return json.loads(text)
+
+
+def latest_note(spark: SparkSession, folder: str) -> dict | None:
+    """The committed note with the greatest number."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    numbers = [int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit()]
+    return read_note(spark, folder, max(numbers)) if numbers else None
+
+
 class SnapshotTable:
     """A table replaced atomically by writing whole new versions."""
 
@@ -82,8 +124,19 @@ class SnapshotTable:
 
 
 def write_json_document(objects: DataFrame, path: str) -> None:
-    """Write a ``json`` column of objects as a JSON Lines document, replacing the last one."""
-    objects.select("json").write.mode("overwrite").text(path)
+    """Write a ``json`` column of objects as one JSON array, replacing the last one.
+
+    The part files, read in the order of their names, are the document: the first line opens
+    the array, the last closes it, and every object but the first follows a comma. Spark sorts
+    and writes the parts in parallel.
+    """
+    marked = objects.select("json", F.monotonically_increasing_id().alias("row")).checkpoint(eager=True)
+    first = marked.agg(F.min("row").alias("first"))
+    comma = F.when(F.col("row") > F.col("first"), ",").otherwise("")
+    lines = marked.join(F.broadcast(first), F.col("row") >= F.col("first")).select(
+        F.lit(1).alias("part"), "row", F.concat(comma, "json").alias("value"))
+    ends = objects.sparkSession.createDataFrame([(0, 0, "["), (2, 0, "]")], "part int, row long, value string")
+    lines.unionByName(ends).orderBy("part", "row").select("value").write.mode("overwrite").text(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -5,11 +5,7 @@ handled by ``foreachBatch`` with the same DataFrame operators as the batch jobs:
 
 1. **Decode and drop late rows.** A row is late when its event time is at or before
    its feed's watermark on arrival: the greatest event time that feed has delivered
-   before it, minus ``max_delay``. The greatest event time per feed is carried from
-   batch to batch in a small state table, and inside a batch the running maximum is
-   taken in arrival order. Kept rows are appended to the ``kept`` tables
-   (partitioned by event hour, so later slices read only recent hours), rejected
-   lines to ``quarantine`` and late ones to ``late``.
+   before it, minus ``max_delay``. Rejected lines and late rows are set aside.
 2. **Advance event time.** The job's watermark ``W`` is the smaller of the two feeds'
    watermarks. Every kept row at or before ``W`` has arrived: a later one would be
    late. So everything whose inputs lie at or before ``W`` is final: calibrated
@@ -18,39 +14,91 @@ handled by ``foreachBatch`` with the same DataFrame operators as the batch jobs:
    ``W - fault_within``.
 3. **Detect over a bounded slice.** The detectors run over kept rows in
    ``(W_old - context, W]``, where ``context`` covers every look-back and look-ahead
-   (two minutes at the default parameters). The latest temperature before the slice
-   is carried per station in the state table, since temperatures never expire. Each
-   output keeps only its newly final part, so every row is emitted exactly once.
-
-Every write of batch ``N`` goes to its own ``batch_id=N`` folder and is overwritten
-if the batch runs again, and the state read by batch ``N`` is the one batch ``N - 1``
-committed. The status table takes each batch's changed stations as a delta and is
-compacted every few batches, so a batch never rewrites the whole table. A restart from the checkpoint therefore repeats and loses nothing.
-``finish`` ends a finite replay by moving event time past every bound.
+   (160 s at the default parameters). Each output keeps only its newly final part, so
+   every row is emitted exactly once. All outputs are written by one job.
+4. **Pass the results on.** Alerts, faults and means become lines for the output
+   topics, the means are appended to the average history and the events are merged
+   into the status table.
+
+From batch to batch the job carries the rows that later slices still need, and each
+station's last temperature before them, in one small table per batch; older ones are
+deleted, so a batch costs the same however long the job has run.
+
+A batch's outputs have folders of their own. Its progress file comes last and names the
+state for the next batch. A batch that was stopped half-way runs again on the same
+records: what it has published keeps its emit times, and the rest is written again. So a
+restart loses and repeats nothing. ``finish`` ends a finite replay by moving event time
+past every bound.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions import records
+from plumeline.functions.parsing import utc_date
 from plumeline.operators import averages, calibration, detectors, eventtime
 from plumeline.operators import status as status_ops
 from plumeline.params import DEFAULT, Params
-from plumeline.session import apply_defaults
+from plumeline.session import apply_defaults, remove_written
 from plumeline.sources import feeds
-from plumeline.sources.sinks import UpsertTable, list_batches, path_exists
+from plumeline.sources.sinks import UpsertTable, latest_note, table_exists, write_note
 from plumeline.streaming.feeds import read_feed_stream
+from plumeline.streaming.publisher import TopicPublisher
+
+READINGS = ("station_id long, group_id long, ts timestamp, concentration double, temperature double, "
+            "latitude double, longitude double, neighbors string, seq long, arrival_ts timestamp, feed string")
+RESULTS = ("station_id long, group_id long, ts timestamp, concentration double, raw_concentration double, "
+           "temperature double, latitude double, longitude double, neighbors string, seq long, "
+           "arrival_ts timestamp, baseline double, detected_ts timestamp, completing_seq long, "
+           "completing_arrival_ts timestamp, window_start timestamp, window_end timestamp, n long, "
+           "batch_id int, output string")
+INTAKE = ("feed string, seq long, line string, reason string, station_id long, group_id long, ts timestamp, "
+          "arrival_ts timestamp, watermark timestamp, behind_seconds double, batch_id int, output string")
+PUBLISHED = ("topic string, kind string, seq long, station_id long, group_id long, event_ts timestamp, "
+             "detected_ts timestamp, completing_seq long, arrival_ts timestamp, line string, record string, "
+             "emitted_ts timestamp, batch_id int")
+HISTORY = ("station_id long, group_id long, latitude double, longitude double, concentration double, n long, "
+           "window_start timestamp, window_end timestamp, update_timestamp timestamp, "
+           "window_end_date date, batch_id int")
+_CALIBRATED = [*calibration.CALIBRATED_COLUMNS, "arrival_ts"]
+_COLUMNS = {
+    "calibrated": _CALIBRATED, "warnings": _CALIBRATED, "alerts": _CALIBRATED, "uncorroborated": _CALIBRATED,
+    "faults": [*_CALIBRATED, "baseline", "detected_ts", "completing_seq", "completing_arrival_ts"],
+    "averages": averages.AVERAGE_COLUMNS,
+    "quarantine": ["feed", "seq", "line", "reason", "batch_id"],
+    "late": ["feed", "seq", "station_id", "group_id", "ts", "arrival_ts", "watermark", "behind_seconds"]}
+FEEDS = ("methane", "temperature")
+
+
+def _between(df: DataFrame, column: str, low: int | None, high: int | None) -> DataFrame:
+    """Rows with ``low < column <= high``, in microseconds; ``None`` leaves a side open."""
+    if low is not None:
+        df = df.where(F.unix_micros(column) > low)
+    return df if high is None else df.where(F.unix_micros(column) <= high)
+
+
+def _tagged(parts: dict[str, DataFrame]) -> DataFrame:
+    """All parts as one table, told apart by ``output``."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True),
+                  [df.withColumn("output", F.lit(name)) for name, df in parts.items()])
+
 
 class DetectionStream:
-    """Leak alerts, faults and rolling means from the two live feeds."""
+    """Leak alerts, faults and rolling means from the two live feeds.
+
+    ``publisher`` sends the status and mean lines to a broker's topics; without one the
+    ``published`` table is the only output feed.
+    """
 
     def __init__(self, spark: SparkSession, methane_path: str, temperature_path: str,
                  out_dir: str, params: Params = DEFAULT, prior_status: DataFrame | None = None,
                  fmt: str = "parquet", methane_options: dict | None = None,
                  temperature_options: dict | None = None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, publisher: TopicPublisher | None = None):
         apply_defaults(spark)
         self.spark = spark
         self.out = out_dir.rstrip("/")
@@ -59,18 +107,17 @@ class DetectionStream:
         self.sources = [(methane_path, methane_options), (temperature_path, temperature_options)]
         self.fmt = fmt
         self.max_files = max_files_per_trigger
+        self.publisher = publisher
         self.context_us = (params.window + params.fault_within + params.alert_within
                            + params.warning_within) * 1_000_000
+        self._carried: list[str] = []  # carried tables written by this run, oldest first
 
     # ------------------------------------------------------------------ running
 
     def stream(self) -> DataFrame:
-        (mp, mo), (tp, to) = self.sources
-        m = read_feed_stream(self.spark, mp, self.fmt, mo, self.max_files) \
-            .withColumn("feed", F.lit("methane"))
-        t = read_feed_stream(self.spark, tp, self.fmt, to, self.max_files) \
-            .withColumn("feed", F.lit("temperature"))
-        return m.unionByName(t)
+        read = lambda source: read_feed_stream(self.spark, source[0], self.fmt, source[1], self.max_files)
+        methane, temperature = (read(source).withColumn("feed", F.lit(feed)) for source, feed in zip(self.sources, FEEDS))
+        return methane.unionByName(temperature)
 
     def start(self, available_now: bool = True, processing_time: str | None = None):
         writer = (self.stream().writeStream.foreachBatch(self.process)
@@ -87,184 +134,122 @@ class DetectionStream:
             raise query.exception()
         self.finish()
 
-    # ------------------------------------------------------------------ state
-
-    def _state_before(self, batch_id: int):
-        done = [b for b in list_batches(self.spark, f"{self.out}/_state") if b < batch_id]
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.out}/_state/batch_id={done[-1]}")
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
-
-    def _kept(self, name: str, upto: int, low_us: int | None) -> DataFrame | None:
-        """Kept rows of batches up to ``upto``; hour partitions before ``low_us`` are skipped."""
-        path = f"{self.out}/kept_{name}"
-        if not path_exists(self.spark, path):
-            return None
-        df = self.spark.read.parquet(path).where(F.col("batch_id") <= upto)
-        if low_us is not None:
-            df = df.where(F.col("event_hour") >= F.lit(low_us // 3_600_000_000))
-        return df.drop("batch_id", "event_hour")
-
-    def _write_kept(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Append a batch's kept rows, partitioned by event hour, rewritable per batch."""
-        hour = F.floor(F.unix_micros(F.col("ts")) / F.lit(3_600_000_000)).cast("bigint")
-        df.withColumn("event_hour", hour).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("event_hour", "batch_id").parquet(f"{self.out}/kept_{name}")
-
     # ------------------------------------------------------------------ one batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        apply_defaults(spark)
-        p = self.params
-        state = self._state_before(batch_id)
-        if state is not None and state.where("flushed").count() > 0:
+        apply_defaults(batch.sparkSession)
+        state = latest_note(self.spark, f"{self.out}/_progress") or {"batch_id": -1, "seen": {}, "watermark": None}
+        if state["batch_id"] >= batch_id and not state.get("finished"):
+            return
+        if state.get("finished"):
             raise RuntimeError("this detection job was finished; start a new output folder")
-        feed_max = None if state is None else state.select("feed", "max_ts").where("feed IS NOT NULL")
-
-        # Decode once; every output of the batch reads the decoded rows.
-        meth = feeds.decode_methane_feed(batch.where(F.col("feed") == "methane")).persist()
-        temp = feeds.decode_temperature_feed(batch.where(F.col("feed") == "temperature")).persist()
-        rejected = meth.where(F.col("reason").isNotNull()).select(
-            F.lit("methane").alias("feed"), "seq", "line", "reason").unionByName(
-            temp.where(F.col("reason").isNotNull()).select(
-                F.lit("temperature").alias("feed"), "seq", "line", "reason"))
-        self._write(rejected, "quarantine", batch_id)
-
-        # Lateness is decided on the full decoded rows, so the kept rows come out of
-        # the same plan without joining back.
-        accepted = meth.where(F.col("reason").isNull()).select(
-            F.lit("methane").alias("feed"), *feeds.METHANE_COLUMNS, "arrival_ts").unionByName(
-            temp.where(F.col("reason").isNull()).select(
-                F.lit("temperature").alias("feed"), *feeds.TEMPERATURE_COLUMNS, "arrival_ts"),
-            allowMissingColumns=True)
-        timed = eventtime.with_event_time(accepted, p, carried_max=feed_max).persist()
-        self._write(eventtime.late_readings(timed), "late", batch_id)
-        kept = timed.where(~F.col("late"))
-        self._write_kept(kept.where(F.col("feed") == "methane")
-                         .select(*feeds.METHANE_COLUMNS, "arrival_ts"), "methane", batch_id)
-        self._write_kept(kept.where(F.col("feed") == "temperature")
-                         .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts"), "temperature", batch_id)
-
-        seen = timed.groupBy("feed").agg(F.max("ts").alias("max_ts"))
-        if feed_max is not None:
-            seen = seen.unionByName(feed_max).groupBy("feed").agg(F.max("max_ts").alias("max_ts"))
-        maxima = {r.feed: r.max_ts for r in seen.collect()}
+
+        # Decode once; rejected lines and readings both come from the decoded rows.
+        decoded = feeds.decode_methane_feed(batch.where("feed = 'methane'")).withColumn("feed", F.lit("methane")) \
+            .unionByName(feeds.decode_temperature_feed(batch.where("feed = 'temperature'"))
+                         .withColumn("feed", F.lit("temperature")), allowMissingColumns=True).persist()
+        accepted = decoded.where("reason IS NULL").drop("line", "reason", "record_id")
+        before = self.spark.createDataFrame(list(state["seen"].items()), "feed string, us long").select(
+            "feed", F.timestamp_micros("us").alias("max_ts"))
+        timed = eventtime.with_event_time(accepted, self.params, carried_max=before).persist()
+        seen = dict(state["seen"])
+        for feed, latest in timed.groupBy("feed").agg(F.max(F.unix_micros("ts"))).collect():
+            seen[feed] = max(latest, seen.get(feed, latest))
+        self._write(_tagged({"quarantine": decoded.where("reason IS NOT NULL").select("feed", "seq", "line", "reason"),
+                             "late": eventtime.late_readings(timed)}), "intake", batch_id, "output")
+
+        watermark = state["watermark"]
+        if all(feed in seen for feed in FEEDS):
+            reached = min(seen.values()) - self.params.max_delay * 1_000_000
+            watermark = reached if watermark is None else max(watermark, reached)
+        rows = timed.where(~F.col("late")).select(*self.spark.createDataFrame([], READINGS).columns)
+        self._advance(rows, batch_id, state, {"batch_id": batch_id, "seen": seen, "watermark": watermark})
         timed.unpersist()
-        old_w = None if state is None else state.select("watermark_us").first()[0]
-        new_w = old_w
-        if "methane" in maxima and "temperature" in maxima:
-            candidate = min(int(maxima[f].timestamp() * 1_000_000) for f in maxima) \
-                - p.max_delay * 1_000_000
-            if old_w is None or candidate > old_w:
-                new_w = candidate
-        carry_batch = None if state is None else state.select("carry_batch").first()[0]
-        carry = None if carry_batch is None else \
-            spark.read.parquet(f"{self.out}/_carry/batch_id={carry_batch}")
-        if new_w is not None and new_w != old_w:
-            carry_batch = self._detect(batch_id, old_w, new_w, carry, carry_batch)
-        self._save_state(batch_id, maxima, new_w, carry_batch, flushed=False)
-        meth.unpersist()
-        temp.unpersist()
-
-    def _save_state(self, batch_id, maxima, watermark_us, carry_batch, flushed):
-        rows = [(f, m, watermark_us, carry_batch, flushed) for f, m in maxima.items()] or \
-            [(None, None, watermark_us, carry_batch, flushed)]
-        self.spark.createDataFrame(
-            rows, "feed string, max_ts timestamp, watermark_us long, carry_batch long, flushed boolean") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/_state/batch_id={batch_id}")
+        decoded.unpersist()
 
     def finish(self) -> None:
         """End a finite replay: emit everything still pending, as if event time ran out."""
-        done = list_batches(self.spark, f"{self.out}/_state")
-        last = done[-1] if done else -1
-        state = self._state_before(last + 1)
-        if state is not None and state.where("flushed").count() > 0:
-            return
-        old_w = None if state is None else state.select("watermark_us").first()[0]
-        carry_batch = None if state is None else state.select("carry_batch").first()[0]
-        carry = None if carry_batch is None else \
-            self.spark.read.parquet(f"{self.out}/_carry/batch_id={carry_batch}")
-        maxima = {} if state is None else {r.feed: r.max_ts for r in state.collect() if r.feed}
-        self._detect(last + 1, old_w, None, carry, carry_batch, upto=last)
-        self._save_state(last + 1, maxima, old_w, carry_batch, flushed=True)
+        state = latest_note(self.spark, f"{self.out}/_progress") or {"batch_id": -1, "seen": {}, "watermark": None}
+        if not state.get("finished"):
+            self._advance(self.spark.createDataFrame([], READINGS), state["batch_id"] + 1, state,
+                          {"batch_id": state["batch_id"] + 1, "seen": state["seen"], "watermark": None, "finished": True})
+
+    def _advance(self, new: DataFrame, batch_id: int, state: dict, after: dict) -> None:
+        """Emit what became final, pass it on and carry the rest; the progress file comes last."""
+        old, now = state["watermark"], after["watermark"]
+        rows = new
+        if state["batch_id"] >= 0:
+            rows = new.unionByName(self._read("_carried", READINGS, state["batch_id"]).select(*new.columns))
+        if now != old or after.get("finished"):
+            self._detect(rows, batch_id, old, now)
+            self._pass_on(batch_id)
+        if not after.get("finished"):
+            self._carry(rows, batch_id, now)
+        write_note(self.spark, f"{self.out}/_progress", batch_id, after)
+        for path in self._carried[:-1]:
+            remove_written(self.spark, path)
+        del self._carried[:-1]
+
+    def _carry(self, rows: DataFrame, batch_id: int, watermark: int | None) -> None:
+        """Keep the rows that later slices read and each station's last temperature before them."""
+        if watermark is not None:
+            cut = watermark - self.context_us
+            older = _between(rows.where("feed = 'temperature'"), "ts", None, cut)
+            columns = [c for c in rows.columns if c not in ("group_id", "station_id", "ts", "seq")]
+            last = older.groupBy("group_id", "station_id").agg(F.max(F.struct("ts", "seq", *columns)).alias("_last"))
+            rows = _between(rows, "ts", cut, None).unionByName(last.select("group_id", "station_id", "_last.*"))
+        self._write(rows, "_carried", batch_id)
+        self._carried.append(f"{self.out}/_carried/batch_id={batch_id}")
 
     # ------------------------------------------------------------------ detection
 
-    def _detect(self, batch_id, old_w, new_w, carry, carry_batch, upto=None):
-        """Emit the outputs that became final between watermarks ``old_w`` and ``new_w``.
+    def _detect(self, rows: DataFrame, batch_id: int, old: int | None, now: int | None) -> None:
+        """Write the outputs that became final between the watermarks ``old`` and ``now``.
 
-        ``new_w=None`` means event time has passed every bound. Returns the batch id
-        under which the temperature carry for the next slice was written.
+        ``now=None`` means that event time has passed every bound.
         """
         p = self.params
-        upto = batch_id if upto is None else upto
-        lo = None if old_w is None else old_w - self.context_us
-        meth = self._kept("methane", upto, lo)
-        temp = self._kept("temperature", upto, lo)
-        if meth is None or temp is None:
-            return carry_batch
-
-        def in_range(df, col, low, high):
-            cond = F.lit(True)
-            if low is not None:
-                cond = cond & (F.col(col) > F.timestamp_micros(F.lit(low)))
-            if high is not None:
-                cond = cond & (F.col(col) <= F.timestamp_micros(F.lit(high)))
-            return df.where(cond)
-
-        meth_r = in_range(meth, "ts", lo, new_w).drop("arrival_ts")
-        temp_r = in_range(temp, "ts", lo, new_w).drop("arrival_ts")
-        if carry is not None:
-            temp_r = temp_r.unionByName(carry.select(*feeds.TEMPERATURE_COLUMNS))
-        cal = calibration.calibrate(meth_r, temp_r, p).persist()
-        warnings = detectors.leak_warnings(cal, p).persist()
-        shift = lambda w, s: None if w is None else w - s * 1_000_000
-
-        outs = {
-            "calibrated": in_range(cal, "ts", old_w, new_w),
-            "warnings": in_range(warnings, "ts", old_w, new_w),
-            "alerts": in_range(detectors.leak_alerts(warnings, p), "ts", old_w, new_w),
-            "uncorroborated": in_range(detectors.uncorroborated_warnings(warnings, p), "ts",
-                                       shift(old_w, p.alert_within), shift(new_w, p.alert_within)),
-            "faults": in_range(detectors.faulty_sensors(detectors.anomalous_readings(cal, p), p),
-                               "ts", shift(old_w, p.fault_within), shift(new_w, p.fault_within)),
-            "averages": in_range(averages.rolling_average(cal, p), "window_end", old_w, new_w),
-        }
-        for name in ("calibrated", "warnings", "alerts", "uncorroborated", "faults", "averages"):
-            self._write(outs[name], name, batch_id)
-        alerts = self._read(f"alerts/batch_id={batch_id}")
-        faults = self._read(f"faults/batch_id={batch_id}")
-        events = status_ops.status_events(alerts, faults)
-        self._write(events, "events", batch_id)
-        means = self._read(f"averages/batch_id={batch_id}")
-        published = alerts.select(F.lit("status").alias("topic"),
-                                  records.status_line(0, 1, 0).alias("line")).unionByName(
-            faults.select(F.lit("status").alias("topic"), records.status_line(0, 0, 1).alias("line"))
-        ).unionByName(means.select(F.lit("average").alias("topic"),
-                                   records.average_line().alias("line")))
-        self._write(published, "published", batch_id)
-        self._merge_status(batch_id)
-        cal.unpersist()
+        since = None if old is None else old - self.context_us
+        methane = _between(rows.where("feed = 'methane'"), "ts", since, now).select(*feeds.METHANE_COLUMNS, "arrival_ts")
+        temperature = _between(rows.where("feed = 'temperature'"), "ts", None, now).select(*feeds.TEMPERATURE_COLUMNS)
+        calibrated = calibration.calibrate(methane, temperature, p, keep=("arrival_ts",)).persist()
+        warnings = detectors.leak_warnings(calibrated, p).persist()
+        faults = detectors.faulty_sensors(detectors.anomalous_readings(calibrated, p), p, ("seq", "arrival_ts"))
+        final = lambda df, column="ts", wait=0: _between(
+            df, column, *(None if w is None else w - wait * 1_000_000 for w in (old, now)))
+        self._write(_tagged({
+            "calibrated": final(calibrated),
+            "warnings": final(warnings),
+            "alerts": final(detectors.leak_alerts(warnings, p)),
+            "uncorroborated": final(detectors.uncorroborated_warnings(warnings, p), wait=p.alert_within),
+            "faults": final(faults, wait=p.fault_within),
+            "averages": final(averages.rolling_average(calibrated, p), "window_end")}), "results", batch_id, "output")
         warnings.unpersist()
+        calibrated.unpersist()
+
+    def _pass_on(self, batch_id: int) -> None:
+        """Publish a batch's results, append its means to the history and update the status table."""
+        alerts, faults, means = (self.table(name, batch_id) for name in ("alerts", "faults", "averages"))
+        if not table_exists(self.spark, f"{self.out}/published/batch_id={batch_id}"):
+            self._write(published_records(alerts, faults, means).withColumn("emitted_ts", F.current_timestamp()),
+                        "published", batch_id)
+        if self.publisher:
+            self.publisher.publish(self.table("published", batch_id), batch_id)
+        means.select("station_id", "group_id", "latitude", "longitude", "concentration", "n", "window_start",
+                     "window_end", F.current_timestamp().alias("update_timestamp"),
+                     utc_date(F.col("window_end")).alias("window_end_date"), F.lit(batch_id).alias("batch_id")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("window_end_date", "batch_id").parquet(f"{self.out}/station_average")
+        self._status_table().upsert(status_ops.station_status(status_ops.status_events(alerts, faults)), batch_id)
+
+    # ------------------------------------------------------------------ tables
 
-        if new_w is None:
-            return carry_batch
-        cut = new_w - self.context_us
-        latest = in_range(temp_r, "ts", None, cut)
-        best = latest.groupBy("group_id", "station_id").agg(
-            F.max(F.struct("ts", "seq", "temperature", "latitude", "longitude")).alias("_b"))
-        best.select("group_id", "station_id", "_b.ts", "_b.seq", "_b.temperature",
-                    "_b.latitude", "_b.longitude") \
-            .write.mode("overwrite").parquet(f"{self.out}/_carry/batch_id={batch_id}")
-        return batch_id
+    def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
-    def _read(self, rel: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/{rel}")
+    def _read(self, name: str, schema: str, batch_id: int | None = None) -> DataFrame:
+        path = f"{self.out}/{name}" if batch_id is None else f"{self.out}/{name}/batch_id={batch_id}"
+        return self.spark.read.schema(schema).option("basePath", f"{self.out}/{name}").parquet(path)
 
     def _status_table(self) -> UpsertTable:
         initial = None
@@ -279,17 +264,43 @@ class DetectionStream:
         return UpsertTable(self.spark, f"{self.out}/status", "station_id", order,
                            [*status_ops.STATUS_COLUMNS, "detected_ts", "seq"], initial)
 
-    def _merge_status(self, batch_id: int) -> None:
-        events = self._read(f"events/batch_id={batch_id}")
-        update = status_ops.station_status(events)
-        self._status_table().upsert(update, batch_id)
+    def table(self, name: str, batch_id: int | None = None) -> DataFrame:
+        """All rows an output has emitted so far, or those of one batch.
 
-    # ------------------------------------------------------------------ results
-
-    def table(self, name: str) -> DataFrame:
-        """All rows an output has emitted so far (without the batch id)."""
-        df = self._read(name)
-        return df.drop("batch_id") if "batch_id" in df.columns else df
+        ``name`` is one of ``calibrated``, ``warnings``, ``alerts``, ``uncorroborated``,
+        ``faults``, ``averages``, ``events``, ``published``, ``quarantine`` and ``late``.
+        """
+        if name == "events":
+            return status_ops.status_events(self.table("alerts", batch_id), self.table("faults", batch_id))
+        if name == "published":
+            return self._read("published", PUBLISHED, batch_id).drop("batch_id")
+        kind, schema = ("intake", INTAKE) if name in ("quarantine", "late") else ("results", RESULTS)
+        return self._read(kind, schema, batch_id).where(F.col("output") == name).select(*_COLUMNS[name])
 
     def status(self) -> DataFrame:
+        """The status table as it is now."""
         return self._status_table().current().select(*status_ops.STATUS_COLUMNS)
+
+    def history(self) -> DataFrame:
+        """The station average history as it is now."""
+        return self._read("station_average", HISTORY).drop("window_end_date", "batch_id")
+
+
+def published_records(alerts: DataFrame, faults: DataFrame, means: DataFrame) -> DataFrame:
+    """Every alert, fault and mean as a record for its topic, with a name of its own in ``record``.
+
+    ``completing_seq`` and ``arrival_ts`` tell which reading completed an event and when it came.
+    """
+    def event(df: DataFrame, kind: str, flags: tuple[int, int, int], detected: str, seq: str, arrival: str) -> DataFrame:
+        return df.select(
+            F.lit("status").alias("topic"), F.lit(kind).alias("kind"), "seq", "station_id", "group_id",
+            F.col("ts").alias("event_ts"), F.col(detected).alias("detected_ts"), F.col(seq).alias("completing_seq"),
+            F.col(arrival).alias("arrival_ts"), records.status_line(*flags).alias("line"))
+
+    every = event(alerts, "alert", (0, 1, 0), "ts", "seq", "arrival_ts").unionByName(
+        event(faults, "fault", (0, 0, 1), "detected_ts", "completing_seq", "completing_arrival_ts")).unionByName(
+        means.select(F.lit("average").alias("topic"), F.lit("mean").alias("kind"), F.lit(0).cast("long").alias("seq"),
+                     "station_id", "group_id", F.col("window_end").alias("event_ts"), records.average_line().alias("line")),
+        allowMissingColumns=True)
+    return every.withColumn("record", F.concat_ws(
+        ":", "kind", "group_id", "station_id", F.unix_micros("event_ts"), "seq"))

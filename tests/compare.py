@@ -8,8 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["methane_feed", "temperature_feed", "sensor_files", "status_feed", "average_feed",
-          "station_state"]
+TABLES = ["methane_feed", "temperature_feed", "synced_methane_feed", "synced_temperature_feed", "sensor_files",
+          "status_feed", "average_feed", "station_state"]
 WRITE_TIME_COLUMNS = {"update_timestamp"}
 
 
