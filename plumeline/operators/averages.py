@@ -50,21 +50,24 @@ def with_peer_baseline(readings: DataFrame, params: Params = DEFAULT) -> DataFra
     """Readings with ``baseline``: the mean of the site's other stations over the same buckets.
 
     The totals of the other stations are added up, never the site's total less the
-    station's own: a huge reading of the station would swallow its neighbours' digits.
+    station's own: a huge reading of the station would swallow its neighbours' digits. With
+    the stations of a site in order, they are the running sum up to the station and the one
+    from the other end, so the work at a large site grows with its stations.
     Null when the other stations have no readings in those buckets, and so always null at
     a one-station site.
     """
-    totals = bucket_totals(readings, STATION, params)
-    recent = Window.partitionBy("group_id").orderBy("b").rangeBetween(-params.buckets_per_window, -1)
-    site = totals.groupBy("group_id", "b").agg(
-        F.collect_list(F.struct("station_id", "sum_c", "n")).alias("_parts")).select(
-        "group_id", "b", F.flatten(F.collect_list("_parts").over(recent)).alias("_recent"))
-    own = totals.select(*STATION, "b").join(site, on=["group_id", "b"])
-    peers = F.filter("_recent", lambda part: part["station_id"] != F.col("station_id"))
-    own = own.withColumn("_peers", peers).select(
-        *STATION, "b",
-        F.aggregate("_peers", F.lit(0.0), lambda total, part: total + part["sum_c"]).alias("_sum"),
-        F.aggregate("_peers", F.lit(0).cast("bigint"), lambda total, part: total + part["n"]).alias("_n"))
+    # A bucket counts towards the ones after it; its own row (step 0) marks where to look.
+    counted = bucket_totals(readings, STATION, params).select(
+        *STATION, F.col("b").alias("_from"), "sum_c", "n",
+        F.explode(F.sequence("b", F.col("b") + params.buckets_per_window)).alias("b"))
+    earlier = F.col("b") > F.col("_from")
+    recent = counted.groupBy(*STATION, "b").agg(
+        F.sum(F.when(earlier, F.col("sum_c"))).alias("_c"), F.sum(F.when(earlier, F.col("n"))).alias("_k"),
+        F.max(~earlier).alias("_read"))
+    site = Window.partitionBy("group_id", "b").orderBy("station_id")
+    sides = (site.rowsBetween(Window.unboundedPreceding, -1), site.rowsBetween(1, Window.unboundedFollowing))
+    others = lambda column: sum(F.coalesce(F.sum(column).over(side), F.lit(0)) for side in sides)
+    own = recent.withColumns({"_sum": others("_c"), "_n": others("_k")}).where("_read").select(*STATION, "b", "_sum", "_n")
     joined = readings.withColumn("b", bucket_of("ts", params.slide)).join(
         own, on=STATION + ["b"], how="left")
     baseline = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))

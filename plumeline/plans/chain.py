@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plumeline.functions import parsing as P
 from plumeline.operators import calibration, detectors, status
 from plumeline.params import DEFAULT, Params
-from plumeline.session import apply_defaults, stage
+from plumeline.session import apply_defaults, over_all_cores, stage
 from plumeline.sources import feeds
 from plumeline.sources.sinks import fingerprint
 
@@ -73,7 +73,7 @@ class Chain:
             decode = feeds.decode_methane_feed if kind == "methane" else feeds.decode_temperature_feed
             cols = feeds.METHANE_COLUMNS if kind == "methane" else feeds.TEMPERATURE_COLUMNS
             first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
-            return decode(self.table(f"{self.network}{kind}_feed")).select(
+            return decode(over_all_cores(self.table(f"{self.network}{kind}_feed"))).select(
                 *cols, "arrival_ts", "reason", first.alias("first_station"),
                 F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
         return self._staged(f"decoded_{kind}", (f"{self.network}{kind}_feed",), build)

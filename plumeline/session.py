@@ -83,6 +83,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def over_all_cores(df):
+    """``df`` dealt out evenly if its scan has fewer splits than the session has cores.
+
+    For costly work on rows of a few unsplittable files or topic partitions. A scan with more
+    splits than that, as of any large table, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 _WRITTEN: list[str] = []
 
 

@@ -43,7 +43,7 @@ from plumeline.functions.parsing import utc_date
 from plumeline.operators import averages, calibration, detectors, eventtime
 from plumeline.operators import status as status_ops
 from plumeline.params import DEFAULT, Params
-from plumeline.session import apply_defaults, remove_written
+from plumeline.session import apply_defaults, over_all_cores, remove_written
 from plumeline.sources import feeds
 from plumeline.sources.sinks import UpsertTable, latest_note, table_exists, write_note
 from plumeline.streaming.feeds import read_feed_stream
@@ -144,6 +144,7 @@ class DetectionStream:
         if state.get("finished"):
             raise RuntimeError("this detection job was finished; start a new output folder")
 
+        batch = over_all_cores(batch).persist()
         # Decode once; rejected lines and readings both come from the decoded rows.
         decoded = feeds.decode_methane_feed(batch.where("feed = 'methane'")).withColumn("feed", F.lit("methane")) \
             .unionByName(feeds.decode_temperature_feed(batch.where("feed = 'temperature'"))
@@ -164,8 +165,8 @@ class DetectionStream:
             watermark = reached if watermark is None else max(watermark, reached)
         rows = timed.where(~F.col("late")).select(*self.spark.createDataFrame([], READINGS).columns)
         self._advance(rows, batch_id, state, {"batch_id": batch_id, "seen": seen, "watermark": watermark})
-        timed.unpersist()
-        decoded.unpersist()
+        for cached in (timed, decoded, batch):
+            cached.unpersist()
 
     def finish(self) -> None:
         """End a finite replay: emit everything still pending, as if event time ran out."""
