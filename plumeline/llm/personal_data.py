@@ -21,11 +21,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumeline.llm.texts import text_slices
+from plumeline.session import stage
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = T.ArrayType(T.StructType([
@@ -53,6 +54,12 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def card_shapes(text: str) -> list[tuple[int, int, bool]]:
+    """``(start, end, right)`` of numbers as long as a card's, and whether the check digit is right."""
+    found = ((m.span(), re.sub("[^0-9]", "", m[0])) for m in _CARD.finditer(text))
+    return [(*span, luhn(digits)) for span, digits in found if 12 <= len(digits) <= 19]
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start and then by the order of ``KINDS``."""
     spans = []
@@ -61,10 +68,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     if _NEAR.search(text):
         spans += [("ip", *m.span()) for m in _IP.finditer(text)
                   if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
-        for m in _CARD.finditer(text):
-            digits = re.sub("[^0-9]", "", m[0])
-            if 12 <= len(digits) <= 19 and luhn(digits):
-                spans.append(("card", *m.span()))
+        spans += [("card", start, end) for start, end, right in card_shapes(text) if right]
         if "+" in text:
             spans += [("phone", *m.span()) for m in _PHONE.finditer(text)
                       if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
@@ -236,7 +240,7 @@ def _plausible(kind: str, span: str) -> bool:
     """What any way of writing the kind must hold."""
     number = re.sub("[^0-9]", "", span)
     return {"email": "@" in span and "." in span.rpartition("@")[2], "ip": len(re.findall("[0-9]+", span)) == 4,
-            "card": 12 <= len(number) <= 19 and luhn(number), "phone": 9 <= len(number) <= 15}[kind]
+            "card": 12 <= len(number) <= 19, "phone": 9 <= len(number) <= 15}[kind]
 
 
 def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[tuple[str, int, int]]]:
@@ -285,30 +289,48 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[tuple[st
 
 
 def _passage_batches(batches, reach: int):
-    """Passages around each first character that a span could hold, with the spans inside."""
+    """Passages around each first character that a span could hold, with the spans inside.
+
+    A number as long as a card's with a wrong check digit may be a mistyped one, so a passage
+    that holds one teaches nothing. ``kind`` is that of the first span, if there is any.
+    """
     for batch in text_slices(batches):
-        rows = []
+        rows, kinds = [], []
         for text in batch.column("text").to_pylist():
             at, spans = -1, None
             for near in _NEAR.finditer(text or ""):
                 if near.start() < at:
                     continue
-                spans = pattern_spans(text) if spans is None else spans
+                if spans is None:
+                    spans = pattern_spans(text)
+                    unsure = [(s, e) for s, e, right in card_shapes(text) if not right]
                 start, at = max(0, near.start() - reach), near.start() + reach
                 inside = [(k, s - start, e - start) for k, s, e in spans if start <= s and e <= at]
-                if all(e <= start or s >= at or (start <= s and e <= at) for _, s, e in spans):
+                if all(e <= start or s >= at or (start <= s and e <= at) for _, s, e in spans) and all(
+                        e <= start or s >= at for s, e in unsure):
                     rows.append(json.dumps([text[start:at], inside]))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string())], ["passage"])
+                    kinds.append(inside[0][0] if inside else "none")
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string()), pa.array(kinds, pa.string())], ["passage", "kind"])
 
 
 def learn_tagger(documents: DataFrame, passages: int = 3000) -> dict | None:
     """Weights of a tagger trained on at most ``passages`` passages of the documents.
 
+    Every kind of span and the passages without one get an equal share of distinct passages.
     They are picked by a hash of the passage, so the sample does not depend on the order of
     rows. Null if the documents hold no pattern span.
     """
-    found = documents.select("text").mapInArrow(partial(_passage_batches, reach=64), "passage string")
-    sample = found.orderBy(F.xxhash64("passage"), "passage").limit(passages).collect()
+    found = stage(documents.select("text").mapInArrow(
+        partial(_passage_batches, reach=64), "passage string, kind string"), "passages")
+    distinct = found.groupBy("passage", "kind").agg(F.abs(F.xxhash64("passage") % 1_000_000).alias("place"))
+    share = passages // (len(KINDS) + 1)
+    # Only about twice the share of each kind gets as far as the sort.
+    wanted = F.lit(False)
+    for kind, count in distinct.groupBy("kind").count().collect():
+        wanted |= (F.col("kind") == kind) & (F.col("place") <= 1_000_000 * (2 * share + 50) / count)
+    first = Window.partitionBy("kind").orderBy("place", "passage")
+    sample = distinct.where(wanted).withColumn("row", F.row_number().over(first)).where(
+        F.col("row") <= share).orderBy("place", "passage").collect()
     parsed = [(text, [tuple(s) for s in spans]) for text, spans in (json.loads(r["passage"]) for r in sample)]
     tagger = train_tagger(parsed)
     return tagger and tagger.w

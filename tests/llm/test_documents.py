@@ -114,6 +114,32 @@ def test_patterns_equal_plain_ones():
             assert [s for s in found if s[0] == kind] == wanted
 
 
+def test_mistyped_card_numbers_are_found_and_taken_out(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    weights = personal_data.learn_tagger(documents)
+    texts = {r.doc_id: r.text or "" for r in documents.select("doc_id", "text").collect()}
+    unsure = tagged = 0
+    for r in personal_data.find_personal_data(documents, weights).collect():
+        text, spans = texts[r.doc_id], [tuple(s) for s in r.spans]
+        assert [s[:3] for s in spans if s[3] == "pattern"] == personal_data.pattern_spans(text)
+        added = [s for s in spans if s[3] == "tagger"]
+        assert all(re.search("[0-9@]", text[start:end]) for _, start, end, _ in added)
+        shapes = [(start, end) for start, end, right in personal_data.card_shapes(text) if not right]
+        unsure += len(shapes)
+        tagged += sum(any(s <= start and end <= e for _, s, e, _ in added) for start, end in shapes)
+    assert tagged >= 0.6 * unsure > 0
+    clean = personal_data.redact_personal_data(documents, weights)
+    assert clean.columns == documents.columns and clean.count() == documents.count()
+    assert not any(personal_data.pattern_spans(r.text or "") for r in clean.select("text").collect())
+
+
+def test_tagger_without_spans_or_rows(spark, odd_documents):
+    for rows in (odd_documents.where("text is null"), odd_documents.limit(0)):
+        weights = personal_data.learn_tagger(rows)
+        assert weights is None
+        assert all(r.spans == [] for r in personal_data.find_personal_data(rows, weights).collect())
+
+
 def test_tagger_finds_other_ways_to_write_numbers():
     """The passages, numbers included, are made up for the test."""
     rng = np.random.default_rng(3)
