@@ -76,8 +76,8 @@ class WordEncoder:
         apart = [re.escape(token["content"]) for token in config["added_tokens"]]
         self.special = re.compile("|".join([*apart, "\u03a3"])).search
         self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
-        self.parts = Memo(self._merge_parts, room=32_000_000)
-        self.words = Memo(self._encode_words, room=112_000_000)
+        self.parts = Memo(self._merge_parts, room=24_000_000)
+        self.words = Memo(self._encode_words, room=88_000_000)
 
     def _parts(self, word: str) -> list[str]:
         word = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()

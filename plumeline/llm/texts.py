@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,17 @@ WHITE_SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (
     0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the machine, which a worker shares with others and the JVM.
+
+    Both Arrow and the C library keep it for later; between tasks that may be a long time.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``most_bytes`` of text each.
@@ -28,6 +40,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+    return_memory()
 
 
 _BUILT: dict[tuple, object] = {}
