@@ -54,6 +54,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
+#: Room in a worker for the ids of words it has met.
+MEMO_BYTES = 112_000_000
+
+
 class WordEncoder:
     """Token ids of texts, by a tokenizer that drops white space and joins nothing over it.
 
@@ -62,7 +66,7 @@ class WordEncoder:
     tokenizer's model merges each distinct part once. Other words take the whole tokenizer.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, memo_bytes: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -76,8 +80,8 @@ class WordEncoder:
         apart = [re.escape(token["content"]) for token in config["added_tokens"]]
         self.special = re.compile("|".join([*apart, "\u03a3"])).search
         self.letters = {ord(chr(b)): letter for b, letter in _byte_letters().items()}
-        self.parts = Memo(self._merge_parts, room=24_000_000)
-        self.words = Memo(self._encode_words, room=88_000_000)
+        self.parts = Memo(self._merge_parts, room=min(memo_bytes, 32_000_000))
+        self.words = Memo(self._encode_words, room=memo_bytes)
 
     def _parts(self, word: str) -> list[str]:
         word = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
@@ -110,8 +114,8 @@ class WordEncoder:
         return join_distinct(split, lambda words: map(self.words.learn(words).__getitem__, words), end_id)
 
 
-def _encode_batches(batches, tokenizer: str, end_id: int):
-    encoder = built(WordEncoder, tokenizer)
+def _encode_batches(batches, tokenizer: str, end_id: int, memo_bytes: int = MEMO_BYTES):
+    encoder = built(WordEncoder, tokenizer, memo_bytes)
     for batch in text_slices(batches, most_bytes=2 << 20):
         ids = encoder.encode(pc.fill_null(batch.column("text"), ""), end_id)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
@@ -300,19 +304,19 @@ def pack(encoded: DataFrame, window: int = 4096, with_tokens: bool = True) -> Da
     return _place(ranked, window, with_tokens)
 
 
-def _encode_and_rank(batches, tokenizer: str, end_id: int, window: int):
-    return _ranked_batches(_encode_batches(batches, tokenizer, end_id), window)
+def _encode_and_rank(batches, tokenizer: str, end_id: int, window: int, memo_bytes: int):
+    return _ranked_batches(_encode_batches(batches, tokenizer, end_id, memo_bytes), window)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096,
-                   with_tokens: bool = True) -> DataFrame:
+                   with_tokens: bool = True, memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """``pack`` of what ``encode_documents`` returns.
 
     Texts are encoded and ranked by the same Python worker, so a core holds the tokenizer and
-    its memo once.
+    its memo once. With fewer ``memo_bytes`` a worker needs less memory and more time.
     """
     run = partial(_encode_and_rank, tokenizer=Path(tokenizer_path).read_text(encoding="utf-8"),
-                  end_id=end_id, window=window)
+                  end_id=end_id, window=window, memo_bytes=memo_bytes)
     ranked = documents.select("doc_id", "text").mapInArrow(run, _ranked_schema(documents.schema["doc_id"]))
     return _place(ranked, window, with_tokens)
 
