@@ -64,7 +64,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every token of every document in its place in a sequence of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, tokenizer, end_id=2, window=4096)
+    # The workers stay for the next run's stages, so they keep little.
+    return packing.pack_documents(docs, tokenizer, end_id=2, window=4096, memo_bytes=24_000_000)
 
 
 STAGES = [
