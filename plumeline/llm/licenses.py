@@ -4,7 +4,11 @@ Passages that speak of licensing are compared with known licence notices by the
 their TF-IDF vectors; an SPDX tag states its licence itself. A file takes the licence of its tag
 or best passage. A file without one inherits
 from the nearest directory above it that holds a licence file. Everything is built from
-DataFrame functions and joins; each distinct passage is scored once, however many files have it.
+DataFrame functions and joins; each text is read once and each distinct passage is scored once,
+however many files have it.
+
+A licence file often holds the notices of bundled works after its own, so the first passage that
+clearly is a notice decides, and "all rights reserved" counts only where nothing else is found.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.session import stage
+
 #: Notices as they stand in headers, and the sentences that open the licence texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -20,8 +26,18 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files, to deal in the Software without restriction."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
                      "permitted provided that the following conditions are met."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -42,12 +58,33 @@ NOTICES = [
           ("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"),
           ("LGPL-3.0", "program", "Lesser ", "3"), ("AGPL-3.0", "program", "Affero ", "3")]),
     *((name, f"License: {name}") for name in [
-        "Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
-        "MPL-2.0"]),
+        "Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+        "AGPL-3.0", "MPL-1.1", "MPL-2.0"]),
     ("GPL-2.0", "License: GPLv2"),
     ("GPL-3.0", "License: GPLv3"),
+    # Titles of whole licence texts
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("Artistic-1.0", "The Artistic License"),
+    ("Artistic-2.0", "The Artistic License 2.0"),
+    ("Python-2.0", "Python Software Foundation License Version 2"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
 ]
-HINT = r"(?i)licen[cs]e|copyright|permission|redistribution|rights reserved|public domain"
+#: Licences that are another one with a clause added: where both are found, the longer one holds.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
+HINT = r"(?i)licen[cs]e|copyright|permission|redistribution|rights reserved|public domain|\bcc0\b"
 #: The expression of an SPDX tag, such as ``MIT OR Apache-2.0``.
 TAG = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)"
 COMMENT_MARK = r"(?m)^[ \t]*(?:<!--|//+!?|/\*+|\*+/?|#+|--+|;+|%+)[ \t]*"
@@ -55,17 +92,24 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
 def _passages(text: F.Column) -> F.Column:
-    """Passages that speak of licensing.
+    """``place, passage`` of the passages that speak of licensing; the place is the paragraph's.
 
     A notice may be a line, a part of one after a colon, or a sentence wrapped over several
-    lines of a comment, so a text is cut in each of these ways.
+    lines of a comment, so a paragraph is cut in each of these ways.
     """
-    plain = F.regexp_replace(text, COMMENT_MARK, "")
-    paragraphs = F.transform(F.split(plain, r"\n\s*\n"), lambda p: F.regexp_replace(p, r"\s+", " "))
-    lines = F.filter(F.split(plain, "\n"), lambda p: p.rlike(HINT))
+    speaking = lambda parts: F.filter(parts, lambda p: p.rlike(HINT))
     cut = lambda parts, ends: F.flatten(F.transform(parts, lambda p: F.split(p, rf"(?<=[{ends}])\s+(?=\p{{Lu}})")))
-    found = F.concat(cut(lines, ".;:"), cut(lines, ".;"), cut(F.filter(paragraphs, lambda p: p.rlike(HINT)), ".;"))
-    return F.array_distinct(F.transform(F.filter(found, lambda p: p.rlike(HINT)), lambda p: F.trim(p)))
+
+    def of_paragraph(paragraph: F.Column, place: F.Column) -> F.Column:
+        lines = speaking(F.split(paragraph, "\n"))
+        whole = F.array(F.regexp_replace(paragraph, r"\s+", " "))
+        found = speaking(F.concat(cut(lines, ".;:"), cut(lines, ".;"), cut(whole, ".;")))
+        return F.transform(F.array_distinct(F.transform(found, lambda p: F.trim(p))),
+                           lambda p: F.struct(place.alias("place"), p.alias("passage")))
+
+    paragraphs = F.split(F.regexp_replace(text, COMMENT_MARK, ""), r"\n\s*\n")
+    return F.flatten(F.transform(paragraphs, lambda p, place: F.when(p.rlike(HINT), of_paragraph(p, place)).otherwise(
+        F.array().cast("array<struct<place:int,passage:string>>"))))
 
 
 def _words(passage: F.Column) -> F.Column:
@@ -106,37 +150,48 @@ def match_notices(spark: SparkSession, passages: DataFrame, least: float) -> Dat
         F.max_by("license", F.struct("score", "license")).alias("license"), F.max("score").alias("score"))
 
 
-def scan_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, least: float = 0.6, clear: float = 0.8) -> DataFrame:
     """``path, license, found_in, score`` for every distinct path of ``files``.
 
     ``files`` has ``path`` (slashes between directories) and ``text``. ``found_in`` is
     ``file`` for a licence stated in the file, ``directory`` for an inherited one and null,
-    like the licence, where neither exists. Rows that repeat a path are one file; a null path
-    is the file without a name at the top. Null and empty texts state no licence.
+    like the licence, where neither exists. Of several notices in a file the first that scores
+    ``clear`` or more counts, else the best. A licence file never inherits, and one whose
+    licence is unknown leaves the files below it without one. Rows that repeat a path are one
+    file; a null path is the file without a name at the top. Null and empty texts state no
+    licence, and an empty table gives an empty result.
     """
     spark = files.sparkSession
-    files = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
-    speaking = files.where(F.col("text").rlike(HINT))
-    passages = speaking.select("path", F.explode(_passages(F.col("text"))).alias("passage"))
+    text = F.when(F.col("text").rlike(HINT), F.col("text"))
+    files = stage(files.select(F.coalesce("path", F.lit("")).alias("path"), _passages(text).alias("passages"),
+                               F.regexp_extract_all(text, F.lit(TAG), F.lit(1)).alias("tags")), "licence-passages")
+    passages = files.select("path", F.inline("passages"))
     matched = match_notices(spark, passages.select("passage"), least)
-    tags = speaking.select("path", F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1))).alias("license")).select(
-        "path", F.regexp_replace("license", r"(?:-only|-or-later|\+|\.)(?![\w.+-])", "").alias("license"),
+    tags = files.select("path", F.explode("tags").alias("license")).select(
+        "path", F.lit(0).alias("place"),
+        F.regexp_replace("license", r"(?:-only|-or-later|\+|\.)(?![\w.+-])", "").alias("license"),
         F.lit(1.0).alias("score"), F.lit(True).alias("tagged"))
-    found = passages.join(matched, "passage").select("path", "license", "score", F.lit(False).alias("tagged"))
+    found = passages.join(matched, "passage").select("path", "place", "license", "score", F.lit(False).alias("tagged"))
+    is_clear = F.col("score") >= clear
+    order = F.struct("tagged", F.col("license") != "Proprietary", is_clear, F.when(is_clear, -F.col("place")), "score", "license")
     stated = found.unionByName(tags).groupBy("path").agg(
-        F.max_by("license", F.struct("tagged", "score", "license")).alias("license"),
-        F.max_by("score", F.struct("tagged", "score", "license")).alias("score"))
+        F.max_by("license", order).alias("license"), F.max_by("score", order).alias("score"),
+        *[F.bool_or(F.col("license") == longer).alias(longer) for longer in EXTENDED.values()])
+    for shorter, longer in EXTENDED.items():
+        stated = stated.withColumn("license", F.when(
+            (F.col("license") == shorter) & F.col(f"`{longer}`"), longer).otherwise(F.col("license")))
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    holders = stated.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("folder")).agg(
-        F.max_by("license", F.struct("score", "license")).alias("inherited"))
+    judged = files.select("path").distinct().join(stated.select("path", "license", "score"), "path", "left")
+    is_licence_file = F.col("path").rlike(LICENCE_FILE)
+    holders = judged.where(is_licence_file).groupBy(folder.alias("folder")).agg(
+        F.max_by("license", F.struct(F.col("license").isNotNull(), "score", "license")).alias("inherited"))
     parts = F.split("below", "/")
     above = files.select(folder.alias("below")).distinct().select("below", F.explode(F.transform(
         F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("folder"))
     nearest = above.distinct().join(holders, "folder").groupBy("below").agg(
         F.max_by("inherited", F.length("folder")).alias("inherited"))
-    return (files.select("path").distinct().join(stated, "path", "left").withColumn("below", folder)
-            .join(nearest, "below", "left").select(
-                "path", F.coalesce("license", "inherited").alias("license"),
-                F.when(F.col("license").isNotNull(), "file").when(F.col("inherited").isNotNull(), "directory")
-                .alias("found_in"), "score"))
+    inherited = F.when(~is_licence_file, F.col("inherited"))
+    return judged.withColumn("below", folder).join(nearest, "below", "left").select(
+        "path", F.coalesce("license", inherited).alias("license"),
+        F.when(F.col("license").isNotNull(), "file").when(inherited.isNotNull(), "directory").alias("found_in"), "score")

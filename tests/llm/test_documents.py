@@ -162,6 +162,67 @@ def test_licences_are_stated_or_inherited(spark):
         "a/b/z.txt": ("Apache-2.0", "file"), "d/x.txt": (None, None), "": (None, None)}
 
 
+def test_licence_files_hold_whole_texts(spark):
+    """Texts of well-known licences; those of long ones are their openings."""
+    bsd = """Copyright (c) 2020, A. Heron
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    endorse = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    mit = """Copyright (c) 2020 A. Heron
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    isc = """Copyright (c) 2020, A. Heron
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    mpl = "                          MOZILLA PUBLIC LICENSE\n                                Version 1.1\n\n1. Definitions.\n"
+    psf = """A. HISTORY OF THE SOFTWARE
+==========================
+
+PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2
+--------------------------------------------
+
+1. This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual.
+"""
+    cc0 = "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM.\n"
+    bundled = "\n----\n\nThis distribution also bundles the following software:\n\n"
+    texts = {mit: "MIT", isc: "ISC", bsd: "BSD-2-Clause", bsd + endorse: "BSD-3-Clause", mpl: "MPL-1.1", psf: "Python-2.0",
+             cc0: "CC0-1.0", bsd + endorse + bundled + "License: MIT\n\n" + mit: "BSD-3-Clause",
+             "All rights reserved. This heron licence is unlike others.": "Proprietary"}
+    files = [(f"{i}/LICENSE", text) for i, text in enumerate(texts)]
+    files += [("LICENSE", mit), ("x/LICENSE", "The heron licence: do as herons do."), ("x/a.txt", "words"), ("y/a.txt", "words")]
+    found = {r.path: r.license for r in licenses.scan_licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{i}/LICENSE": name for i, name in enumerate(texts.values())} | {
+        "LICENSE": "MIT", "x/LICENSE": None, "x/a.txt": None, "y/a.txt": "MIT"}
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_licences_in_source_headers(spark):
     """The headers are made up in the usual forms."""
     gpl = """# This program is free software: you can redistribute it and/or modify
@@ -171,8 +232,8 @@ def test_licences_in_source_headers(spark):
     headers = {"// SPDX-License-Identifier: MIT\nint x;": "MIT", "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
                "# SPDX-License-Identifier: MIT OR ISC": "MIT OR ISC", "name: x\nLicense: MIT\nauthor: y": "MIT",
                "License: BSD-2-Clause": "BSD-2-Clause", gpl.format(3): "GPL-3.0", gpl.format(2) + "\n#\n# More.": "GPL-2.0",
-               "Terms of this text: Released under the MIT License.": "MIT", "Released under the ISC License.": None,
-               "License: ISC": None}
+               "Terms of this text: Released under the MIT License.": "MIT", "Released under the ISC License.": "ISC",
+               "License: ISC": "ISC", "Released under the Heron License.": None, "License: Heron": None}
     files = spark.createDataFrame([(str(i), text) for i, text in enumerate(headers)], "path string, text string")
     rows = licenses.scan_licenses(files).collect()
     assert {int(r.path): r.license for r in rows} == dict(enumerate(headers.values()))
