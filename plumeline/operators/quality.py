@@ -137,3 +137,18 @@ def station_anomaly_rates(calibrated: DataFrame, own: DataFrame, peer: DataFrame
     return out.select(*keys, "n", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
                                     for _, name in counts],
                       (F.coalesce("n_anomalous_peer", F.lit(0)) / F.col("n")).alias("share_anomalous_peer"))
+
+
+def stations_to_visit(registered: DataFrame, archived: DataFrame, readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """Known stations that send no readings any more, or were found faulty.
+
+    A station is known from the status table, the archive or the feed. ``last_ts`` is its last
+    reading in archive or feed.
+    """
+    seen = registered.select("station_id", F.lit(None).cast("timestamp").alias("ts"), F.lit(True).alias("silent")) \
+        .unionByName(archived.select("station_id", "ts", F.lit(True).alias("silent"))) \
+        .unionByName(readings.select("station_id", "ts", F.lit(False).alias("silent")))
+    known = seen.groupBy("station_id").agg(F.bool_and("silent").alias("silent"), F.max("ts").alias("last_ts"))
+    found = faults.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_faults"))
+    return known.join(found, "station_id", "left").where("silent OR n_faults > 0").select(
+        "station_id", "silent", F.coalesce("n_faults", F.lit(0)).alias("n_faults"), "last_ts")

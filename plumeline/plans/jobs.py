@@ -136,6 +136,29 @@ def dashboard_job(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 # ---------------------------------------------------------------- archive replay
 
+def archive_readings(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Methane and temperature readings of the archive; ``(path, line_no)`` is their ``seq``."""
+    seq = F.struct("path", "line_no").alias("seq")
+    methane = archive.where(F.col("kind") == "methane").select(
+        "station_id", "group_id", "ts", F.col("value").alias("concentration"), "latitude",
+        "longitude", "neighbors", seq)
+    temperature = archive.where(F.col("kind") == "temperature").select(
+        "station_id", "group_id", "ts", F.col("value").alias("temperature"), "latitude",
+        "longitude", seq)
+    return methane, temperature
+
+
+def archive_station_average(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the archive's rolling means per station to the station average history."""
+    out = out or scratch_path(spark, "archive-average")
+    c = Chain(spark, folder)
+    archive = stage(feeds.decode_archive(c.table("sensor_files")).where(F.col("reason").isNull())
+                    .select(*feeds.ARCHIVE_COLUMNS), "archive")
+    calibrated = calibration.calibrate(*archive_readings(archive), c.params)
+    append_average_history(averages.rolling_average(calibrated, c.params), out)
+    return spark.read.parquet(out).drop("window_end_date")
+
+
 def history_replay_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the whole detection in batch over the archive files.
 
@@ -152,13 +175,7 @@ def history_replay_job(spark: SparkSession, folder: str, out: str | None = None)
     decoded.where(F.col("reason").isNotNull()) \
         .select("kind", "path", "line_no", "line", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
-    seq = F.struct("path", "line_no").alias("seq")
-    methane = archive.where(F.col("kind") == "methane").select(
-        "station_id", "group_id", "ts", F.col("value").alias("concentration"), "latitude",
-        "longitude", "neighbors", seq)
-    temperature = archive.where(F.col("kind") == "temperature").select(
-        "station_id", "group_id", "ts", F.col("value").alias("temperature"), "latitude",
-        "longitude", seq)
+    methane, temperature = archive_readings(archive)
     calibrated = stage(calibration.calibrate(methane, temperature, c.params), "calibrated")
     warnings = detectors.leak_warnings(calibrated, c.params)
     alerts = detectors.leak_alerts(warnings, c.params)

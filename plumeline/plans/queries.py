@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from plumeline.functions import parsing as P
 from plumeline.functions import records
-from plumeline.operators import approx, averages, calibration, detectors, episodes, eventtime, graph
-from plumeline.operators import quality, serving
+from plumeline.operators import approx, averages, calibration, coverage, detectors, episodes, eventtime, graph
+from plumeline.operators import quality, serving, tuning
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain, ReadingsChain
 from plumeline.session import checkpoint_dir, materialize, scratch_path
@@ -434,3 +434,24 @@ def station_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
     own = c.anomalies("own")
     return quality.station_anomaly_rates(c.calibrated, own, c.anomalies("peer"),
                                          detectors.faulty_sensors(own, c.params))
+
+
+def station_maintenance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations a crew should visit: those that fell silent and those found faulty."""
+    c = Chain(spark, folder)
+    archived = feeds.decode_archive(c.table("sensor_files")).where("reason IS NULL AND kind = 'methane'")
+    return quality.stations_to_visit(c.table("station_state"), archived, c.staged_methane, c.faults())
+
+
+def site_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When fewer than two stations of a site could warn, so that a leak had no confirmation."""
+    c = Chain(spark, folder)
+    periods = materialize(episodes.fault_episodes(c.faults(), c.params))
+    return coverage.blind_stretches(coverage.watch_changes(c.staged_methane, periods, c.params))
+
+
+def detection_tuning_job(spark: SparkSession, folder: str, leak_thresholds=(3000, 4000, 5000, 7500, 10000),
+                         fault_factors=(2, 3, 5, 10)) -> DataFrame:
+    """How many warnings, alerts and faults other thresholds would have raised."""
+    c = Chain(spark, folder)
+    return tuning.detection_counts(c.calibrated, leak_thresholds, fault_factors, c.params)

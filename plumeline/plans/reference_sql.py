@@ -513,6 +513,56 @@ FROM c LEFT JOIN o USING (station_id, group_id) LEFT JOIN p USING (station_id, g
 LEFT JOIN f USING (station_id, group_id)"""
 
 
+ARCHIVE_STATION_AVERAGE_SQL = ROLLING_AVERAGE_SQL.replace(INGEST_METHANE_SQL, _ARCHIVE_METHANE).replace(
+    INGEST_TEMPERATURE_SQL, _ARCHIVE_TEMPERATURE)
+
+STATION_MAINTENANCE_JOB_SQL = f"""
+WITH m AS ({INGEST_METHANE_SQL}), h AS (SELECT * FROM ({LOAD_HISTORY_SQL}) WHERE kind = 'methane'), f AS ({FAULTY_SENSORS_SQL}),
+k AS (SELECT station_id FROM station_state UNION SELECT station_id FROM h UNION SELECT station_id FROM m)
+SELECT * FROM (
+  SELECT station_id, station_id NOT IN (SELECT station_id FROM m) AS silent,
+         (SELECT count(*) FROM f WHERE f.station_id = k.station_id) AS n_faults,
+         (SELECT max(ts) FROM (SELECT station_id, ts FROM m UNION ALL SELECT station_id, ts FROM h) r
+          WHERE r.station_id = k.station_id) AS last_ts
+  FROM k) WHERE silent OR n_faults > 0"""
+
+# Between two moments at which a site reads, the same stations watch all the time.
+SITE_COVERAGE_JOB_SQL = f"""
+WITH r AS (SELECT DISTINCT group_id, station_id, ts FROM ({INGEST_METHANE_SQL})), f AS ({FAULT_EPISODES_SQL}),
+w AS (SELECT *, lag(ts) OVER (PARTITION BY group_id, station_id ORDER BY ts) AS prev FROM r),
+s AS (SELECT group_id, ts AS a, lead(ts) OVER (PARTITION BY group_id ORDER BY ts) AS b
+      FROM (SELECT DISTINCT group_id, ts FROM r)),
+k AS (SELECT s.group_id, a, count(DISTINCT station_id) AS n
+      FROM s JOIN w ON w.group_id = s.group_id AND prev <= a AND w.ts >= b AND epoch_us(w.ts) - epoch_us(prev) < 20000000
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.group_id = w.group_id AND f.station_id = w.station_id
+                                          AND f.start_ts <= s.a AND f.end_ts >= s.b)
+      GROUP BY ALL),
+d AS (SELECT s.*, lag(b) OVER (PARTITION BY s.group_id ORDER BY s.a) AS reached
+      FROM s LEFT JOIN k ON k.group_id = s.group_id AND k.a = s.a WHERE b IS NOT NULL AND coalesce(n, 0) < 2),
+i AS (SELECT *, sum(CASE WHEN reached = a THEN 0 ELSE 1 END) OVER (PARTITION BY group_id ORDER BY a) AS stretch FROM d)
+SELECT group_id, min(a) AS blind_start, max(b) AS blind_end, (epoch_us(max(b)) - epoch_us(min(a))) / 1e6 AS blind_seconds
+FROM i GROUP BY group_id, stretch"""
+
+
+def _tried_threshold(value: int) -> str:
+    warnings, lone, alerts = (sql.replace("> 5000", f"> {value}") for sql in (
+        LEAK_WARNINGS_SQL, UNCORROBORATED_WARNINGS_SQL, LEAK_ALERTS_SQL))
+    return f"""
+SELECT 'leak_threshold' AS parameter, CAST({value} AS DOUBLE) AS value, (SELECT count(*) FROM ({warnings})) AS n_warnings,
+       (SELECT count(*) FROM ({lone})) AS n_uncorroborated, (SELECT count(*) FROM ({alerts})) AS n_alerts,
+       (SELECT count(DISTINCT group_id) FROM ({alerts})) AS n_alert_sites,
+       CAST(NULL AS BIGINT) AS n_faults, CAST(NULL AS BIGINT) AS n_faulty_stations"""
+
+
+def _tried_factor(value: int) -> str:
+    faults = FAULTY_SENSORS_SQL.replace("5 * baseline", f"{value} * baseline")
+    return f"""
+SELECT 'fault_factor', {value}, NULL, NULL, NULL, NULL, count(*), count(DISTINCT station_id) FROM ({faults})"""
+
+
+DETECTION_TUNING_JOB_SQL = " UNION ALL ".join(
+    [_tried_threshold(v) for v in (3000, 4000, 5000, 7500, 10000)] + [_tried_factor(v) for v in (2, 3, 5, 10)])
+
 NEAREST_SENSOR_CONFIRMATION_SQL = f"""
 WITH u AS ({UNCORROBORATED_WARNINGS_SQL}), w AS (SELECT DISTINCT station_id, ts FROM ({LEAK_WARNINGS_SQL})),
 n AS (SELECT DISTINCT u.seq, u.ts, CAST(trim(e.x, ' ') AS BIGINT) AS sensor
