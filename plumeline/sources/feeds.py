@@ -100,6 +100,11 @@ def decode_temperature_feed(feed: DataFrame) -> DataFrame:
         .withColumn("seq", F.col("record_id"))
 
 
+def rejected_line() -> Column:
+    """The ``line`` of a decoded record if it was rejected; an accepted one's fields say it all."""
+    return F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+
+
 def methane_readings(feed: DataFrame) -> DataFrame:
     """Typed methane readings: one row per accepted record, repeats kept."""
     return decode_methane_feed(feed).where(F.col("reason").isNull()).select(*METHANE_COLUMNS)

@@ -1,10 +1,10 @@
 """Streaming sources that deliver typed readings from one feed.
 
-Each micro-batch is decoded with the batch rules; accepted readings go to
-``readings/batch_id=N`` and rejected lines with their reason to
-``quarantine/batch_id=N``. Progress is kept in the checkpoint folder, and a batch that
-runs again after a restart overwrites its own folders, so no record is lost or
-delivered twice. No row is dropped for lateness here.
+Each micro-batch is decoded with the batch rules and written in one pass to
+``records/batch_id=N``: accepted readings with their fields, rejected lines with their
+text and reason. Progress is kept in the checkpoint folder, and a batch that runs again
+after a restart overwrites its own folder, so no record is lost or delivered twice. No
+row is dropped for lateness here.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ class FeedStream:
         self.starting, self.fmt, self.options = starting, fmt, options
         self.max_files = max_files_per_trigger
 
+    @property
+    def _columns(self) -> list[str]:
+        return feeds.METHANE_COLUMNS if self.kind == "methane" else feeds.TEMPERATURE_COLUMNS
+
     def _start_after(self):
         if self.starting != "latest":
             return None
@@ -49,14 +53,8 @@ class FeedStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         apply_defaults(batch.sparkSession)
         decode = feeds.decode_methane_feed if self.kind == "methane" else feeds.decode_temperature_feed
-        cols = feeds.METHANE_COLUMNS if self.kind == "methane" else feeds.TEMPERATURE_COLUMNS
-        decoded = decode(batch).persist()
-        decoded.where(F.col("reason").isNull()).select(*cols) \
-            .write.mode("overwrite").parquet(f"{self.out}/readings/batch_id={batch_id}")
-        decoded.where(F.col("reason").isNotNull()).select(
-            F.lit(self.kind).alias("feed"), "seq", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{self.out}/quarantine/batch_id={batch_id}")
-        decoded.unpersist()
+        decode(batch).select(*self._columns, feeds.rejected_line(), "reason") \
+            .write.mode("overwrite").parquet(f"{self.out}/records/batch_id={batch_id}")
 
     def start(self, available_now: bool = True):
         stream = read_feed_stream(self.spark, self.path, self.fmt, self.options, self.max_files,
@@ -74,7 +72,8 @@ class FeedStream:
             raise query.exception()
 
     def readings(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/readings").drop("batch_id")
+        return self.spark.read.parquet(f"{self.out}/records").where("reason IS NULL").select(*self._columns)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/quarantine").drop("batch_id")
+        return self.spark.read.parquet(f"{self.out}/records").where("reason IS NOT NULL").select(
+            F.lit(self.kind).alias("feed"), "seq", "line", "reason")

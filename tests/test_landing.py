@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from feeds import feed, methane_line, temperature_line
 from plumeline.plans import jobs, queries
+from plumeline.streaming.sources import FeedStream
 
 
 def write_feeds(spark, folder, methane, temperature):
@@ -48,3 +49,17 @@ def test_status_merge_replaces_the_stored_table(spark, data_root, tmp_path):
     run = lambda: queries.station_status_merge(spark, f"{data_root}/sf0.001", str(tmp_path)) \
         .drop("update_timestamp").orderBy("station_id").collect()
     assert run() == run() != []
+
+
+def test_feeds_are_delivered_without_holding_them_in_memory(spark, tmp_path, monkeypatch):
+    # made-up lines; the damaged one is deliberate
+    write_feeds(spark, tmp_path, [methane_line(1, 0, 1800), "damaged"], [temperature_line(1, 0, 20)])
+
+    def held(self, *args):
+        raise AssertionError("the feed is held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    source = FeedStream(spark, f"{tmp_path}/methane_feed.parquet", "methane", f"{tmp_path}/source")
+    source.run(600)
+    assert [r.seq for r in source.readings().collect()] == [0]
+    assert [tuple(r) for r in source.quarantine().collect()] == [("methane", 1, "damaged", "field_count")]
