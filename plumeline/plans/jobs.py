@@ -15,7 +15,7 @@ from plumeline.functions.parsing import utc_date
 from plumeline.operators import averages, calibration, detectors, serving
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain
-from plumeline.session import materialize, scratch_path, stage
+from plumeline.session import materialize, passing_stages, scratch_path, stage
 from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable, append_new, table_exists, write_json_document
 from plumeline.streaming.loaders import HISTORY_COLUMNS, upsert_status
@@ -101,16 +101,17 @@ def feed_ingest_job(spark: SparkSession, folder: str, out: str | None = None) ->
         progress = done.where(F.col("feed") == name).select("topic_partition", "done")
         new = feed.join(F.broadcast(progress), on="topic_partition", how="left") \
             .where(F.col("done").isNull() | (F.col("topic_offset") > F.col("done"))).drop("done")
-        decoded = (feeds.decode_methane_feed(new) if name == "methane"
-                   else feeds.decode_temperature_feed(new)).persist()
+        decode = feeds.decode_methane_feed if name == "methane" else feeds.decode_temperature_feed
         value = "concentration" if name == "methane" else "temperature"
-        decoded.where(F.col("reason").isNull()).select(
-            "seq", "station_id", "group_id", "ts", F.col(value).alias("value"), "latitude", "longitude",
-            "neighbors", "arrival_ts", utc_date(F.col("ts")).alias("event_date")) \
-            .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/readings/load={load}/feed={name}")
-        decoded.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine/load={load}/feed={name}")
-        decoded.unpersist()
+        with passing_stages(spark):  # decoded once, read by both writes
+            decoded = stage(decode(new).select(
+                "seq", "station_id", "group_id", "ts", F.col(value).alias("value"), "latitude", "longitude",
+                "neighbors", "arrival_ts", feeds.rejected_line(), "reason"), f"landing_{name}")
+            decoded.where(F.col("reason").isNull()).drop("line", "reason") \
+                .withColumn("event_date", utc_date(F.col("ts"))) \
+                .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/readings/load={load}/feed={name}")
+            decoded.where(F.col("reason").isNotNull()).select("seq", "line", "reason") \
+                .write.mode("overwrite").parquet(f"{out}/quarantine/load={load}/feed={name}")
         reached = reached.unionByName(feed.select(
             F.lit(name).alias("feed"), "topic_partition", F.col("topic_offset").alias("done")))
     offsets.replace(reached.groupBy("feed", "topic_partition").agg(F.max("done").alias("done")))

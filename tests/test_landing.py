@@ -63,3 +63,15 @@ def test_feeds_are_delivered_without_holding_them_in_memory(spark, tmp_path, mon
     source.run(600)
     assert [r.seq for r in source.readings().collect()] == [0]
     assert [tuple(r) for r in source.quarantine().collect()] == [("methane", 1, "damaged", "field_count")]
+
+
+def test_landing_does_not_hold_the_feeds_in_memory(spark, tmp_path, monkeypatch):
+    # made-up lines; the damaged one is deliberate
+    write_feeds(spark, f"{tmp_path}/in", [methane_line(1, 0, 1800), "damaged"], [temperature_line(1, 0, 20)])
+
+    def held(self, *args):
+        raise AssertionError("the feed is held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    assert jobs.feed_ingest_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 2
+    assert [r.line for r in jobs.landed(spark, f"{tmp_path}/out", "quarantine").collect()] == ["damaged"]
