@@ -111,6 +111,7 @@ class DetectionStream:
         self.context_us = (params.window + params.fault_within + params.alert_within
                            + params.warning_within) * 1_000_000
         self._carried: list[str] = []  # carried tables written by this run, oldest first
+        self._passed: list[str] = []  # steps of the current batch written by this run
 
     # ------------------------------------------------------------------ running
 
@@ -144,15 +145,16 @@ class DetectionStream:
         if state.get("finished"):
             raise RuntimeError("this detection job was finished; start a new output folder")
 
-        batch = over_all_cores(batch).persist()
         # Decode once; rejected lines and readings both come from the decoded rows.
+        batch = over_all_cores(batch)
         decoded = feeds.decode_methane_feed(batch.where("feed = 'methane'")).withColumn("feed", F.lit("methane")) \
             .unionByName(feeds.decode_temperature_feed(batch.where("feed = 'temperature'"))
-                         .withColumn("feed", F.lit("temperature")), allowMissingColumns=True).persist()
-        accepted = decoded.where("reason IS NULL").drop("line", "reason", "record_id")
+                         .withColumn("feed", F.lit("temperature")), allowMissingColumns=True)
+        decoded = self._passing(decoded.withColumn("line", feeds.rejected_line()).drop("record_id"), "_decoded", batch_id)
+        accepted = decoded.where("reason IS NULL").drop("line", "reason")
         before = self.spark.createDataFrame(list(state["seen"].items()), "feed string, us long").select(
             "feed", F.timestamp_micros("us").alias("max_ts"))
-        timed = eventtime.with_event_time(accepted, self.params, carried_max=before).persist()
+        timed = self._passing(eventtime.with_event_time(accepted, self.params, carried_max=before), "_timed", batch_id)
         seen = dict(state["seen"])
         for feed, latest in timed.groupBy("feed").agg(F.max(F.unix_micros("ts"))).collect():
             seen[feed] = max(latest, seen.get(feed, latest))
@@ -165,8 +167,6 @@ class DetectionStream:
             watermark = reached if watermark is None else max(watermark, reached)
         rows = timed.where(~F.col("late")).select(*self.spark.createDataFrame([], READINGS).columns)
         self._advance(rows, batch_id, state, {"batch_id": batch_id, "seen": seen, "watermark": watermark})
-        for cached in (timed, decoded, batch):
-            cached.unpersist()
 
     def finish(self) -> None:
         """End a finite replay: emit everything still pending, as if event time ran out."""
@@ -187,9 +187,9 @@ class DetectionStream:
         if not after.get("finished"):
             self._carry(rows, batch_id, now)
         write_note(self.spark, f"{self.out}/_progress", batch_id, after)
-        for path in self._carried[:-1]:
+        for path in self._carried[:-1] + self._passed:
             remove_written(self.spark, path)
-        del self._carried[:-1]
+        del self._carried[:-1], self._passed[:]
 
     def _carry(self, rows: DataFrame, batch_id: int, watermark: int | None) -> None:
         """Keep the rows that later slices read and each station's last temperature before them."""
@@ -213,8 +213,9 @@ class DetectionStream:
         since = None if old is None else old - self.context_us
         methane = _between(rows.where("feed = 'methane'"), "ts", since, now).select(*feeds.METHANE_COLUMNS, "arrival_ts")
         temperature = _between(rows.where("feed = 'temperature'"), "ts", None, now).select(*feeds.TEMPERATURE_COLUMNS)
-        calibrated = calibration.calibrate(methane, temperature, p, keep=("arrival_ts",)).persist()
-        warnings = detectors.leak_warnings(calibrated, p).persist()
+        calibrated = calibration.calibrate(methane, temperature, p, keep=("arrival_ts",))
+        calibrated = self._passing(calibrated, "_calibrated", batch_id)
+        warnings = self._passing(detectors.leak_warnings(calibrated, p), "_warnings", batch_id)
         faults = detectors.faulty_sensors(detectors.anomalous_readings(calibrated, p), p, ("seq", "arrival_ts"))
         final = lambda df, column="ts", wait=0: _between(
             df, column, *(None if w is None else w - wait * 1_000_000 for w in (old, now)))
@@ -225,8 +226,6 @@ class DetectionStream:
             "uncorroborated": final(detectors.uncorroborated_warnings(warnings, p), wait=p.alert_within),
             "faults": final(faults, wait=p.fault_within),
             "averages": final(averages.rolling_average(calibrated, p), "window_end")}), "results", batch_id, "output")
-        warnings.unpersist()
-        calibrated.unpersist()
 
     def _pass_on(self, batch_id: int) -> None:
         """Publish a batch's results, append its means to the history and update the status table."""
@@ -248,6 +247,15 @@ class DetectionStream:
     def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
         df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.out}/{name}/batch_id={batch_id}")
 
+    def _passing(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``df`` as written under ``name`` until the batch ends, for steps that several others read.
+
+        Each of them scans only its columns, in splits of a bounded size however large the batch is.
+        """
+        self._write(df, name, batch_id)
+        self._passed.append(f"{self.out}/{name}/batch_id={batch_id}")
+        return self.spark.read.schema(df.schema).parquet(self._passed[-1])
+
     def _read(self, name: str, schema: str, batch_id: int | None = None) -> DataFrame:
         path = f"{self.out}/{name}" if batch_id is None else f"{self.out}/{name}/batch_id={batch_id}"
         return self.spark.read.schema(schema).option("basePath", f"{self.out}/{name}").parquet(path)

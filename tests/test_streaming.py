@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from feeds import feed, methane_line, temperature_line
 from plumeline.operators import averages
 from plumeline.plans import jobs, queries
 from plumeline.streaming.loaders import AverageLoaderStream, StatusLoaderStream
@@ -179,3 +180,20 @@ def test_upsert_table_with_compaction(spark):
     table.upsert(spark.createDataFrame(batches[3], "k long, v string, o long"), 3)  # a rerun
     got = sorted((r.k, r.v) for r in table.current().collect())
     assert got == [(1, "q"), (2, "w"), (3, "u")]
+
+
+def test_batches_are_not_held_in_memory(spark, tmp_path, monkeypatch):
+    """What several steps of a batch read is written, so that no task takes in a whole block of it."""
+    # made-up lines; the damaged one is deliberate
+    feed(spark, [methane_line(1, 0, 1800), "damaged", methane_line(1, 1, 1801)]).write.parquet(f"{tmp_path}/methane")
+    feed(spark, [temperature_line(1, 0, 20)]).write.parquet(f"{tmp_path}/temperature")
+
+    def held(self, *args):
+        raise AssertionError("a batch is held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    job = DetectionStream(spark, f"{tmp_path}/methane", f"{tmp_path}/temperature", f"{tmp_path}/job")
+    job.run(600)
+    assert sorted(r.seq for r in job.table("calibrated").collect()) == [0, 2]
+    assert [r.line for r in job.table("quarantine").collect()] == ["damaged"]
+    assert not [name for name in ("_decoded", "_timed", "_calibrated", "_warnings") if os.listdir(f"{tmp_path}/job/{name}")]
