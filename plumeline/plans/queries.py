@@ -17,7 +17,7 @@ from plumeline.operators import approx, averages, calibration, coverage, detecto
 from plumeline.operators import quality, serving, tuning
 from plumeline.operators import status as status_ops
 from plumeline.plans.chain import Chain, ReadingsChain
-from plumeline.session import checkpoint_dir, materialize, scratch_path
+from plumeline.session import checkpoint_dir, materialize, scratch_path, stage
 from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable
 
@@ -123,7 +123,8 @@ def uncorroborated_warnings(spark: SparkSession, folder: str) -> DataFrame:
 def confirmed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated readings minus the uncorroborated warnings."""
     c = Chain(spark, folder)
-    return detectors.confirmed_readings(c.calibrated, c.uncorroborated)
+    warnings = stage(c.warnings, "warnings")  # few of the readings, and read twice
+    return detectors.confirmed_readings(c.calibrated, detectors.uncorroborated_warnings(warnings, c.params))
 
 
 def anomalous_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_landing_does_not_hold_the_feeds_in_memory(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(type(spark.range(1)), "persist", held)
     assert jobs.feed_ingest_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 2
     assert [r.line for r in jobs.landed(spark, f"{tmp_path}/out", "quarantine").collect()] == ["damaged"]
+
+
+def test_confirmed_readings_find_the_warnings_once(spark, tmp_path):
+    """Both uses of the warnings read a written copy, so the result's own plan no longer looks for them."""
+    write_feeds(spark, tmp_path, [methane_line(1, t, 6000) for t in (0, 5)] + [methane_line(2, 90, 1800)], [temperature_line(1, 0, 20)])
+    found = queries.confirmed_readings(spark, str(tmp_path))
+    assert "lag(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.seq for r in found.collect()) == [0, 2]
