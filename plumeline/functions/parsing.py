@@ -30,7 +30,7 @@ MAX_DOUBLE = 1.7976931348623157e308
 
 def strip_line_end(line: Column) -> Column:
     """The line without its trailing CR and LF characters."""
-    return F.regexp_replace(line, r"[\r\n]+$", "")
+    return F.rtrim(line, F.lit("\r\n"))
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -76,13 +76,13 @@ def location_parts(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def parse_latitude(text: Column) -> Column:
-    parts = location_parts(text)
+def parse_latitude(parts: Column) -> Column:
+    """The latitude of a location's ``location_parts``, or null."""
     return F.when(F.size(parts) == 2, parse_number(F.get(parts, 0)))
 
 
-def parse_longitude(text: Column) -> Column:
-    parts = location_parts(text)
+def parse_longitude(parts: Column) -> Column:
+    """The longitude of a location's ``location_parts``, or null."""
     return F.when(F.size(parts) == 2, parse_number(F.get(parts, 1)))
 
 

@@ -81,25 +81,30 @@ def rolling_average(readings: DataFrame, params: Params = DEFAULT, ts: str = "ts
     Windows are ``[start, start + window)`` with ``start`` a multiple of ``slide`` since
     the epoch; each reading lies in ``window / slide`` of them and empty windows give no
     row. Position comes from the reading with the greatest ``(ts, seq)`` in the window.
-    Readings are first totalled per bucket, then the buckets are spread over windows
-    with Spark's sliding ``window`` function and totalled again.
+    Readings are first totalled per bucket. Each bucket then gives a row for every window
+    that begins with it or in the gap before it, so there is one row per result, and the
+    totals of a window are added up over the rows of its span.
     """
+    span = -(-params.window // params.slide)
     per_bucket = (readings.withColumn("b", bucket_of(ts, params.slide))
                   .groupBy(*STATION, "b")
                   .agg(F.sum("concentration").alias("sum_c"), F.count(F.lit(1)).alias("n"),
                        F.max(F.struct(F.col(ts).alias("t"), F.col(order).alias("s"),
                                       F.col("latitude").alias("lat"),
                                       F.col("longitude").alias("lon"))).alias("last")))
-    bucket_start = F.timestamp_seconds(F.col("b") * params.slide)
-    windows = (per_bucket.withColumn("bucket_start", bucket_start)
-               .groupBy(*STATION, F.window("bucket_start", f"{params.window} seconds",
-                                           f"{params.slide} seconds").alias("w"))
-               .agg((F.sum("sum_c") / F.sum("n")).alias("concentration"),
-                    F.sum("n").alias("n"), F.max("last").alias("last")))
-    return windows.select(
-        "station_id", "group_id", F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"), "concentration", F.col("n").cast("bigint").alias("n"),
-        F.col("last.lat").alias("latitude"), F.col("last.lon").alias("longitude"))
+    before = F.lag("b").over(Window.partitionBy(*STATION).orderBy("b"))
+    starts = per_bucket.withColumn("first", F.greatest(before + 1, F.col("b") - span + 1)) \
+        .select("*", F.explode(F.sequence("first", "b")).alias("start"))
+    within = Window.partitionBy(*STATION).orderBy("start").rangeBetween(0, span - 1)
+    own = lambda column: F.when(F.col("start") == F.col("b"), F.col(column))  # a bucket counts once
+    start = F.col("start") * params.slide
+    return starts.select(
+        "station_id", "group_id", F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + params.window).alias("window_end"),
+        F.sum(own("sum_c")).over(within).alias("sum_c"), F.sum(own("n")).over(within).alias("n"),
+        F.last(own("last"), ignorenulls=True).over(within).alias("last")).select(
+        "station_id", "group_id", "window_start", "window_end", (F.col("sum_c") / F.col("n")).alias("concentration"),
+        "n", F.col("last.lat").alias("latitude"), F.col("last.lon").alias("longitude"))
 
 
 def site_minute_stats(readings: DataFrame) -> DataFrame:

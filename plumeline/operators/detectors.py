@@ -41,13 +41,14 @@ def leak_warnings(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Second readings of adjacent high pairs at one station, less than 20 s apart.
 
     The predecessor is taken over all readings before the threshold filter, so one
-    reading at or below the threshold breaks a run.
+    reading at or below the threshold breaks a run. Of such a reading only its place in the
+    order matters, so only high ones carry their columns along.
     """
-    high = F.lit(params.leak_threshold)
-    paired = previous_within(readings, STATION, ["concentration"], params.warning_within,
-                             params.chunk_seconds)
-    hits = paired.where((F.col("concentration") > high) & (F.col("prev_concentration") > high))
-    return hits.select(*readings.columns)
+    high = F.col("concentration") > F.lit(params.leak_threshold)
+    placed = readings.select(*STATION, "ts", "seq", F.when(high, F.struct(*readings.columns)).alias("_high"))
+    paired = previous_within(placed.withColumn("_is_high", F.col("_high").isNotNull()), STATION, ["_is_high"],
+                             params.warning_within, params.chunk_seconds)
+    return paired.where("_is_high AND prev__is_high").select("_high.*")
 
 
 def leak_alerts(warnings: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -114,19 +114,16 @@ def last_value_before(events: DataFrame, probes: DataFrame, keys: Sequence[str],
     running = Window.partitionBy(*keys, SLICE).orderBy(ts, "_kind", seq) \
         .rowsBetween(Window.unboundedPreceding, 0)
     both = both.withColumn("_in_slice", F.last(F.col(value), ignorenulls=True).over(running))
-    # Each slice's latest event, and a row for every slice that has probes, so that the
-    # carry reaches slices without events.
-    event_slices = events.select(*keys, slice_of(F.col(ts), chunk_seconds).alias(SLICE),
-                                 F.struct(F.col(ts).alias("t"), F.col(seq).alias("s")).alias("_o"),
-                                 F.col(value).alias("_v"))
-    probe_slices = probes.select(*keys, slice_of(F.col(ts), chunk_seconds).alias(SLICE),
-                                 F.lit(None).cast(event_slices.schema["_o"].dataType).alias("_o"),
-                                 F.lit(None).cast(value_type).alias("_v"))
-    summary = event_slices.unionByName(probe_slices).groupBy(*keys, SLICE).agg(
-        F.max_by("_v", "_o").alias("_last_v"))
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, SLICE,
-                           F.last(F.col("_last_v"), ignorenulls=True).over(earlier).alias("_carry"))
+    # Each slice's latest event, and a row for every slice that has probes, which takes the
+    # latest event of the slices before it. Only the events are put in order for this.
+    time_slice = slice_of(F.col(ts), chunk_seconds).alias(SLICE)
+    event_slices = events.select(*keys, time_slice, ts, seq, value).groupBy(*keys, SLICE).agg(
+        F.max_by(value, F.struct(ts, seq)).alias("_last_v"))
+    probe_slices = probes.select(*keys, time_slice).distinct().withColumn("_asks", F.lit(True))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    carry = event_slices.unionByName(probe_slices, allowMissingColumns=True).select(
+        *keys, SLICE, "_asks", F.last(F.col("_last_v"), ignorenulls=True).over(earlier).alias("_carry")) \
+        .where("_asks").drop("_asks")
     probed = both.where(F.col("_kind") == 1).join(carry, on=keys + [SLICE], how="left")
     return probed.select(*[F.col(c) for c in probe_cols],
                          F.coalesce(F.col("_in_slice"), F.col("_carry")).alias(value))
@@ -140,19 +137,9 @@ def _halo_slices(ts: Column, chunk_seconds: int, reach: int, forward: bool) -> C
     otherwise to earlier slices whose end is at most ``reach`` seconds before it (it
     may follow their last rows).
     """
-    own = slice_of(ts, chunk_seconds)
-    us = F.unix_micros(ts)
-    size = chunk_seconds * 1_000_000
-    hops = -(-reach // chunk_seconds)
-    extra = []
-    for j in range(1, hops + 1):
-        if forward:
-            start = (own + j) * size
-            extra.append(F.when(start - us < reach * 1_000_000, own + j))
-        else:
-            end = (own - j + 1) * size
-            extra.append(F.when(us - end < reach * 1_000_000, own - j))
-    return F.filter(F.array(own, *extra), lambda x: x.isNotNull())
+    us, reach_us = F.unix_micros(ts), reach * 1_000_000
+    furthest = us + (reach_us - 1) if forward else us - reach_us
+    return F.sequence(slice_of(ts, chunk_seconds), slice_of(F.timestamp_micros(furthest), chunk_seconds))
 
 
 def previous_within(df: DataFrame, keys: Sequence[str], cols: Sequence[str], within: int,

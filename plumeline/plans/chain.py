@@ -17,7 +17,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions import parsing as P
 from plumeline.operators import calibration, detectors, status
 from plumeline.params import DEFAULT, Params
 from plumeline.session import apply_defaults, over_all_cores, stage
@@ -59,9 +58,12 @@ class Chain:
     def temperature(self) -> DataFrame:
         return feeds.temperature_readings(self.temperature_feed)
 
+    def _staging(self, step: str, tables: tuple[str, ...]) -> tuple:
+        return (self.spark.sparkContext.applicationId, step, self.params,
+                tuple(fingerprint(self.spark, f"{self.folder}/{t}.parquet") for t in tables))
+
     def _staged(self, step: str, tables: tuple[str, ...], build) -> DataFrame:
-        key = (self.spark.sparkContext.applicationId, step, self.params,
-               tuple(fingerprint(self.spark, f"{self.folder}/{t}.parquet") for t in tables))
+        key = self._staging(step, tables)
         if key not in _STAGED:
             _STAGED[key] = stage(build(), step)
         return _STAGED[key]
@@ -72,9 +74,8 @@ class Chain:
         def build():
             decode = feeds.decode_methane_feed if kind == "methane" else feeds.decode_temperature_feed
             cols = feeds.METHANE_COLUMNS if kind == "methane" else feeds.TEMPERATURE_COLUMNS
-            first = P.parse_integer(P.field(P.split_fields(F.col("line"), "\t"), 0))
             return decode(over_all_cores(self.table(f"{self.network}{kind}_feed"))).select(
-                *cols, "arrival_ts", "reason", first.alias("first_station"),
+                *cols, "arrival_ts", "reason", F.col("station_id").alias("first_station"),
                 F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
         return self._staged(f"decoded_{kind}", (f"{self.network}{kind}_feed",), build)
 
@@ -97,11 +98,24 @@ class Chain:
             .select(*feeds.TEMPERATURE_COLUMNS, "arrival_ts")
 
     # detection steps
+    @property
+    def _feeds(self) -> tuple[str, ...]:
+        return tuple(f"{self.network}{kind}_feed" for kind in ("methane", "temperature"))
+
     @cached_property
     def calibrated(self) -> DataFrame:
-        return self._staged("calibrated", tuple(f"{self.network}{kind}_feed" for kind in ("methane", "temperature")),
-                            lambda: calibration.calibrate(self.staged_methane,
-                                                          self.staged_temperature, self.params))
+        return self._staged("calibrated", self._feeds, lambda: calibration.calibrate(
+            self.staged_methane, self.staged_temperature, self.params))
+
+    def calibrated_for(self, *columns: str) -> DataFrame:
+        """The calibrated readings with these columns only, for a single reader.
+
+        Nothing is staged for it: the other columns, such as the long lists of neighbours, are
+        then never sorted or written. If the readings are staged already, it reads those.
+        """
+        if self._staging("calibrated", self._feeds) in _STAGED:
+            return self.calibrated.select(*columns)
+        return calibration.calibrate(self.staged_methane, self.staged_temperature, self.params).select(*columns)
 
     @property
     def warnings(self) -> DataFrame:

@@ -21,6 +21,10 @@ from plumeline.session import checkpoint_dir, materialize, scratch_path, stage
 from plumeline.sources import feeds
 from plumeline.sources.sinks import SnapshotTable
 
+# What the detectors themselves look at; reports that show no more need no other column.
+DETECTION_COLUMNS = ["station_id", "group_id", "ts", "concentration", "seq"]
+
+
 def ingest_methane(spark: SparkSession, folder: str) -> DataFrame:
     """Typed methane readings, one per accepted feed record."""
     return Chain(spark, folder).methane
@@ -343,7 +347,10 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def leak_incident_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each leak episode with its position and how many of the alerting sensors were faulty."""
     c = Chain(spark, folder)
-    return episodes.leak_incidents(materialize(c.alerts), materialize(c.faults("own")), c.params)
+    readings = stage(c.calibrated_for(*DETECTION_COLUMNS, "latitude", "longitude"), "incident_readings")
+    alerts = detectors.leak_alerts(detectors.leak_warnings(readings, c.params), c.params)
+    anomalies = detectors.anomalous_readings(readings.select(*DETECTION_COLUMNS), c.params)
+    return episodes.leak_incidents(materialize(alerts), materialize(detectors.faulty_sensors(anomalies, c.params)), c.params)
 
 
 def nearest_sensor_confirmation(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +370,9 @@ def site_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_alert_sites(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The sites with the most leak alerts."""
-    return episodes.top_alert_sites(Chain(spark, folder).alerts, k)
+    c = Chain(spark, folder)
+    readings = c.calibrated_for(*DETECTION_COLUMNS)
+    return episodes.top_alert_sites(detectors.leak_alerts(detectors.leak_warnings(readings, c.params), c.params), k)
 
 
 def site_minute_stats(spark: SparkSession, folder: str) -> DataFrame:

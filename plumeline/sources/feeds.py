@@ -54,21 +54,26 @@ def decode_sensor_lines(df: DataFrame, kind: str, line_col: str = "line") -> Dat
     """
     needed = 6 if kind == "methane" else 5
     line = F.col(line_col)
-    staged = df.withColumn("_parts", P.split_fields(line, "\t"))
-    p = F.col("_parts")
-    loc = P.field(p, 4)
     value_name = "concentration" if kind == "methane" else "temperature"
-    parsed = F.struct(
-        F.size(p).alias("_n_fields"),
-        P.parse_integer(P.field(p, 0)).alias("station_id"),
-        P.parse_integer(P.field(p, 1)).alias("group_id"),
-        P.parse_epoch_seconds(P.field(p, 2)).alias("_secs"),
-        P.parse_number(P.field(p, 3)).alias(value_name),
-        P.parse_latitude(loc).alias("latitude"),
-        P.parse_longitude(loc).alias("longitude"),
-        (P.field(p, 5) if kind == "methane" else F.lit(None).cast("string")).alias("neighbors"),
-    )
-    decoded = _decode_once(staged.drop("_parts").columns, staged, parsed)
+    # Each step names what the next one uses several times, so that a line is split once and
+    # no text is parsed again.
+    p, place = F.col("_parts"), F.col("_place")
+    texts = df.withColumn("_parts", P.split_fields(line, "\t")).select(
+        *df.columns, F.size(p).alias("_size"), *(P.field(p, i).alias(f"_text{i}") for i in range(4)),
+        P.location_parts(P.field(p, 4)).alias("_place"),
+        (P.field(p, 5) if kind == "methane" else F.lit(None).cast("string")).alias("_near"))
+    parsed = {
+        "_n_fields": F.col("_size"),
+        "station_id": P.parse_integer(F.col("_text0")),
+        "group_id": P.parse_integer(F.col("_text1")),
+        "_secs": P.parse_epoch_seconds(F.col("_text2")),
+        value_name: P.parse_number(F.col("_text3")),
+        "latitude": P.parse_latitude(place),
+        "longitude": P.parse_longitude(place),
+        "neighbors": F.col("_near"),
+    }
+    typed = texts.select(*df.columns, *(field.alias(f"_typed_{name}") for name, field in parsed.items()))
+    decoded = _decode_once(df.columns, typed, F.struct(*(F.col(f"_typed_{name}").alias(name) for name in parsed)))
     reason = _reason(line, F.col("_n_fields"), needed, F.col("station_id"), F.col("group_id"),
                      F.col("_secs"), F.col(value_name), F.col("latitude"), F.col("longitude"))
     return decoded.select(
