@@ -41,6 +41,7 @@ def calibrate(methane: DataFrame, temperature: DataFrame, params: Params = DEFAU
               keep: tuple[str, ...] = ()) -> DataFrame:
     """Calibrated readings: one row per methane reading.
 
+    Position and neighbours are passed on if ``methane`` has them.
     ``keep`` names extra columns of ``methane`` or of the temperature lookup
     (``temperature_ts``, ``temperature_seq``) to carry along.
     """
@@ -49,7 +50,7 @@ def calibrate(methane: DataFrame, temperature: DataFrame, params: Params = DEFAU
     temp = F.col("temperature")
     calibrated = F.when(temp.isNull(), raw).otherwise(
         F.lit(params.gain) * raw + F.lit(params.temp_coeff) * temp)
+    passed = [c for c in ("latitude", "longitude", "neighbors") if c in methane.columns]
     return with_temp.select(
         "station_id", "group_id", "ts", calibrated.alias("concentration"),
-        raw.alias("raw_concentration"), "temperature", "latitude", "longitude", "neighbors",
-        "seq", *keep)
+        raw.alias("raw_concentration"), "temperature", *passed, "seq", *keep)

@@ -107,15 +107,28 @@ class Chain:
         return self._staged("calibrated", self._feeds, lambda: calibration.calibrate(
             self.staged_methane, self.staged_temperature, self.params))
 
+    def _readings(self, kind: str, *columns: str) -> DataFrame:
+        """The accepted readings of a feed with these columns, from the decoded feed if it is staged."""
+        feed, decoded = f"{self.network}{kind}_feed", f"decoded_{kind}"
+        if self._staging(decoded, (feed,)) in _STAGED:
+            return self._decoded(kind).where("reason IS NULL").select(*columns)
+        decode = feeds.decode_methane_feed if kind == "methane" else feeds.decode_temperature_feed
+        return self._staged("-".join((f"{kind}_readings", *columns)), (feed,), lambda: decode(
+            over_all_cores(self.table(feed))).where("reason IS NULL").select(*columns))
+
     def calibrated_for(self, *columns: str) -> DataFrame:
         """The calibrated readings with these columns only, for a single reader.
 
-        Nothing is staged for it: the other columns, such as the long lists of neighbours, are
-        then never sorted or written. If the readings are staged already, it reads those.
+        The other columns, such as the long lists of neighbours, are then never sorted or
+        written, not even when the feeds are decoded. If the readings are staged already, it
+        reads those.
         """
         if self._staging("calibrated", self._feeds) in _STAGED:
             return self.calibrated.select(*columns)
-        return calibration.calibrate(self.staged_methane, self.staged_temperature, self.params).select(*columns)
+        needed = {*columns, "station_id", "group_id", "ts", "concentration", "seq"}
+        methane = self._readings("methane", *(c for c in feeds.METHANE_COLUMNS if c in needed))
+        temperature = self._readings("temperature", "station_id", "group_id", "ts", "temperature", "seq")
+        return calibration.calibrate(methane, temperature, self.params).select(*columns)
 
     @property
     def warnings(self) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from feeds import feed, methane_line, temperature_line
-from plumeline.plans import jobs, queries
+from plumeline.plans import chain, jobs, queries
 from plumeline.streaming.sources import FeedStream
 
 
@@ -83,3 +83,14 @@ def test_confirmed_readings_find_the_warnings_once(spark, tmp_path):
     found = queries.confirmed_readings(spark, str(tmp_path))
     assert "lag(" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r.seq for r in found.collect()) == [0, 2]
+
+
+def test_site_ranking_writes_no_neighbours(spark, tmp_path):
+    """The ranking needs neither neighbours nor positions, so no copy of the feed holds them; both are still checked."""
+    # made-up lines; the one without a location is deliberate
+    write_feeds(spark, tmp_path, [methane_line(*reading, 6000, group=1) for reading in ((2, 0), (2, 5), (3, 6), (3, 8))]
+                + [methane_line(2, 9, 6000, group=1, loc="")], [temperature_line(9, 0, 20)])
+    before = set(chain._STAGED)
+    assert [(r.rank, r.group_id, r.n_alerts) for r in queries.top_alert_sites(spark, str(tmp_path)).collect()] == [(1, 1, 1)]
+    written = [set(chain._STAGED[key].columns) for key in set(chain._STAGED) - before]
+    assert written and not any(columns & {"neighbors", "latitude", "line"} for columns in written)
